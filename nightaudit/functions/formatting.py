@@ -13,7 +13,7 @@ def fixed2(c: Column | str) -> Column:
 
     Decimals are rendered exactly through a decimal cast; doubles via format_string.
     """
-    return F.cast("string", _col(c).cast("decimal(38,2)"))
+    return _col(c).cast("decimal(38,2)").cast("string")
 
 
 def percent_text(c: Column | str) -> Column:

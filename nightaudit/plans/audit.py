@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from nightaudit.functions import digits_only, strip_id_suffix, trim_ws
 from nightaudit.operators import matching
+from nightaudit.operators.columns import CHANNEL_ORDER_ALIASES, resolve_columns
+from nightaudit.sources.tables import MissingColumnsError
 from nightaudit.plans.common import finish_run, start_run, write_and_read
 from nightaudit.sources.tables import read_table, require_columns, require_rows
 
@@ -86,3 +88,14 @@ def clean_third_party_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def confirmation_digits(spark: SparkSession, data_dir: str) -> DataFrame:
     orders = read_table(spark, data_dir, "channel_orders")
     return orders.select("row_id", "confirmation_no", digits_only("confirmation_no").alias("digits"))
+
+
+def resolve_order_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The channel export projected onto the audit's roles, each found through its alias list
+    (exact header first, then the first header containing an alias); fails listing every
+    role it cannot find."""
+    orders = read_table(spark, data_dir, "channel_orders")
+    found, missing = resolve_columns(orders.columns, CHANNEL_ORDER_ALIASES)
+    if missing:
+        raise MissingColumnsError(f"channel export lacks: {', '.join(missing)}")
+    return orders.select("row_id", "property_id", *[F.col(src).alias(role) for role, src in found.items()])

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nightaudit.functions import compact_date
 from nightaudit.operators import reconcile
 from nightaudit.plans.common import finish_run, start_run, write_and_read
 from nightaudit.sources.tables import read_table, require_columns
@@ -54,3 +55,10 @@ def date_check_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("checked"),
         F.sum(F.coalesce("n_any", F.lit(0)) - F.coalesce("n_same", F.lit(0))).cast("bigint").alias("mismatched"),
         F.count(F.when(F.col("n_any").isNull(), F.lit(1))).alias("not_found"))
+
+
+def parse_compact_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hotel export's yymmdd arrival and departure texts as dates (null when not strictly yymmdd)."""
+    pms = read_table(spark, data_dir, "pms_orders")
+    return pms.select("row_id", compact_date("arrival").alias("arrival_date"),
+                      compact_date("departure").alias("departure_date"))

@@ -15,7 +15,7 @@ DEFAULT_CONF = {
     "spark.ui.showConsoleProgress": "false",
 }
 
-OUTPUT_DIR_CONF = "nightaudit.output.dir"
+OUTPUT_DIR_CONF = "spark.nightaudit.output.dir"
 
 
 def build_session(master: str | None = None, app_name: str = "nightaudit",
@@ -47,5 +47,5 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def output_root(spark: SparkSession) -> str:
-    """Where jobs write their tables: ``nightaudit.output.dir`` or a folder in the shared dir."""
+    """Where jobs write their tables: ``spark.nightaudit.output.dir`` or a folder in the shared dir."""
     return (spark.conf.get(OUTPUT_DIR_CONF, None) or shared_dir(spark) + "/nightaudit-output").rstrip("/")
