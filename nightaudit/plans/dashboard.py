@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightaudit.operators import stays
+from nightaudit.plans import duckdb_parts as sql
 from nightaudit.operators.lookup import room_dimension
 from nightaudit.plans.common import finish_run, start_run, write_and_read
 from nightaudit.sources.tables import BOOKING_COLUMNS, read_table, require_columns, require_rows
@@ -17,6 +18,89 @@ from nightaudit.sources.tables import BOOKING_COLUMNS, read_table, require_colum
 DASHBOARD_LIST = "dashboard"
 REPORT_NAMES = ("arrivals", "departures", "matrix", "matrix_total")
 
+_WITH = "WITH " + sql.typed_bookings_cte(DASHBOARD_LIST)
+_BAND = sql.band_case(stays.DEFAULT_BANDS, stays.band_bounds)
+_LABEL = sql.band_label_case(stays.DEFAULT_BANDS)
+
+
+def _by_building(day: str, out_day: str, statuses) -> str:
+    kept = ", ".join(f"'{s}'" for s in statuses)
+    return f"""{_WITH}
+SELECT t.property_id, t.{day} AS {out_day}, b.building,
+       CAST(SUM(CASE WHEN t.building = b.building THEN t.rooms ELSE 0 END) AS BIGINT) AS rooms
+FROM typed t CROSS JOIN (VALUES ('A'), ('B')) b(building)
+WHERE t.status IN ({kept})
+GROUP BY t.property_id, t.{day}, b.building"""
+
+
+# Reference SQL (DuckDB) of the dashboard queries.
+PREPARE_RESERVATIONS_SQL = f"""{_WITH}
+SELECT row_id, property_id, status, room_type, building, rooms, arrival, departure, nights, rate, market FROM typed"""
+EXPAND_STAY_NIGHTS_SQL = f"""{_WITH}
+SELECT * FROM nights"""
+DAILY_ARRIVALS_SQL = _by_building("arrival", "arrival_date", stays.ARRIVAL_STATUSES)
+DAILY_DEPARTURES_SQL = _by_building("departure", "departure_date", stays.DEPARTURE_STATUSES)
+RATE_BAND_MATRIX_SQL = f"""{_WITH},
+banded AS (SELECT property_id, building, stay_date, {_BAND} AS band_no, rooms, rate FROM nights)
+SELECT property_id, building, stay_date, band_no, {_LABEL} AS band, CAST(SUM(rooms) AS BIGINT) AS rooms
+FROM banded WHERE band_no IS NOT NULL GROUP BY property_id, building, stay_date, band_no"""
+MATRIX_DAILY_TOTALS_SQL = f"""{_WITH}
+SELECT property_id, building, stay_date, CAST(SUM(rooms) AS BIGINT) AS daily_total
+FROM nights GROUP BY property_id, building, stay_date"""
+RATE_BAND_OF_BOOKINGS_SQL = f"""{_WITH},
+banded AS (SELECT row_id, property_id, building, rate, {_BAND} AS band_no FROM typed)
+SELECT row_id, property_id, building, rate, band_no, {_LABEL} AS band FROM banded"""
+BOOKING_VALUE_LISTS_SQL = f"""{_WITH}
+SELECT DISTINCT property_id, field, value FROM (
+  SELECT property_id, 'status' AS field, status AS value FROM typed
+  UNION ALL SELECT property_id, 'market', market FROM typed
+  UNION ALL SELECT property_id, 'room_type', room_type FROM typed) v
+WHERE value IS NOT NULL"""
+EARLIEST_REPORT_DATES_SQL = f"""{_WITH}
+SELECT property_id, MIN(arrival) AS first_arrival, MIN(departure) AS first_departure,
+       MIN(CASE WHEN status IN ('R', 'I') AND departure > arrival THEN arrival END) AS first_stay_date
+FROM typed GROUP BY property_id"""
+LENGTH_OF_STAY_DISTRIBUTION_SQL = f"""{_WITH}
+SELECT property_id, building, nights, COUNT(*) AS bookings, CAST(SUM(rooms) AS BIGINT) AS rooms
+FROM typed GROUP BY property_id, building, nights"""
+MONTHLY_ROOM_NIGHTS_BY_MARKET_SQL = f"""{_WITH}
+SELECT property_id, building, CAST(date_trunc('month', stay_date) AS DATE) AS month, market,
+       CAST(SUM(rooms) AS BIGINT) AS room_nights
+FROM nights GROUP BY ALL"""
+NIGHTLY_ROOM_REVENUE_SQL = f"""{_WITH}
+SELECT property_id, building, stay_date, CAST(SUM(rooms) AS BIGINT) AS rooms, SUM(rooms * rate) AS revenue,
+       CASE WHEN SUM(rooms) <> 0 THEN SUM(rooms * rate) / SUM(rooms) END AS avg_rate
+FROM nights GROUP BY property_id, building, stay_date"""
+OCCUPANCY_FROM_STAY_NIGHTS_SQL = f"""{_WITH},
+per_night AS (SELECT property_id, building, stay_date, CAST(SUM(rooms) AS BIGINT) AS rooms
+              FROM nights GROUP BY property_id, building, stay_date)
+SELECT n.property_id, n.building, n.stay_date, n.rooms,
+       CAST(CASE n.building WHEN 'A' THEN p.rooms_a WHEN 'B' THEN p.rooms_b END AS INTEGER) AS capacity,
+       CASE WHEN CASE n.building WHEN 'A' THEN p.rooms_a WHEN 'B' THEN p.rooms_b END <> 0
+            THEN 100.0 * n.rooms / CASE n.building WHEN 'A' THEN p.rooms_a WHEN 'B' THEN p.rooms_b END END
+            AS occupancy_pct
+FROM per_night n LEFT JOIN properties p ON n.property_id = p.property_id"""
+OCCUPANCY_DASHBOARD_SQL = f"""{_WITH},
+days AS (
+  SELECT 'arrivals' AS report, t.property_id, b.building, t.arrival AS day,
+         CAST(SUM(CASE WHEN t.building = b.building THEN t.rooms ELSE 0 END) AS BIGINT) AS rooms
+  FROM typed t CROSS JOIN (VALUES ('A'), ('B')) b(building) WHERE t.status = 'R' GROUP BY ALL
+  UNION ALL
+  SELECT 'departures', t.property_id, b.building, t.departure,
+         CAST(SUM(CASE WHEN t.building = b.building THEN t.rooms ELSE 0 END) AS BIGINT)
+  FROM typed t CROSS JOIN (VALUES ('A'), ('B')) b(building) WHERE t.status IN ('R', 'S', 'I', 'O') GROUP BY ALL),
+banded AS (SELECT property_id, building, stay_date, {_BAND} AS band_no, rooms, rate FROM nights)
+SELECT report, property_id, building, day, CAST(NULL AS INTEGER) AS band_no, CAST(NULL AS VARCHAR) AS band, rooms
+FROM days
+UNION ALL
+SELECT 'matrix', property_id, building, stay_date, band_no, {_LABEL}, CAST(SUM(rooms) AS BIGINT)
+FROM banded WHERE band_no IS NOT NULL GROUP BY property_id, building, stay_date, band_no
+UNION ALL
+SELECT 'matrix_total', property_id, building, stay_date, NULL, NULL, CAST(SUM(rooms) AS BIGINT)
+FROM banded WHERE band_no IS NOT NULL GROUP BY property_id, building, stay_date"""
+WRITE_RESULT_BUNDLE_SQL = f"""WITH d AS ({OCCUPANCY_DASHBOARD_SQL})
+SELECT report AS result_name, COUNT(*) AS row_count FROM d GROUP BY report"""
+
 
 def bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed bookings of the dashboard's room list."""
