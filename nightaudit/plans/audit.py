@@ -9,9 +9,66 @@ from nightaudit.functions import digits_only, strip_id_suffix, trim_ws
 from nightaudit.operators import matching
 from nightaudit.operators.columns import CHANNEL_ORDER_ALIASES, resolve_columns
 from nightaudit.sources.tables import MissingColumnsError
+from nightaudit.plans import duckdb_parts as sql
 from nightaudit.plans.common import finish_run, start_run, write_and_read
 from nightaudit.sources.tables import read_table, require_columns, require_rows
 
+def _round_sql(number: int, key: str, settled: list[str], used: list[str]) -> str:
+    not_settled = "".join(f" AND row_id NOT IN (SELECT order_row_id FROM {r} WHERE has_room)" for r in settled)
+    not_used = "".join(f" AND row_id NOT IN (SELECT pms_row_id FROM {r})" for r in used)
+    return f"""r{number} AS (
+  SELECT a.row_id AS order_row_id, b.row_id AS pms_row_id, a.property_id, {number} AS match_round, b.has_room
+  FROM (SELECT *, row_number() OVER (PARTITION BY property_id, {key} ORDER BY row_id) AS rn
+        FROM o WHERE {key} IS NOT NULL AND {key} <> ''{not_settled}) a
+  JOIN (SELECT *, row_number() OVER (PARTITION BY property_id, {key} ORDER BY row_id) AS rn
+        FROM h WHERE {key} IS NOT NULL AND {key} <> ''{not_used}) b
+    ON a.property_id = b.property_id AND a.{key} = b.{key} AND a.rn = b.rn)"""
+
+
+# Reference SQL (DuckDB): the audit as three rank joins, each seeing only unsettled
+# orders and unused hotel rows.
+_AUDIT_WITH = f"""WITH
+o AS (SELECT row_id, property_id, {sql.trim('order_id')} AS k1,
+             nullif(regexp_replace(confirmation_no, '[^0-9]', '', 'g'), '') AS k2, {sql.trim('guest_name')} AS k3
+      FROM channel_orders),
+h AS (SELECT row_id, property_id, regexp_replace({sql.trim('third_party_id')}, 'R[0-9]+$', '') AS k1,
+             booking_id AS k2, {sql.trim('guest_name')} AS k3, room_no IS NOT NULL AS has_room
+      FROM pms_orders),
+{_round_sql(1, "k1", [], [])},
+{_round_sql(2, "k2", ["r1"], ["r1"])},
+{_round_sql(3, "k3", ["r1", "r2"], ["r1", "r2"])},
+m AS (SELECT *, match_round = max(match_round) OVER (PARTITION BY order_row_id) AS is_final
+      FROM (SELECT * FROM r1 UNION ALL SELECT * FROM r2 UNION ALL SELECT * FROM r3) x),
+final AS (SELECT * FROM m WHERE is_final)"""
+WATERFALL_ORDER_MATCHES_SQL = f"""{_AUDIT_WITH}
+SELECT order_row_id, pms_row_id, property_id, match_round, is_final FROM m"""
+AUDIT_CHANNEL_ORDERS_SQL = f"""{_AUDIT_WITH}
+SELECT c.row_id, c.property_id, c.order_id, {sql.trim('c.guest_name')} AS guest_name, c.arrival,
+       coalesce(p.departure, c.departure) AS departure, coalesce(p.room_no, c.room_no) AS room_no,
+       coalesce(p.status, c.status) AS status, f.match_round, f.pms_row_id
+FROM channel_orders c LEFT JOIN final f ON f.order_row_id = c.row_id LEFT JOIN pms_orders p ON p.row_id = f.pms_row_id"""
+AUDIT_UNMATCHED_ORDERS_SQL = f"""{_AUDIT_WITH}
+SELECT c.row_id, c.property_id, c.order_id, {sql.trim('c.guest_name')} AS guest_name,
+       CASE WHEN f.order_row_id IS NULL THEN 'no_match' ELSE 'no_room' END AS reason
+FROM channel_orders c LEFT JOIN final f ON f.order_row_id = c.row_id
+WHERE f.order_row_id IS NULL OR NOT f.has_room"""
+AUDIT_ROUND_COUNTS_SQL = f"""{_AUDIT_WITH}
+SELECT c.property_id, COUNT(*) AS orders,
+       COUNT(*) FILTER (WHERE f.has_room AND f.match_round = 1) AS round1,
+       COUNT(*) FILTER (WHERE f.has_room AND f.match_round = 2) AS round2,
+       COUNT(*) FILTER (WHERE f.has_room AND f.match_round = 3) AS round3,
+       COUNT(*) FILTER (WHERE NOT f.has_room) AS roomless,
+       COUNT(*) FILTER (WHERE f.order_row_id IS NULL) AS unmatched
+FROM channel_orders c LEFT JOIN final f ON f.order_row_id = c.row_id GROUP BY c.property_id"""
+MATCH_BY_THIRD_PARTY_ID_SQL = f"""{_AUDIT_WITH}
+SELECT r.order_row_id, r.pms_row_id, r.property_id, o.k1 AS match_key FROM r1 r JOIN o ON o.row_id = r.order_row_id"""
+CLEAN_THIRD_PARTY_IDS_SQL = f"""
+SELECT row_id, third_party_id, regexp_replace({sql.trim('third_party_id')}, 'R[0-9]+$', '') AS cleaned_id
+FROM pms_orders"""
+CONFIRMATION_DIGITS_SQL = """
+SELECT row_id, confirmation_no, nullif(regexp_replace(confirmation_no, '[^0-9]', '', 'g'), '') AS digits
+FROM channel_orders"""
+
 CHANNEL_REQUIRED = ("row_id", "property_id", "order_id", "confirmation_no", "guest_name", "arrival", "departure")
 HOTEL_REQUIRED = ("row_id", "property_id", "booking_id", "third_party_id", "guest_name", "departure", "room_no",
                   "status")

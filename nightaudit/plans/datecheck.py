@@ -7,9 +7,44 @@ from pyspark.sql import functions as F
 
 from nightaudit.functions import compact_date
 from nightaudit.operators import reconcile
+from nightaudit.plans import duckdb_parts as sql
 from nightaudit.plans.common import finish_run, start_run, write_and_read
 from nightaudit.sources.tables import read_table, require_columns
 
+# Reference SQL (DuckDB) of the date check.
+_SIDES = f"""WITH
+hotel AS (SELECT property_id, upper({sql.trim('booking_id')}) AS booking_id,
+                 {sql.compact_date('arrival')} AS arrival_pms, {sql.compact_date('departure')} AS departure_pms
+          FROM pms_orders WHERE channel = 'OTA'),
+hk AS (SELECT * FROM hotel WHERE booking_id <> '' AND arrival_pms IS NOT NULL AND departure_pms IS NOT NULL),
+chan AS (SELECT property_id, upper({sql.trim('booking_ref')}) AS booking_id,
+                {sql.ymd_date('arrival')} AS arrival_channel, {sql.ymd_date('departure')} AS departure_channel
+         FROM channel_orders),
+ck AS (SELECT * FROM chan WHERE booking_id <> '' AND arrival_channel IS NOT NULL AND departure_channel IS NOT NULL),
+nf AS (SELECT * FROM hk WHERE NOT EXISTS (
+         SELECT 1 FROM ck WHERE ck.property_id = hk.property_id AND ck.booking_id = hk.booking_id)),
+mm AS (SELECT hk.property_id, hk.booking_id, hk.arrival_pms, hk.departure_pms, ck.arrival_channel,
+              ck.departure_channel
+       FROM hk JOIN ck ON hk.property_id = ck.property_id AND hk.booking_id = ck.booking_id
+       WHERE hk.arrival_pms <> ck.arrival_channel OR hk.departure_pms <> ck.departure_channel)"""
+ORDERS_NOT_FOUND_SQL = f"""{_SIDES}
+SELECT property_id, booking_id, arrival_pms, departure_pms FROM nf"""
+DATE_MISMATCHES_SQL = f"""{_SIDES}
+SELECT * FROM mm"""
+RECONCILE_BOOKING_DATES_SQL = f"""{_SIDES}
+SELECT 'mismatch' AS kind, * FROM mm
+UNION ALL
+SELECT 'not_found', property_id, booking_id, arrival_pms, departure_pms, NULL, NULL FROM nf"""
+DATE_CHECK_COUNTS_SQL = f"""{_SIDES},
+c AS (SELECT property_id, COUNT(*) AS checked FROM hk GROUP BY property_id),
+m AS (SELECT property_id, COUNT(*) AS mismatched FROM mm GROUP BY property_id),
+n AS (SELECT property_id, COUNT(*) AS not_found FROM nf GROUP BY property_id)
+SELECT c.property_id, c.checked, coalesce(m.mismatched, 0) AS mismatched, coalesce(n.not_found, 0) AS not_found
+FROM c LEFT JOIN m USING (property_id) LEFT JOIN n USING (property_id)"""
+PARSE_COMPACT_DATES_SQL = f"""
+SELECT row_id, {sql.compact_date('arrival')} AS arrival_date, {sql.compact_date('departure')} AS departure_date
+FROM pms_orders"""
+
 OUTPUT = ["kind", "property_id", "booking_id", "arrival_pms", "departure_pms", "arrival_channel",
           "departure_channel"]
 
