@@ -7,12 +7,23 @@ from pyspark.sql import functions as F
 
 from nightaudit.functions import plain_number, truncate_int
 from nightaudit.operators import exports
+from nightaudit.plans import duckdb_parts as sql
 from nightaudit.operators.columns import normalize_headers
 from nightaudit.plans.common import finish_run, start_run, write_and_read
 from nightaudit.session import output_root
 from nightaudit.sources import versioned
 from nightaudit.sources.tables import read_table
 
+# Reference SQL (DuckDB) of the export queries.
+MERGE_RESERVATION_EXPORTS_SQL = """
+SELECT arg_max(row_id, (exported_at, row_id)) AS row_id, property_id, status, room_type, rooms, arrival, departure,
+       rate, market, MIN(exported_at) AS first_exported_at, MAX(exported_at) AS last_exported_at, COUNT(*) AS copies
+FROM reservation_export GROUP BY property_id, status, room_type, rooms, arrival, departure, rate, market"""
+PARSE_EXPORT_NUMBERS_SQL = f"""
+SELECT row_id, TRY_CAST(trunc({sql.number('rooms')}) AS INTEGER) AS rooms_value, {sql.number('rate')} AS rate_value
+FROM reservation_export"""
+INGEST_RESERVATION_EXPORTS_SQL = "SELECT * FROM reservation_export"
+
 
 def ingest_reservation_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Job: read the export with its declared schema (a missing column fails the run) and write it
