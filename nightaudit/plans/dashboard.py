@@ -244,3 +244,26 @@ def write_result_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
     out = write_and_read(spark, manifest.coalesce(1), f"{run}/_manifest")
     finish_run(spark, run)
     return out
+
+
+def property_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Job: one workbook per property holding its four dashboard result sets, one sheet each.
+
+    A property's dashboard is bounded by its calendar (days x buildings x bands), so each
+    workbook is built by one task without risk of an unbounded group.
+    """
+    from nightaudit.sources.workbooks import table_sheet_rows, write_workbooks
+
+    typed = bookings(spark, data_dir)
+    sets = dashboard_reports(typed, stays.expand_stay_nights(typed))
+    name = F.concat(F.lit("property_"), F.col("property_id").cast("string"), F.lit(".xlsx"))
+    rows = None
+    for number, report in enumerate(REPORT_NAMES, start=1):
+        part = table_sheet_rows(sets[report].drop("report"), name, report, number,
+                                ["building", "day", "band_no"], ["property_id"])
+        rows = part if rows is None else rows.unionByName(part)
+    run = start_run(spark, "property_workbooks")
+    written = write_workbooks(rows, run)
+    out = write_and_read(spark, written, f"{run}/_written")
+    finish_run(spark, run)
+    return out
