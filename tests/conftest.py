@@ -42,11 +42,26 @@ def sf0001() -> str:
     return os.path.join(data_root(), "sf0.001")
 
 
-@pytest.fixture(scope="session")
-def duck(sf001):
+def duck_over(data_dir: str):
+    """A DuckDB connection with the tables of ``data_dir`` as views under their names."""
     import duckdb
 
     con = duckdb.connect()
     for name in HOTEL_TABLES:
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{sf001}/{name}.parquet')")
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{data_dir}/{name}.parquet')")
     return con
+
+
+@pytest.fixture(scope="session")
+def duck(sf001):
+    return duck_over(sf001)
+
+
+# The scale-factor tables, and a small copy with nulls, repeated rows and repeated keys.
+DATASETS = ("sf0.01", "odd")
+
+
+@pytest.fixture(scope="session", params=DATASETS)
+def dataset(request):
+    data_dir = os.path.join(data_root(), request.param)
+    return data_dir, duck_over(data_dir)

@@ -27,7 +27,8 @@ CASES = {
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, sf001, duck, name):
-    df = getattr(dashboard, name)(spark, sf001)
+def test_matches_reference_sql(spark, dataset, name):
+    data_dir, duck = dataset
+    df = getattr(dashboard, name)(spark, data_dir)
     cursor = duck.execute(CASES[name])
     assert_same_rows(df, cursor.fetchall(), [d[0] for d in cursor.description])

@@ -21,8 +21,9 @@ CASES = {
 
 
 @pytest.mark.parametrize("case", sorted(CASES, key=lambda c: c[1]), ids=lambda c: c[1])
-def test_matches_reference_sql(spark, sf001, duck, case):
+def test_matches_reference_sql(spark, dataset, case):
+    data_dir, duck = dataset
     module, name = case
-    df = getattr(module, name)(spark, sf001)
+    df = getattr(module, name)(spark, data_dir)
     cursor = duck.execute(CASES[case])
     assert_same_rows(df, cursor.fetchall(), [d[0] for d in cursor.description])
