@@ -53,13 +53,15 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
                 range_keys: list[str] | None = None, fmt: str = "parquet") -> str:
     """Write ``df`` to a new folder (never over an existing one).
 
-    With ``partition_by`` the rows are first range-partitioned on ``range_keys`` so that
-    each task writes one contiguous run of keys: few, evenly sized files, and a busy
-    property is spread over many tasks instead of landing in one.
+    With ``partition_by`` the rows are first rebalanced on the partition keys: adaptive
+    execution hashes them to tasks, splits a busy property's share over several tasks and
+    merges small ones, so files come out few and evenly sized without a sampling pass
+    over the input.  ``range_keys`` additionally orders rows within each file.
     """
     if partition_by:
-        keys = range_keys or partition_by
-        df = df.repartitionByRange(*keys)
+        df = df.hint("rebalance", *partition_by)
+        if range_keys:
+            df = df.sortWithinPartitions(*range_keys)
         df.write.mode("errorifexists").partitionBy(*partition_by).format(fmt).save(path)
     else:
         df.write.mode("errorifexists").format(fmt).save(path)
