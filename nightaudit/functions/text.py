@@ -13,6 +13,10 @@ WHITE_SPACE = (r"\s\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}
                r"\x{1C}-\x{1F}")
 # Zero-width space, non-joiner, joiner and the byte-order mark.
 ZERO_WIDTH = r"\x{200B}-\x{200D}\x{FEFF}"
+# The same white space as literal characters (every character str.isspace() accepts; none
+# lies above U+3000), and the zero-width characters, for deleting by set.
+WHITE_SPACE_CHARS = "".join(chr(c) for c in range(0x3001) if chr(c).isspace())
+ZERO_WIDTH_CHARS = "\u200b\u200c\u200d\ufeff"
 
 
 def _col(c: Column | str) -> Column:
@@ -26,7 +30,7 @@ def trim_ws(c: Column | str) -> Column:
 
 def strip_white_space(c: Column | str) -> Column:
     """Remove every Unicode white space character."""
-    return F.regexp_replace(_col(c), f"[{WHITE_SPACE}]", "")
+    return F.translate(_col(c), WHITE_SPACE_CHARS, "")
 
 
 def is_blank(c: Column | str) -> Column:
@@ -42,7 +46,7 @@ def nfkc(c: Column | str) -> Column:
 
 def clean_text(c: Column | str) -> Column:
     """NFKC, then drop all white space and zero-width characters; case is kept."""
-    return F.regexp_replace(nfkc(c), f"[{WHITE_SPACE}{ZERO_WIDTH}]", "")
+    return F.translate(nfkc(c), WHITE_SPACE_CHARS + ZERO_WIDTH_CHARS, "")
 
 
 def digits_only(c: Column | str) -> Column:

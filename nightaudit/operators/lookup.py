@@ -20,6 +20,5 @@ def sized_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFr
 
 
 def room_dimension(catalog: DataFrame, list_name: str) -> DataFrame:
-    """(room_type, building) of one room list of the catalog."""
-    return (catalog.filter(F.col("list_name") == list_name)
-            .select("room_type", "building").dropDuplicates(["room_type"]))
+    """(room_type, building) of one room list of the catalog (one row per code in a list)."""
+    return catalog.filter(F.col("list_name") == list_name).select("room_type", "building")

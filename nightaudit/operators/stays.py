@@ -72,18 +72,20 @@ def typed_bookings(export: DataFrame, rooms_dim: DataFrame) -> DataFrame:
     """Raw export rows -> typed bookings of known room types, with building and nights.
 
     Keeps rows whose room_type is exactly in ``rooms_dim``, whose trimmed rooms and rate
-    are plain decimal numbers and whose dates read as yy/mm/dd; drops the rest.
+    are plain decimal numbers and whose dates read as yy/mm/dd; drops the rest.  The parsed
+    values come out of one generator step, so each text is parsed once: the null filters
+    and the night count read its output instead of repeating the parsing.
     """
     require_columns(export, ["row_id", "property_id", *BOOKING_COLUMNS], "booking export")
-    arrival, departure = yy_slash_date("arrival"), yy_slash_date("departure")
-    typed = (export.join(sized_broadcast(rooms_dim.select("room_type", "building")), "room_type", "inner")
-             .select("row_id", "property_id", "status", "room_type", "building",
-                     truncate_int(plain_number("rooms")).alias("rooms"),
-                     arrival.alias("arrival"), departure.alias("departure"),
-                     F.datediff(departure, arrival).alias("nights"),
-                     plain_number("rate").alias("rate"), "market"))
-    return typed.filter(F.col("rooms").isNotNull() & F.col("rate").isNotNull()
-                        & F.col("arrival").isNotNull() & F.col("departure").isNotNull())
+    parsed = F.struct(truncate_int(plain_number("rooms")).alias("rooms"), plain_number("rate").alias("rate"),
+                      yy_slash_date("arrival").alias("arrival"), yy_slash_date("departure").alias("departure"))
+    known = export.join(sized_broadcast(rooms_dim.select("room_type", "building")), "room_type", "inner")
+    typed = (known.select("row_id", "property_id", "status", "room_type", "building", "market",
+                          F.inline(F.array(parsed)))
+             .filter(F.col("rooms").isNotNull() & F.col("rate").isNotNull()
+                     & F.col("arrival").isNotNull() & F.col("departure").isNotNull()))
+    return typed.select("row_id", "property_id", "status", "room_type", "building", "rooms", "arrival", "departure",
+                        F.datediff("departure", "arrival").alias("nights"), "rate", "market")
 
 
 def expand_stay_nights(bookings: DataFrame, statuses=IN_HOUSE_STATUSES,
@@ -139,8 +141,11 @@ def rate_band_matrix(nights: DataFrame, bands: dict[str, list[str]] = DEFAULT_BA
     if markets is not None:
         nights = nights.filter(F.col("market").isin(*markets))
     no = band_number(F.col("rate"), F.col("building"), bands)
-    counted = (nights.select("property_id", "building", "stay_date", no.alias("band_no"), "rooms")
-               .filter(F.col("band_no").isNotNull())
+    # A night has a band exactly when its building has bands and its rate is known.  The
+    # filter is stated on those columns rather than on band_no: a filter on the derived band
+    # would be pushed down into the scan and re-evaluate the rate parsing there.
+    counted = (nights.filter(F.col("building").isin(*bands) & F.col("rate").isNotNull())
+               .select("property_id", "building", "stay_date", no.alias("band_no"), "rooms")
                .groupBy("property_id", "building", "stay_date", "band_no")
                .agg(F.sum("rooms").cast("bigint").alias("rooms")))
     return counted.select("property_id", "building", "stay_date", "band_no",
