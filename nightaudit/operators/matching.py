@@ -49,7 +49,7 @@ def _valid(c: Column) -> Column:
 
 def match_one_to_one(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
                      partition_keys=("property_id",), left_id: str = "row_id", right_id: str = "row_id",
-                     right_extra=()) -> DataFrame:
+                     right_extra=(), block: int = RANK_BLOCK) -> DataFrame:
     """Pair the k-th left row of each key with the k-th right row of the same key, both in id order.
 
     Null and empty keys never match.  Returns (partition keys..., match_key, left_row_id,
@@ -60,8 +60,8 @@ def match_one_to_one(left: DataFrame, right: DataFrame, left_key: str, right_key
           .select(*pk, F.col(left_key).alias("match_key"), F.col(left_id).alias("left_row_id")))
     rk = (right.filter(_valid(F.col(right_key)))
           .select(*pk, F.col(right_key).alias("match_key"), F.col(right_id).alias("right_row_id"), *right_extra))
-    lr = rank_within_key(lk, [*pk, "match_key"], "left_row_id")
-    rr = rank_within_key(rk, [*pk, "match_key"], "right_row_id")
+    lr = rank_within_key(lk, [*pk, "match_key"], "left_row_id", block=block)
+    rr = rank_within_key(rk, [*pk, "match_key"], "right_row_id", block=block)
     return lr.join(rr, [*pk, "match_key", "rank"], "inner").drop("rank")
 
 
@@ -95,7 +95,8 @@ def hotel_keys(pms: DataFrame) -> DataFrame:
                       F.col("room_no").isNotNull().alias("has_room"))
 
 
-def waterfall_match(orders: DataFrame, hotel: DataFrame, rounds=AUDIT_ROUNDS, checkpoint: bool = True) -> DataFrame:
+def waterfall_match(orders: DataFrame, hotel: DataFrame, rounds=AUDIT_ROUNDS, checkpoint: bool = True,
+                    block: int = RANK_BLOCK) -> DataFrame:
     """Every match of the multi-round one-to-one audit, with its round and whether it is final.
 
     ``orders`` and ``hotel`` carry the key columns of ``order_keys``/``hotel_keys``.  Round 1
@@ -116,7 +117,8 @@ def waterfall_match(orders: DataFrame, hotel: DataFrame, rounds=AUDIT_ROUNDS, ch
                 settled = settled.unionByName(earlier.filter("has_room").select(F.col("order_row_id").alias("row_id")))
             eligible = orders.join(settled, "row_id", "left_anti")
             available = hotel.join(used, "row_id", "left_anti")
-        pairs = match_one_to_one(eligible, available, rnd.order_key, rnd.hotel_key, right_extra=("has_room",))
+        pairs = match_one_to_one(eligible, available, rnd.order_key, rnd.hotel_key, right_extra=("has_room",),
+                                 block=block)
         pairs = pairs.select(F.col("left_row_id").alias("order_row_id"), F.col("right_row_id").alias("pms_row_id"),
                              "property_id", F.lit(number).alias("match_round"), "has_room")
         found.append(pairs.checkpoint() if checkpoint else pairs)
