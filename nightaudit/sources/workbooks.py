@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 import posixpath
 import sys
+import uuid
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -85,8 +86,12 @@ def _writer(out_dir: str):
         fs, base = pafs.FileSystem.from_uri(uri)
         target = f"{base}/{name}"
         fs.create_dir(posixpath.dirname(target), recursive=True)
-        with fs.open_output_stream(target) as stream:
+        # Each attempt writes its own file and moves it into place, so a retried or
+        # speculative attempt never leaves a half-written workbook behind.
+        attempt = f"{target}.{uuid.uuid4().hex}.part"
+        with fs.open_output_stream(attempt) as stream:
             stream.write(data)
+        fs.move(attempt, target)
         return pd.DataFrame([(name, f"{out_dir}/{name}", len(sheets), len(pdf))],
                             columns=["file_name", "path", "sheets", "rows"])
 

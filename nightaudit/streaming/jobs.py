@@ -96,8 +96,10 @@ def stream_report_summaries(spark: SparkSession, data_dir: str, source_dir: str
     def refresh(batch: DataFrame, batch_id: int) -> None:
         common.write_batch(batch, f"{where}/staging", batch_id, partition_by=["property_id"])
         staged = common.read_batches(spark, f"{where}/staging", schema).drop(common.SEQ)
-        touched = batch.select("file_id").distinct()
-        cells = staged.join(touched, "file_id", "left_semi").dropDuplicates(["file_id", "row_no"])
+        # Joining on the staging partition column lets partition pruning skip the staged
+        # rows of properties this batch did not touch.
+        touched = batch.select("property_id", "file_id").distinct()
+        cells = staged.join(touched, ["property_id", "file_id"], "left_semi").dropDuplicates(["file_id", "row_no"])
         enriched = reports.enrich(reports.bookings(reports.walk_rows(cells)), catalog)
         common.write_batch(reports.file_summaries(reports.report_files(cells), enriched), f"{where}/summaries",
                            batch_id)
@@ -126,7 +128,7 @@ def stream_order_audit(spark: SparkSession, data_dir: str, channel_dir: str | No
     staged_schema = both.schema
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        common.write_batch(batch, f"{where}/staging", batch_id, partition_by=["side"])
+        common.write_batch(batch, f"{where}/staging", batch_id, partition_by=["property_id"])
         staged = common.read_batches(spark, f"{where}/staging", staged_schema).drop(common.SEQ)
         touched = batch.select("property_id").distinct()
         rows = staged.join(touched, "property_id", "left_semi").dropDuplicates(["side", "row_id"])
