@@ -6,6 +6,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from nightaudit.operators import extract, matching, occupancy, reports, stays
 from nightaudit.operators.lookup import room_dimension
@@ -47,11 +48,9 @@ def stream_daily_arrivals(spark: SparkSession, data_dir: str, source_dir: str |
 
     writer = per_day.writeStream.outputMode("complete").foreachBatch(snapshot)
     common.run_until_caught_up(_start(writer, f"{where}/checkpoint"))
-    schema = "property_id bigint, arrival_date date, building string, rooms bigint"
-    from pyspark.sql.types import _parse_datatype_string
-    snaps = common.read_batches(spark, f"{where}/snapshots", _parse_datatype_string(schema))
-    newest = snaps.agg(F.max(common.SEQ).alias(common.SEQ))
-    return snaps.join(newest, common.SEQ, "left_semi").drop(common.SEQ)
+    schema = T.StructType([T.StructField("property_id", T.LongType()), T.StructField("arrival_date", T.DateType()),
+                           T.StructField("building", T.StringType()), T.StructField("rooms", T.LongType())])
+    return common.read_newest_batch(spark, f"{where}/snapshots", schema)
 
 
 def stream_latest_figures(spark: SparkSession, data_dir: str, source_dir: str | None = None) -> DataFrame:
@@ -63,8 +62,13 @@ def stream_latest_figures(spark: SparkSession, data_dir: str, source_dir: str |
         F.col("building").isin(*occupancy.BUILDINGS))
     best = occupancy.latest_by(rows, occupancy.FIGURE_KEYS, ["entered_at", "entry_id"], list(occupancy.FIGURES))
 
+    def resolve(versions: DataFrame) -> DataFrame:
+        return occupancy.latest_by(versions, occupancy.FIGURE_KEYS, ["entered_at", "entry_id"],
+                                   [*occupancy.FIGURES, common.SEQ])
+
     def upsert(batch: DataFrame, batch_id: int) -> None:
         common.write_batch(batch, f"{where}/versions", batch_id)
+        common.maybe_compact(spark, f"{where}/versions", best.schema, batch_id, resolve)
 
     writer = best.writeStream.outputMode("update").foreachBatch(upsert)
     common.run_until_caught_up(_start(writer, f"{where}/checkpoint"))
@@ -101,8 +105,10 @@ def stream_report_summaries(spark: SparkSession, data_dir: str, source_dir: str
         touched = batch.select("property_id", "file_id").distinct()
         cells = staged.join(touched, ["property_id", "file_id"], "left_semi").dropDuplicates(["file_id", "row_no"])
         enriched = reports.enrich(reports.bookings(reports.walk_rows(cells)), catalog)
-        common.write_batch(reports.file_summaries(reports.report_files(cells), enriched), f"{where}/summaries",
-                           batch_id)
+        summaries = reports.file_summaries(reports.report_files(cells), enriched)
+        common.write_batch(summaries, f"{where}/summaries", batch_id)
+        common.maybe_compact(spark, f"{where}/summaries", summaries.schema, batch_id,
+                             lambda v: common.newest_with_seq(v, ["file_id"]))
 
     writer = rows.writeStream.foreachBatch(refresh)
     common.run_until_caught_up(_start(writer, f"{where}/checkpoint"))
@@ -135,7 +141,10 @@ def stream_order_audit(spark: SparkSession, data_dir: str, channel_dir: str | No
         orders = rows.filter(F.col("side") == "channel")
         pms = rows.filter(F.col("side") == "hotel")
         matches = matching.waterfall_match(matching.order_keys(orders), matching.hotel_keys(pms))
-        common.write_batch(matching.audit_orders(orders, pms, matches), f"{where}/audit", batch_id)
+        audited = matching.audit_orders(orders, pms, matches)
+        common.write_batch(audited, f"{where}/audit", batch_id)
+        common.maybe_compact(spark, f"{where}/audit", audited.schema, batch_id,
+                             lambda v: common.newest_with_seq(v, ["property_id"]))
 
     writer = both.writeStream.foreachBatch(refresh)
     common.run_until_caught_up(_start(writer, f"{where}/checkpoint"))

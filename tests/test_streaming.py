@@ -60,3 +60,18 @@ def test_order_audit_stream(spark, sf0001):
     _deliver(hotel_parts[2:], hotel_dir)
     result = jobs.stream_order_audit(spark, sf0001, chan_dir, hotel_dir)
     assert_same_rows(result, [tuple(r) for r in audit.audit_channel_orders(spark, sf0001).collect()])
+
+
+@pytest.mark.parametrize("case", [CASES[2], CASES[4]], ids=lambda c: c[1].__name__)
+def test_compacted_versions_read_the_same(spark, sf0001, case, monkeypatch):
+    from nightaudit.streaming import common
+
+    monkeypatch.setattr(common, "COMPACT_EVERY", 2)
+    monkeypatch.setattr(common, "MAX_FILES_PER_TRIGGER", 1)
+    table, stream, batch, spread = case
+    landing, parts = _landing(spark, sf0001, table, 5, spread)
+    _deliver(parts, landing)
+    result = stream(spark, sf0001, landing)
+    root = glob.glob(os.path.join(spark.conf.get("spark.nightaudit.output.dir"), "streams", "*"))
+    assert any(glob.glob(os.path.join(r, "*", "batch=*-compact-*")) for r in root)
+    assert_same_rows(result, [tuple(r) for r in batch(spark, sf0001).collect()])
