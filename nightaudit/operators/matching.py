@@ -25,8 +25,10 @@ from pyspark.sql.window import Window
 from nightaudit.functions import digits_only, strip_id_suffix, trim_ws
 from nightaudit.session import shared_dir
 
-# Rows per rank block: bounds the rows any single window task sorts for one key.
-RANK_BLOCK = 1 << 16
+# Row ids per rank block: bounds the rows any single window task sorts for one key (a key
+# holding billions of rows becomes thousands of tasks of at most ~4M rows), while keys that
+# fit in one block - nearly all of them - need no offset at all.
+RANK_BLOCK = 1 << 22
 
 
 def rank_within_key(df: DataFrame, keys: list[str], order_col: str, rank_col: str = "rank",
