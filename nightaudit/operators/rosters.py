@@ -131,3 +131,29 @@ def roster_counts(std: DataFrame) -> DataFrame:
         F.sum(F.when(F.col("left_rows") == 0, F.col("right_rows")).otherwise(F.lit(0))).cast("bigint").alias("right_only"))
     return per_roster.join(matched, "roster_id", "left").select(
         "roster_id", "paired", F.coalesce("matched", F.lit(0)).cast("bigint").alias("matched"), "left_only", "right_only")
+
+
+def field_mismatch_counts(std: DataFrame) -> DataFrame:
+    """Per roster and compared field: pairs of lines sharing a name, and how many disagree.
+
+    Pairs are never built: per field, each side is counted per (roster, name, value); equal
+    pairs are products of matching counts (null equal to null), all pairs are products of
+    the per-name counts, and the difference is the disagreeing pairs.
+    """
+    pres = presence(std).select("roster_id", "name", (F.col("left_rows") * F.col("right_rows")).alias("pairs"))
+    all_pairs = pres.groupBy("roster_id").agg(F.sum("pairs").alias("pairs"))
+    out = None
+    for f in FIELDS:
+        def side(n: int) -> DataFrame:
+            return (std.filter(F.col("side") == n).groupBy(*KEYS, F.col(f).alias(f"v{n}"))
+                    .agg(F.count(F.lit(1)).alias(f"n{n}")))
+
+        left, right = side(1), side(2)
+        cond = [left[k] == right[k] for k in KEYS] + [left["v1"].eqNullSafe(right["v2"])]
+        equal = (left.join(right, cond, "inner").groupBy(left["roster_id"])
+                 .agg(F.sum(F.col("n1") * F.col("n2")).alias("equal")))
+        per_field = (all_pairs.join(equal, "roster_id", "left")
+                     .select("roster_id", F.lit(f).alias("field"), F.col("pairs").cast("bigint").alias("pairs"),
+                             (F.col("pairs") - F.coalesce("equal", F.lit(0))).cast("bigint").alias("mismatched")))
+        out = per_field if out is None else out.unionByName(per_field)
+    return out.filter(F.col("pairs") > 0)

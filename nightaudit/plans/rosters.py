@@ -77,6 +77,12 @@ def roster_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return rosters.roster_counts(_standardized(spark, data_dir))
 
 
+def roster_field_mismatch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per roster and field (dates, room type, price): guest pairs compared and how many disagree,
+    so staff see which field to check first."""
+    return rosters.field_mismatch_counts(_standardized(spark, data_dir))
+
+
 def compare_guest_rosters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Job: standardise once, then write the matched, left-only and right-only sets and per-roster counts."""
     run = start_run(spark, "roster_comparison")

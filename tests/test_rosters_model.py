@@ -100,3 +100,16 @@ def test_field_diff(spark, sf001, standardized):
             for i, f in enumerate(names):
                 want.append((a[2], a[4], f, text(f, a[5 + i]), text(f, b[5 + i]), a[5 + i] != b[5 + i]))
     assert_same_rows(rosters.roster_field_diff(spark, sf001), want)
+
+
+def test_field_mismatch_counts(spark, sf001, standardized):
+    left, right, by_key = _pairs(standardized)
+    names = ("start_date", "end_date", "room_type", "price")
+    counts = {}
+    for a in left:
+        for b in by_key.get((a[2], a[4]), []):
+            for i, f in enumerate(names):
+                c = counts.setdefault((a[2], f), [0, 0])
+                c[0] += 1
+                c[1] += int(a[5 + i] != b[5 + i])
+    assert_same_rows(rosters.roster_field_mismatch_counts(spark, sf001), [(k[0], k[1], *v) for k, v in counts.items()])
