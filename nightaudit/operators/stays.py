@@ -68,6 +68,23 @@ def band_label(band_no: Column, building: Column, bands: dict[str, list[str]] =
     return out
 
 
+def filter_bookings(bookings: DataFrame, statuses=None, days=None, day_column: str = "arrival", markets=None,
+                    min_nights: int | None = None) -> DataFrame:
+    """Keep bookings matching every given selection: statuses, days of ``day_column``, market
+    codes and a minimum length of stay.  A selection left as None keeps everything; an empty
+    selection keeps nothing, as an empty pick list shows no report."""
+    cond = F.lit(True)
+    if statuses is not None:
+        cond = cond & F.col("status").isin(*statuses) if statuses else F.lit(False)
+    if days is not None:
+        cond = cond & F.col(day_column).isin(*[F.lit(d).cast("date") for d in days]) if days else F.lit(False)
+    if markets is not None:
+        cond = cond & F.col("market").isin(*markets) if markets else F.lit(False)
+    if min_nights is not None:
+        cond = cond & (F.col("nights") >= min_nights)
+    return bookings.filter(cond)
+
+
 def typed_bookings(export: DataFrame, rooms_dim: DataFrame) -> DataFrame:
     """Raw export rows -> typed bookings of known room types, with building and nights.
 
@@ -119,7 +136,7 @@ def rooms_by_day_and_building(bookings: DataFrame, day: str, statuses, out_day:
     A day appears when at least one kept booking falls on it; one aggregation with a
     conditional sum per building, then unpivoted back to long form.
     """
-    kept = bookings.filter(F.col("status").isin(*statuses))
+    kept = filter_bookings(bookings, statuses=statuses)
     sums = [F.sum(F.when(F.col("building") == b, F.col("rooms")).otherwise(F.lit(0))).cast("bigint").alias(f"_r{i}")
             for i, b in enumerate(buildings)]
     per_day = kept.groupBy("property_id", F.col(day).alias(out_day)).agg(*sums)
@@ -138,8 +155,7 @@ def daily_departures(bookings: DataFrame, statuses=DEPARTURE_STATUSES) -> DataFr
 
 def rate_band_matrix(nights: DataFrame, bands: dict[str, list[str]] = DEFAULT_BANDS, markets=None) -> DataFrame:
     """Rooms per (property, building, night, band); rates in no band are left out."""
-    if markets is not None:
-        nights = nights.filter(F.col("market").isin(*markets))
+    nights = filter_bookings(nights, markets=markets)
     no = band_number(F.col("rate"), F.col("building"), bands)
     # A night has a band exactly when its building has bands and its rate is known.  The
     # filter is stated on those columns rather than on band_no: a filter on the derived band
