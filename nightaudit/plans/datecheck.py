@@ -66,11 +66,19 @@ def date_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reconcile_booking_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Job: check both exports, compare with one join, write mismatches and not-found sets apart."""
-    compared = reconcile.compare_dates(*_sides(spark, data_dir)).filter(F.col("kind").isNotNull()).select(*OUTPUT)
+    """Job: check both exports, then write the mismatch and not-found sets apart.
+
+    Mismatches come from an inner join and misses from an anti join, rather than one outer
+    join, so adaptive execution can split a booking id repeated very many times on either
+    side.
+    """
+    hotel, chan = _sides(spark, data_dir)
+    no_channel = [F.lit(None).cast("date").alias("arrival_channel"), F.lit(None).cast("date").alias("departure_channel")]
     run = start_run(spark, "date_check")
-    mismatch = write_and_read(spark, compared.filter(F.col("kind") == "mismatch"), f"{run}/mismatch")
-    not_found = write_and_read(spark, compared.filter(F.col("kind") == "not_found"), f"{run}/not_found")
+    mismatch = write_and_read(spark, reconcile.date_mismatches(hotel, chan).select(F.lit("mismatch").alias("kind"), "*"),
+                              f"{run}/mismatch")
+    not_found = write_and_read(spark, reconcile.orders_not_found(hotel, chan).select(
+        F.lit("not_found").alias("kind"), "*", *no_channel), f"{run}/not_found")
     finish_run(spark, run)
     return mismatch.unionByName(not_found)
 

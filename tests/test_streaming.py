@@ -75,3 +75,22 @@ def test_compacted_versions_read_the_same(spark, sf0001, case, monkeypatch):
     root = glob.glob(os.path.join(spark.conf.get("spark.nightaudit.output.dir"), "streams", "*"))
     assert any(glob.glob(os.path.join(r, "*", "batch=*-compact-*")) for r in root)
     assert_same_rows(result, [tuple(r) for r in batch(spark, sf0001).collect()])
+
+
+def test_late_older_figure_does_not_replace_newer(spark, sf0001):
+    import datetime
+    from decimal import Decimal as Dec
+
+    landing = tempfile.mkdtemp(prefix="landing-late-")
+    schema = ("entry_id bigint, property_id bigint, building string, day date, forecast_pct decimal(9,2), "
+              "actual_pct decimal(9,2), monday_forecast_pct decimal(9,2), avg_rate decimal(9,2), "
+              "entered_at timestamp_ntz")
+    day = datetime.date(2025, 10, 6)
+    newer = [(2, 1, "A", day, Dec(80), Dec(82), Dec(75), Dec(500), datetime.datetime(2025, 10, 7))]
+    older = [(1, 1, " a", day, Dec(10), Dec(10), Dec(10), Dec(100), datetime.datetime(2025, 10, 6)),
+             (3, 1, "B", day, Dec(70), Dec(71), Dec(72), Dec(600), datetime.datetime(2025, 11, 20))]   # weeks late
+    spark.createDataFrame(newer, schema).coalesce(1).write.parquet(f"{landing}/first")
+    jobs.stream_latest_figures(spark, sf0001, f"{landing}/*")
+    spark.createDataFrame(older, schema).coalesce(1).write.parquet(f"{landing}/second")
+    got = {(r.building, r.entry_id) for r in jobs.stream_latest_figures(spark, sf0001, f"{landing}/*").collect()}
+    assert got == {("A", 2), ("B", 3)}
