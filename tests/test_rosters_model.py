@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections import Counter
 
+import os
+
 import pandas as pd
 import pytest
 
@@ -14,6 +16,11 @@ from tests.compare import assert_same_rows
 FIELDS = 4
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def sf001(request):
+    return os.path.join(os.environ["TEST_DATA_DIR"], request.param)
+
+
 @pytest.fixture(scope="module")
 def standardized(sf001):
     lines = pd.read_parquet(f"{sf001}/roster_lines.parquet")
