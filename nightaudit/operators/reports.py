@@ -168,8 +168,12 @@ SUMMARY_COLUMNS = ["total_rooms", "total_guests", "meeting_groups", "meeting_roo
                    "meeting_other", "gto_groups", "gto_rooms", "gto_guests", "gto_a", "gto_b", "gto_other"]
 
 
-def file_summaries(files: DataFrame, enriched: DataFrame) -> DataFrame:
-    """Per file (every file of ``files``): valid rooms and guests, meeting and agency figures by building."""
+def file_summaries(files: DataFrame, enriched: DataFrame, with_status: bool = False) -> DataFrame:
+    """Per file (every file of ``files``): valid rooms and guests, meeting and agency figures by building.
+
+    With ``with_status`` the same aggregation also yields the file's booking count and
+    status (as in ``file_status``), so the grid is walked once for both.
+    """
     v = F.col("valid")
     meet, gto = v & (F.col("segment") == "meeting"), v & (F.col("segment") == "gto")
     b = F.col("building")
@@ -181,15 +185,20 @@ def file_summaries(files: DataFrame, enriched: DataFrame) -> DataFrame:
         _groups(gto).alias("gto_groups"), _tsum(gto, "rooms_n").alias("gto_rooms"),
         _tsum(gto, "guests_n").alias("gto_guests"),
         _tsum(gto & (b == "A"), "rooms_n").alias("gto_a"), _tsum(gto & (b == "B"), "rooms_n").alias("gto_b"),
-        _tsum(gto & (b == "OTHER"), "rooms_n").alias("gto_other"))
+        _tsum(gto & (b == "OTHER"), "rooms_n").alias("gto_other"),
+        F.count(F.lit(1)).alias("bookings"), F.min(F.col("header_complete").cast("int")).alias("_complete"))
     joined = files.join(agg, "file_id", "left")
-    return joined.select(*FILE_KEYS, *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
-                                       for c in SUMMARY_COLUMNS])
+    figures = [F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in SUMMARY_COLUMNS]
+    if not with_status:
+        return joined.select(*FILE_KEYS, *figures)
+    n = F.coalesce("bookings", F.lit(0)).cast("bigint")
+    status = F.when(n == 0, F.lit("empty")).when(F.col("_complete") == 0, F.lit("failed")).otherwise(F.lit("ok"))
+    return joined.select(*FILE_KEYS, *figures, n.alias("bookings"), status.alias("status"))
 
 
-def summary_sentence(summary: DataFrame, status: DataFrame) -> DataFrame:
-    """The one-line group arrival summary per file."""
-    s = summary.join(status.select("file_id", "status"), "file_id", "left")
+def summary_sentence(summary: DataFrame) -> DataFrame:
+    """The one-line group arrival summary per file, from ``file_summaries(..., with_status=True)``."""
+    s = summary
     stem = F.col("file_stem")
 
     def n(c: str) -> Column:

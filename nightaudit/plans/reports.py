@@ -233,8 +233,7 @@ def summarize_group_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def group_summary_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
     cells, _, enriched = _summaries(spark, data_dir)
-    files = reports.report_files(cells)
-    return reports.summary_sentence(reports.file_summaries(files, enriched), reports.file_status(files, enriched))
+    return reports.summary_sentence(reports.file_summaries(reports.report_files(cells), enriched, with_status=True))
 
 
 def unknown_room_codes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -115,7 +115,7 @@ def stream_report_summaries(spark: SparkSession, data_dir: str, source_dir: str
     probe = reports.file_summaries(reports.report_files(spark.createDataFrame([], schema)),
                                    spark.createDataFrame([], "file_id string, valid boolean, segment string, "
                                                          "building string, rooms_n double, guests_n double, "
-                                                         "group_name string"))
+                                                         "group_name string, header_complete boolean"))
     return common.newest_per_key(common.read_batches(spark, f"{where}/summaries", probe.schema), ["file_id"])
 
 
