@@ -204,9 +204,11 @@ def dashboard_reports(typed: DataFrame, night_rows: DataFrame) -> dict[str, Data
     return {"arrivals": arrivals, "departures": departures, "matrix": banded, "matrix_total": totals}
 
 
-def run_dashboard(spark: SparkSession, data_dir: str) -> tuple[str, dict[str, DataFrame]]:
+def run_dashboard(spark: SparkSession, data_dir: str) -> tuple[str, DataFrame]:
     """Job: typed bookings and stay nights are written first and the reports read them back,
-    so the export is parsed once; each report is then written as its own result set."""
+    so the export is parsed once.  The four result sets are then written in one job, each
+    into its own folder (``reports/report=<name>``) holding exactly its rows, the date an
+    ordinary column."""
     export = read_table(spark, data_dir, "reservation_export")
     require_columns(export, BOOKING_COLUMNS, "booking export")
     require_rows(export, "booking export")
@@ -217,8 +219,12 @@ def run_dashboard(spark: SparkSession, data_dir: str) -> tuple[str, dict[str, Da
                            range_keys=["property_id", "row_id"])
     night_rows = write_and_read(spark, stays.expand_stay_nights(typed), f"{run}/stay_nights",
                                 partition_by=["property_id"], range_keys=["property_id", "row_id", "stay_date"])
-    written = {name: write_and_read(spark, df, f"{run}/{name}")
-               for name, df in dashboard_reports(typed, night_rows).items()}
+    sets = dashboard_reports(typed, night_rows)
+    every = sets[REPORT_NAMES[0]]
+    for name in REPORT_NAMES[1:]:
+        every = every.unionByName(sets[name])
+    written = write_and_read(spark, every, f"{run}/reports", partition_by=["report"],
+                             range_keys=["report", "property_id", "building", "day"])
     return run, written
 
 
@@ -226,21 +232,20 @@ def occupancy_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Job: the whole dashboard, written as a result bundle; returns the four reports together."""
     run, written = run_dashboard(spark, data_dir)
     finish_run(spark, run)
-    out = None
-    for name in REPORT_NAMES:
-        out = written[name] if out is None else out.unionByName(written[name])
-    return out
+    return written
 
 
 def write_result_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Job: write the four dashboard result sets, one folder each, then a manifest of row counts.
 
-    The manifest is written last, after every set is complete, and only then is the run
-    marked complete.
+    The manifest lists every set, empty ones included, is written last, after every set is
+    complete, and only then is the run marked complete.
     """
     run, written = run_dashboard(spark, data_dir)
-    counts = [(name, written[name].count()) for name in REPORT_NAMES]
-    manifest = spark.createDataFrame(counts, "result_name string, row_count bigint")
+    names = spark.createDataFrame([(n,) for n in REPORT_NAMES], "result_name string")
+    counts = written.groupBy(F.col("report").alias("result_name")).agg(F.count(F.lit(1)).alias("row_count"))
+    manifest = names.join(counts, "result_name", "left").select(
+        "result_name", F.coalesce("row_count", F.lit(0)).cast("bigint").alias("row_count"))
     out = write_and_read(spark, manifest.coalesce(1), f"{run}/_manifest")
     finish_run(spark, run)
     return out
