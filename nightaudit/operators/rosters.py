@@ -44,17 +44,20 @@ def remap_room_types(lines: DataFrame, aliases: DataFrame, column: str = "room_t
 
 def standardize(lines: DataFrame, aliases: DataFrame, default_year: int = DEFAULT_YEAR,
                 ignore_case: bool = True, mapped_side: int = 2) -> DataFrame:
-    """One row per cleaned guest name with typed dates and price; one side's room types mapped."""
+    """One row per cleaned guest name with typed dates and price; one side's room types mapped.
+
+    The cleaned values come out of one generator step, so the empty-name filter reads them
+    instead of repeating the normalisation.
+    """
     parts = explode_names(lines)
     name = clean_text("name_part")
     if ignore_case:
         name = F.lower(name)
-    typed = parts.select(
-        "row_id", "part_no", "roster_id", "side", name.alias("name"),
-        roster_date("start_date", default_year).alias("start_date"),
-        roster_date("end_date", default_year).alias("end_date"),
-        "room_type", plain_number("price").alias("price"))
-    typed = typed.filter(F.col("name").isNotNull() & (F.col("name") != ""))
+    cleaned = F.struct(name.alias("name"), roster_date("start_date", default_year).alias("start_date"),
+                       roster_date("end_date", default_year).alias("end_date"), F.col("room_type").alias("room_type"),
+                       plain_number("price").alias("price"))
+    typed = (parts.select("row_id", "part_no", "roster_id", "side", F.inline(F.array(cleaned)))
+             .filter(F.col("name").isNotNull() & (F.col("name") != "")))
     mapped = remap_room_types(typed, aliases)
     room = F.when(F.col("side") == mapped_side, F.col("mapped")).otherwise(F.col("room_type_clean"))
     return mapped.select("row_id", "part_no", "roster_id", "side", "name", "start_date", "end_date",
