@@ -244,7 +244,11 @@ def segment_building_summary(enriched: DataFrame) -> DataFrame:
 
 
 def order_reports(cells: DataFrame, order=REPORT_ORDER) -> DataFrame:
-    """Reading order of the files of each property: by report kind, then file id."""
+    """Reading order of the files of each property: by report kind, then file id.
+
+    Rows are first reduced to one per file, so the per-property window holds a property's
+    report files (a few per day), never its spreadsheet rows.
+    """
     files = cells.select(*FILE_KEYS).distinct()
     rank = F.lit(len(order) + 1)
     for i, word in reversed(list(enumerate(order, start=1))):
