@@ -124,13 +124,17 @@ def read_newest_batch(spark: SparkSession, root: str, schema: T.StructType) -> D
     return spark.read.schema(_with_seq(schema)).parquet(batches[-1][1]).select(*schema.fieldNames())
 
 
-def maybe_compact(spark: SparkSession, root: str, schema: T.StructType, batch_id: int, resolve) -> None:
+def maybe_compact(spark: SparkSession, root: str, schema: T.StructType, batch_id: int, resolve,
+                  partition_by: list[str] | None = None) -> None:
     """Every COMPACT_EVERY batches, write the resolved state (``resolve`` keeps the _seq column)
     as a compaction folder; readers then start from it.  Older folders stay untouched."""
     if batch_id % COMPACT_EVERY != COMPACT_EVERY - 1:
         return
     state = resolve(read_batches(spark, root, schema))
-    state.write.mode("errorifexists").parquet(f"{root}/batch={batch_id:012d}{COMPACTED}{uuid.uuid4().hex[:8]}")
+    writer = state.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(f"{root}/batch={batch_id:012d}{COMPACTED}{uuid.uuid4().hex[:8]}")
 
 
 def newest_with_seq(batches: DataFrame, keys: list[str]) -> DataFrame:

@@ -99,6 +99,8 @@ def stream_report_summaries(spark: SparkSession, data_dir: str, source_dir: str
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         common.write_batch(batch, f"{where}/staging", batch_id, partition_by=["property_id"])
+        common.maybe_compact(spark, f"{where}/staging", schema, batch_id,
+                             lambda rows: rows.dropDuplicates(["file_id", "row_no"]), partition_by=["property_id"])
         staged = common.read_batches(spark, f"{where}/staging", schema).drop(common.SEQ)
         # Joining on the staging partition column lets partition pruning skip the staged
         # rows of properties this batch did not touch.
@@ -135,6 +137,8 @@ def stream_order_audit(spark: SparkSession, data_dir: str, channel_dir: str | No
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         common.write_batch(batch, f"{where}/staging", batch_id, partition_by=["property_id"])
+        common.maybe_compact(spark, f"{where}/staging", staged_schema, batch_id,
+                             lambda rows: rows.dropDuplicates(["side", "row_id"]), partition_by=["property_id"])
         staged = common.read_batches(spark, f"{where}/staging", staged_schema).drop(common.SEQ)
         touched = batch.select("property_id").distinct()
         rows = staged.join(touched, "property_id", "left_semi").dropDuplicates(["side", "row_id"])

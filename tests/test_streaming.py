@@ -94,3 +94,16 @@ def test_late_older_figure_does_not_replace_newer(spark, sf0001):
     spark.createDataFrame(older, schema).coalesce(1).write.parquet(f"{landing}/second")
     got = {(r.building, r.entry_id) for r in jobs.stream_latest_figures(spark, sf0001, f"{landing}/*").collect()}
     assert got == {("A", 2), ("B", 3)}
+
+
+def test_compacted_audit_staging(spark, sf0001, monkeypatch):
+    from nightaudit.streaming import common
+
+    monkeypatch.setattr(common, "COMPACT_EVERY", 2)
+    monkeypatch.setattr(common, "MAX_FILES_PER_TRIGGER", 1)
+    chan_dir, chan_parts = _landing(spark, sf0001, "channel_orders", 3, "row_id")
+    hotel_dir, hotel_parts = _landing(spark, sf0001, "pms_orders", 3, "row_id")
+    _deliver(chan_parts, chan_dir)
+    _deliver(hotel_parts, hotel_dir)
+    result = jobs.stream_order_audit(spark, sf0001, chan_dir, hotel_dir)
+    assert_same_rows(result, [tuple(r) for r in audit.audit_channel_orders(spark, sf0001).collect()])
