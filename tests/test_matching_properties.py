@@ -9,6 +9,7 @@ import random
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from nightaudit.operators import matching
 
@@ -72,3 +73,19 @@ def test_waterfall_equals_sequential(spark, order_rows, hotel_rows):
     assert final == sequential_audit(orders, hotel)
     used = [m.pms_row_id for m in matches]
     assert len(used) == len(set(used))
+
+
+def test_hot_key_spreads_over_tasks(spark):
+    """One key holding every row is ranked correctly while its rows sit in many tasks."""
+    rows = [(i, "hot") for i in range(1, 2001)]
+    df = spark.createDataFrame(rows, "row_id bigint, k string")
+    before = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        ranked = matching.rank_within_key(df, ["k"], "row_id", block=100)
+        tasks = ranked.select(F.spark_partition_id().alias("task")).distinct().count()
+        got = {r.row_id: r.rank for r in ranked.collect()}
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before)
+    assert got == {i: i for i in range(1, 2001)}
+    assert tasks > 1
