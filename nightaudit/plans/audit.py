@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nightaudit.functions import digits_only, strip_id_suffix, trim_ws
+from nightaudit.functions import channel_date, compact_date, digits_only, strip_id_suffix, trim_ws
 from nightaudit.operators import matching
 from nightaudit.operators.columns import CHANNEL_ORDER_ALIASES, resolve_columns
 from nightaudit.sources.tables import MissingColumnsError
@@ -62,6 +62,13 @@ SELECT c.property_id, COUNT(*) AS orders,
 FROM channel_orders c LEFT JOIN final f ON f.order_row_id = c.row_id GROUP BY c.property_id"""
 MATCH_BY_THIRD_PARTY_ID_SQL = f"""{_AUDIT_WITH}
 SELECT r.order_row_id, r.pms_row_id, r.property_id, o.k1 AS match_key FROM r1 r JOIN o ON o.row_id = r.order_row_id"""
+AUDIT_MATCH_DATES_SQL = f"""{_AUDIT_WITH}
+SELECT f.order_row_id AS row_id, f.property_id, f.pms_row_id, f.match_round,
+       {sql.ymd_date('c.arrival')} AS arrival_channel, {sql.compact_date('p.arrival')} AS arrival_hotel,
+       {sql.ymd_date('c.departure')} AS departure_channel, {sql.compact_date('p.departure')} AS departure_hotel,
+       {sql.ymd_date('c.arrival')} = {sql.compact_date('p.arrival')}
+         AND {sql.ymd_date('c.departure')} = {sql.compact_date('p.departure')} AS dates_agree
+FROM final f JOIN channel_orders c ON c.row_id = f.order_row_id JOIN pms_orders p ON p.row_id = f.pms_row_id"""
 CLEAN_THIRD_PARTY_IDS_SQL = f"""
 SELECT row_id, third_party_id, regexp_replace({sql.trim('third_party_id')}, 'R[0-9]+$', '') AS cleaned_id
 FROM pms_orders"""
@@ -70,8 +77,8 @@ SELECT row_id, confirmation_no, nullif(regexp_replace(confirmation_no, '[^0-9]',
 FROM channel_orders"""
 
 CHANNEL_REQUIRED = ("row_id", "property_id", "order_id", "confirmation_no", "guest_name", "arrival", "departure")
-HOTEL_REQUIRED = ("row_id", "property_id", "booking_id", "third_party_id", "guest_name", "departure", "room_no",
-                  "status")
+HOTEL_REQUIRED = ("row_id", "property_id", "booking_id", "third_party_id", "guest_name", "arrival", "departure",
+                  "room_no", "status")
 
 
 def _inputs(spark: SparkSession, data_dir: str, check_rows: bool = False):
@@ -129,6 +136,27 @@ def audit_round_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         count_if(F.col("match_round").isNull())("unmatched"))
 
 
+def audit_match_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per final audit match, the stay dates of both exports and whether they agree.
+
+    Matching ignores dates, so a name match can land on another stay of the same guest; this
+    lists each match with both date pairs for staff to review.  Unreadable dates are null,
+    and then the dates do not count as agreeing (null).
+    """
+    orders, pms = _inputs(spark, data_dir)
+    final = _matches(orders, pms).filter("is_final").select(
+        F.col("order_row_id").alias("row_id"), "property_id", "pms_row_id", "match_round")
+    chan = orders.select("row_id", channel_date("arrival").alias("arrival_channel"),
+                         channel_date("departure").alias("departure_channel"))
+    hotel = pms.select(F.col("row_id").alias("pms_row_id"), compact_date("arrival").alias("arrival_hotel"),
+                       compact_date("departure").alias("departure_hotel"))
+    joined = final.join(chan, "row_id", "inner").join(hotel, "pms_row_id", "inner")
+    agree = ((F.col("arrival_channel") == F.col("arrival_hotel"))
+             & (F.col("departure_channel") == F.col("departure_hotel")))
+    return joined.select("row_id", "property_id", "pms_row_id", "match_round", "arrival_channel", "arrival_hotel",
+                         "departure_channel", "departure_hotel", agree.alias("dates_agree"))
+
+
 def match_by_third_party_id(spark: SparkSession, data_dir: str) -> DataFrame:
     orders, pms = _inputs(spark, data_dir)
     pairs = matching.match_one_to_one(matching.order_keys(orders), matching.hotel_keys(pms),

@@ -13,6 +13,7 @@ CASES = {
     (audit, "audit_unmatched_orders"): audit.AUDIT_UNMATCHED_ORDERS_SQL,
     (audit, "audit_round_counts"): audit.AUDIT_ROUND_COUNTS_SQL,
     (audit, "match_by_third_party_id"): audit.MATCH_BY_THIRD_PARTY_ID_SQL,
+    (audit, "audit_match_dates"): audit.AUDIT_MATCH_DATES_SQL,
     (audit, "clean_third_party_ids"): audit.CLEAN_THIRD_PARTY_IDS_SQL,
     (audit, "confirmation_digits"): audit.CONFIRMATION_DIGITS_SQL,
     (datecheck, "orders_not_found"): datecheck.ORDERS_NOT_FOUND_SQL,
