@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from nightaudit.operators import extract, matching, occupancy, reports, stays
+from nightaudit.operators import extract, matching, occupancy, reconcile, reports, stays
 from nightaudit.operators.lookup import room_dimension
 from nightaudit.plans.dashboard import DASHBOARD_LIST
 from nightaudit.plans.texts import TEXT_LIST
@@ -157,3 +157,58 @@ def stream_order_audit(spark: SparkSession, data_dir: str, channel_dir: str | No
         [], "order_row_id bigint, pms_row_id bigint, property_id bigint, match_round int, has_room boolean, "
             "is_final boolean"))
     return common.newest_per_key(common.read_batches(spark, f"{where}/audit", probe.schema), ["property_id"])
+
+
+def stream_date_check(spark: SparkSession, data_dir: str, channel_dir: str | None = None,
+                      hotel_dir: str | None = None) -> DataFrame:
+    """Keep the date check current as rows of either export arrive: rows are staged by property
+    and the mismatch and not-found sets of each touched property are recomputed in full, so a
+    late channel row can turn an order from not found into matched or mismatched.
+
+    A property's newest check may be empty, so each micro-batch also records which properties
+    it re-checked; readers keep, per property, the rows of its newest check (by micro-batch id,
+    which only grows within one stream).
+    """
+    where = common.home(spark, "date_check", data_dir, channel_dir or hotel_dir)
+    chan = common.source(spark, data_dir, "channel_orders", channel_dir).withColumn("side", F.lit("channel"))
+    hotel = common.source(spark, data_dir, "pms_orders", hotel_dir).withColumn("side", F.lit("hotel"))
+    both = chan.unionByName(hotel, allowMissingColumns=True).select("side", *AUDIT_COLUMNS)
+    staged_schema = both.schema
+
+    def check(rows: DataFrame) -> DataFrame:
+        h = reconcile.hotel_dates(rows.filter(F.col("side") == "hotel"))
+        c = reconcile.channel_dates(rows.filter(F.col("side") == "channel"))
+        no_channel = [F.lit(None).cast("date").alias("arrival_channel"),
+                      F.lit(None).cast("date").alias("departure_channel")]
+        return (reconcile.date_mismatches(h, c).select(F.lit("mismatch").alias("kind"), "*")
+                .unionByName(reconcile.orders_not_found(h, c).select(F.lit("not_found").alias("kind"), "*",
+                                                                     *no_channel)))
+
+    def refresh(batch: DataFrame, batch_id: int) -> None:
+        common.write_batch(batch, f"{where}/staging", batch_id, partition_by=["property_id"])
+        common.maybe_compact(spark, f"{where}/staging", staged_schema, batch_id,
+                             lambda rows: rows.dropDuplicates(["side", "row_id"]), partition_by=["property_id"])
+        staged = common.read_batches(spark, f"{where}/staging", staged_schema).drop(common.SEQ)
+        touched = batch.select("property_id").distinct()
+        rows = staged.join(touched, "property_id", "left_semi").dropDuplicates(["side", "row_id"])
+        version = F.lit(batch_id).cast("bigint").alias("version")
+        common.write_batch(check(rows).select("*", version), f"{where}/result", batch_id)
+        common.write_batch(touched.select("property_id", version), f"{where}/touched", batch_id)
+
+    writer = both.writeStream.foreachBatch(refresh)
+    common.run_until_caught_up(_start(writer, f"{where}/checkpoint"))
+    schema = check(spark.createDataFrame([], staged_schema)).schema
+    with_version = T.StructType([*schema.fields, T.StructField("version", T.LongType())])
+    results = common.read_batches(spark, f"{where}/result", with_version)
+    touched = common.read_batches(spark, f"{where}/touched", T.StructType(
+        [T.StructField("property_id", T.LongType()), T.StructField("version", T.LongType())]))
+    latest = touched.groupBy("property_id").agg(F.max("version").alias("version"))
+    newest = results.join(latest, ["property_id", "version"], "left_semi")
+    return _one_copy(newest, schema)
+
+
+def _one_copy(newest: DataFrame, schema) -> DataFrame:
+    """A micro-batch run again after a restart writes its rows twice; keep one copy of each
+    version by taking the rows of its earliest write."""
+    first = newest.groupBy("property_id", "version").agg(F.min(common.SEQ).alias(common.SEQ))
+    return newest.join(first, ["property_id", "version", common.SEQ], "left_semi").select(*schema.fieldNames())

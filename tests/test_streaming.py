@@ -107,3 +107,17 @@ def test_compacted_audit_staging(spark, sf0001, monkeypatch):
     _deliver(hotel_parts, hotel_dir)
     result = jobs.stream_order_audit(spark, sf0001, chan_dir, hotel_dir)
     assert_same_rows(result, [tuple(r) for r in audit.audit_channel_orders(spark, sf0001).collect()])
+
+
+def test_date_check_stream(spark, sf0001):
+    from nightaudit.plans import datecheck
+
+    chan_dir, chan_parts = _landing(spark, sf0001, "channel_orders", 3, "row_id")
+    hotel_dir, hotel_parts = _landing(spark, sf0001, "pms_orders", 3, "row_id")
+    _deliver(hotel_parts, hotel_dir)
+    _deliver(chan_parts[:1], chan_dir)
+    first = jobs.stream_date_check(spark, sf0001, chan_dir, hotel_dir)
+    assert first.filter("kind = 'not_found'").count() > 0
+    _deliver(chan_parts[1:], chan_dir)
+    result = jobs.stream_date_check(spark, sf0001, chan_dir, hotel_dir)
+    assert_same_rows(result, [tuple(r) for r in datecheck.reconcile_booking_dates(spark, sf0001).collect()])
