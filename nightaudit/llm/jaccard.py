@@ -168,9 +168,8 @@ class InvertedIndex:
         All but the ``required - 1`` longest lists are merged with a heap, which meets every
         document that can still have enough in common; the long lists are then probed for those.
         """
-        at = np.searchsorted(self.hashes, shingles)
-        at = at[at < len(self.hashes)]
-        lists = at[np.isin(self.hashes[at], shingles)]
+        at = np.minimum(np.searchsorted(self.hashes, shingles), len(self.hashes) - 1)
+        lists = at[self.hashes[at] == shingles]
         required = int(_required(size, self.percent))
         if len(lists) < required:
             return lists[:0]
@@ -260,8 +259,8 @@ def _linked(members: DataFrame, percent: int, block_postings: int) -> DataFrame:
     slices = rest.groupBy("group").agg(F.ceil(F.sum("shared") / block_postings).cast("int").alias("slices"))
     columns = ["group", "block", "slice", "node", "size", "postings"]
     queries = (rest.join(slices, "group").withColumn("slice", F.expr("pmod(xxhash64(node), slices)").cast("int"))
-               .withColumn("block", F.explode(everywhere)).select(columns))
-    blocks = placed.join(slices, "group").withColumn("slice", F.explode(F.expr("sequence(0, slices - 1)"))).select(columns)
+               .withColumn("block", F.explode(everywhere)).select(columns).toDF(*columns))
+    blocks = placed.join(slices, "group").withColumn("slice", F.explode(F.expr("sequence(0, slices - 1)"))).select(columns).toDF(*columns)
     keys = columns[:3]
     across = queries.groupBy(*keys).cogroup(blocks.groupBy(*keys)).applyInArrow(_link_across(percent), schema)
     return connected_components(inner.union(across))

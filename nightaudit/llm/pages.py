@@ -112,12 +112,10 @@ def read_page(source: str) -> tuple[list[tuple[str, bool, list[int]]], set[int]]
              [e.digest for e in holders if e.digest is not None]) for text, holders in blocks], digests
 
 
-@F.pandas_udf("array<bigint>")
 def _subtrees(sources: pd.Series) -> pd.Series:
     return sources.map(lambda source: sorted(read_page(source or "")[1]))
 
 
-@F.pandas_udf("array<struct<text: string, main: boolean, subtrees: array<bigint>>>")
 def _blocks(sources: pd.Series) -> pd.Series:
     return sources.map(lambda source: [dict(zip(("text", "main", "subtrees"), block)) for block in read_page(source or "")[0]])
 
@@ -134,12 +132,14 @@ def main_text(pages: DataFrame, min_pages: int = 5) -> DataFrame:
     one row, repeated rows and null ids included; other columns are left out.
     """
     source = F.col("html").cast("string")
+    find_subtrees = F.pandas_udf(_subtrees, "array<bigint>")
+    find_blocks = F.pandas_udf(_blocks, "array<struct<text: string, main: boolean, subtrees: array<bigint>>>")
     host = F.lower(F.coalesce(F.regexp_extract(F.col("url").cast("string"), r"^\w+://([^/?#]*)", 1), F.lit("")))
     key = F.xxhash64("url", "html")
-    subtrees = pages.select(host.alias("host"), key.alias("key"), F.explode(_subtrees(source)).alias("subtree"))
+    subtrees = pages.select(host.alias("host"), key.alias("key"), F.explode(find_subtrees(source)).alias("subtree"))
     template = subtrees.groupBy("host", "subtree").count().where(F.col("count") >= min_pages).drop("count")
     deleted = (subtrees.join(template, ["host", "subtree"]).groupBy("key").agg(F.collect_set("subtree").alias("deleted")))
-    blocks = pages.select("page_id", "url", key.alias("key"), _blocks(source).alias("blocks"))
+    blocks = pages.select("page_id", "url", key.alias("key"), find_blocks(source).alias("blocks"))
     left = F.filter("blocks", lambda b: b["main"] & ~F.coalesce(F.arrays_overlap(b["subtrees"], F.col("deleted")), F.lit(False)))
     return (blocks.join(deleted.hint("shuffle_hash"), "key", "left")
             .select("page_id", "url", F.array_join(F.transform(left, lambda b: b["text"]), "\n\n").alias("text")))

@@ -11,6 +11,7 @@ from __future__ import annotations
 import codecs
 import heapq
 import re
+import string
 import struct
 from array import array
 from itertools import accumulate, pairwise
@@ -80,16 +81,31 @@ class PieceModel:
         self.bytes = {int(p.piece[3:-1], 16): k for k, p in enumerate(model.pieces) if p.type == BYTE}
         self.surfaces = [bytes([int(p.piece[3:-1], 16)]) if p.type == BYTE else p.piece.replace(SPACE, " ").encode() if p.type == NORMAL
                          else model.trainer_spec.unk_surface.encode() if p.type == UNKNOWN else b"" for p in model.pieces]
-        # Merges never cross a place where no piece has a space mark after another character, nor
-        # a line break that no piece holds; texts are cut there and the parts remembered.
-        if any(SPACE in piece.lstrip(SPACE) for piece in self.ids):
-            self.cut = re.compile(r"(?s).+")
-        elif any("\n" in piece for piece in self.ids):
-            self.cut = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
-        else:
-            self.cut = re.compile(f"{SPACE}+[^{SPACE}\n]*|[^{SPACE}\n]+|\n")
+        self.cut = self._cuts()
         self.known: dict[str, tuple[bytes, bytes]] = {}
 
+    def _cuts(self) -> re.Pattern:
+        """Where texts are cut into parts whose pieces can be remembered.
+
+        Merges never cross a place that lies within no piece.  In most models those are the places before a
+        space mark, around line breaks, and between letters and punctuation: the characters that pieces
+        join to punctuation are collected, and are none of the letters.
+        """
+        pieces = [piece.lstrip(SPACE) for piece in self.ids]
+        if any(SPACE in piece or "\n" in piece for piece in pieces):
+            return re.compile(r"(?s).+")
+        joined = {c: {c} for piece in pieces for c in piece}
+        for a, b in {pair for piece in pieces for pair in pairwise(piece)}:
+            if joined[a] is not joined[b]:
+                small, large = sorted((joined[a], joined[b]), key=len)
+                large |= small
+                joined.update(dict.fromkeys(small, large))
+        marks = set().union(*(joined.get(c, {c}) for c in string.punctuation))
+        if not marks.isdisjoint(string.ascii_letters):
+            return re.compile(f"{SPACE}+[^{SPACE}\n]*|[^{SPACE}\n]+|\n")
+        marks = re.escape("".join(sorted(marks)))
+        return re.compile(f"{SPACE}*[{marks}]+|{SPACE}*[^{SPACE}\n{marks}]+|{SPACE}+|\n")
+
     def normalise(self, text: str) -> tuple[str, list[int] | None]:
         """The text that is cut into pieces, and where each of its characters ends in the original bytes.
 
@@ -176,14 +192,21 @@ class PieceModel:
             self.known[part] = packed
         return packed
 
+    def _parts(self, normalised: str) -> list[tuple[bytes, bytes]]:
+        known = self.known
+        return [known.get(part) or self._pieces(part) for part in self.cut.findall(normalised)]
+
+    def encode_ids(self, text: str) -> np.ndarray:
+        """Piece ids alone."""
+        return np.frombuffer(b"".join([p[0] for p in self._parts(self.normalise(text)[0])]), np.int32)
+
     def encode(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """Piece ids, and the offset in the text's UTF-8 bytes at which each piece ends.
 
         A piece starts where the one before it ends, so the spans cover the text without gaps.
         """
         normalised, ends = self.normalise(text)
-        known = self.known
-        parts = [known.get(part) or self._pieces(part) for part in self.cut.findall(normalised)]
+        parts = self._parts(normalised)
         ids = np.frombuffer(b"".join([p[0] for p in parts]), np.int32)
         taken = np.cumsum(np.frombuffer(b"".join([p[1] for p in parts]), np.int32))
         if ends is None:
@@ -208,8 +231,8 @@ def _lists(arrays: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values.astype(np.int32)))
 
 
-def encode_texts(docs: DataFrame, model: bytes) -> DataFrame:
-    """``doc_id`` with ``ids`` (piece ids) and ``ends`` (where each piece ends in the text's bytes).
+def encode_texts(docs: DataFrame, model: bytes, ends: bool = True) -> DataFrame:
+    """``doc_id`` with ``ids`` (piece ids) and, if wanted, ``ends`` (where each piece ends in the text's bytes).
 
     ``model`` is the content of a model file.  A null text counts as empty and has no pieces.
     Every row gives one row, repeated and null ids included; other columns are left out.
@@ -219,12 +242,13 @@ def encode_texts(docs: DataFrame, model: bytes) -> DataFrame:
     def run(batches):
         pieces = PieceModel(shared.value)
         for batch in batches:
-            encoded = [pieces.encode(text or "") for text in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), _lists([e[0] for e in encoded]), _lists([e[1] for e in encoded])],
-                                             ["doc_id", "ids", "ends"])
+            encode = pieces.encode if ends else lambda text: (pieces.encode_ids(text),)
+            encoded = [encode(text or "") for text in batch.column("text").to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *(_lists([e[k] for e in encoded]) for k in range(1 + ends))],
+                                             ["doc_id", "ids", "ends"][:2 + ends])
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(
-        run, "doc_id long, ids array<int>, ends array<int>")
+        run, "doc_id long, ids array<int>" + ", ends array<int>" * ends)
 
 
 def decode_ids(encoded: DataFrame, model: bytes) -> DataFrame:

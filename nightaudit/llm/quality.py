@@ -32,7 +32,7 @@ def text_buckets(words: list[bytes]) -> list[int]:
     return [digest(f"length {len(words).bit_length()}".encode()) % BUCKETS, digest(f"distinct {distinct}".encode()) % BUCKETS]
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, per_value: int = 4000, passes: int = 12, rate: float = 0.3) -> dict:
+def fit_quality(docs: DataFrame, labels: DataFrame, per_value: int = 2000, passes: int = 12, rate: float = 0.3) -> dict:
     """Fit weights and thresholds to ``labels`` (doc_id, grade), grades being integers from 0.
 
     At most ``per_value`` documents of each grade are used.  A word's weight counts by its share in the

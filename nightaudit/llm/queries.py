@@ -36,11 +36,13 @@ def held_out() -> Column:
 
 def document_credentials(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credential spans of every document, with counts of the kinds that are certain by their form."""
-    found = credentials.find_credentials(read_table(spark, data_dir, "documents"))
+    def of(*kinds: str) -> Column:
+        return F.filter("credentials", lambda span: span["kind"].isin(*kinds))
+
     certain = credentials.KINDS[:3]
-    base = F.filter("credentials", lambda s: s["kind"].isin(*certain))
-    return found.select(
-        "doc_id", *[F.size(F.filter("credentials", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in certain],
+    base = of(*certain)
+    return credentials.find_credentials(read_table(spark, data_dir, "documents")).select(
+        "doc_id", *[F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in certain],
         F.sha2(credentials.span_text(base), 256).alias("base_sha256"), credentials.span_text(F.col("credentials")).alias("spans"))
 
 
@@ -56,7 +58,7 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every document's piece ids and of the text that they decode to."""
     model = read_model()
-    encoded = pieces.encode_texts(read_table(spark, data_dir, "documents"), model).drop("ends")
+    encoded = pieces.encode_texts(read_table(spark, data_dir, "documents"), model, ends=False)
     return pieces.decode_ids(encoded, model).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(pieces.ids_text(F.col("ids")), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -44,11 +44,12 @@ class TextFilters:
         self.output = np.full(len(WIDTHS) * FILTERS, 0.3)
         self.offset = np.array([-2.0])
 
-    def train(self, texts: list[list[bytes]], labels: np.ndarray, passes: int = 8, batch: int = 32, rate: float = 0.1) -> None:
+    def train(self, texts: list[str], labels: np.ndarray, passes: int = 6, batch: int = 32, rate: float = 0.1) -> None:
         """Minimise the logistic loss by Adagrad; only the winning window of a filter gets a gradient."""
         known: dict[bytes, list[int]] = {}
-        rows = [np.array([known.get(w) or known.setdefault(w, buckets_of(w)) for w in words], np.int64).reshape(-1, 1 + len(PREFIXES))
-                for words in texts]
+        rows = [np.array([known.get(w) or known.setdefault(w, buckets_of(w)) for w in words_of(text)], np.int32).reshape(-1, 1 + len(PREFIXES))
+                for text in texts]
+        known.clear()
         params = [self.embedding, *self.filters, self.bias, self.output, self.offset]
         history = [np.full(p.shape, 1e-3) for p in params]
         random, gap = np.random.default_rng(2), np.zeros((max(WIDTHS) - 1, 1 + len(PREFIXES)), np.int64)
@@ -140,7 +141,7 @@ class Scorer:
         return float(1 / (1 + np.exp(-(np.maximum(np.concatenate(pooled), 0) @ self.model["output"] + self.model["offset"][0]))))
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, per_value: int = 4000) -> dict:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, per_value: int = 2500) -> dict:
     """Train on ``labels`` (doc_id, toxic) and set a threshold for every language.
 
     At most ``per_value`` toxic and as many other documents are used; every fifth only to set the
@@ -148,10 +149,12 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, per_value: int = 4000) -> d
     Without labelled documents the model scores every text alike, and low.
     """
     sample = labelled_sample(docs, labels, "toxic", per_value)
-    texts, toxic = [words_of(text) for text, _, _ in sample], np.array([label > 0 for *_, label in sample], float)
+    toxic = np.array([label > 0 for *_, label in sample], float)
     model, held = TextFilters(), np.arange(len(sample)) % 5 == 4
     if len(sample) >= 5:
-        model.train([t for t, h in zip(texts, held) if not h], toxic[~held])
+        model.train([text for (text, _, _), out in zip(sample, held) if not out], toxic[~held])
+    else:
+        model.output[:] = 0
     fitted = {**vars(model), "thresholds": {}}
     scorer = Scorer(fitted)
     by_language: dict[str, list[tuple[float, float]]] = {}
