@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import unicodedata
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -33,3 +35,13 @@ def truncate_int(c: Column | str) -> Column:
 def truncate_long(c: Column | str) -> Column:
     """Truncate toward zero to a bigint; out of range gives null."""
     return _col(c).try_cast("bigint")
+
+
+# Every decimal digit of Unicode beyond ASCII, and what it stands for.
+_DIGITS = [chr(c) for c in range(0x80, 0x20000) if unicodedata.category(chr(c)) == "Nd"]
+_VALUES = "".join(str(unicodedata.digit(c)) for c in _DIGITS)
+
+
+def ascii_digits(text: Column | str) -> Column:
+    """The text with full-width and other non-ASCII decimal digits written as 0-9."""
+    return F.translate(text, "".join(_DIGITS), _VALUES)

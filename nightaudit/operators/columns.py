@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightaudit.sources.tables import MissingColumnsError
@@ -37,6 +37,11 @@ HOTEL_ORDER_ALIASES: dict[str, tuple[str, ...]] = {
 }
 
 
+def named(column: str) -> Column:
+    """The column of exactly this name, dots and backticks included."""
+    return F.col("`" + column.replace("`", "``") + "`")
+
+
 def normalize_headers(df: DataFrame, aliases: dict[str, tuple[str, ...]] = BOOKING_HEADER_ALIASES,
                       keep=("row_id", "property_id", "exported_at")) -> DataFrame:
     """Trim and upper-case headers, rename aliases to the booking columns, fail listing any missing."""
@@ -50,7 +55,7 @@ def normalize_headers(df: DataFrame, aliases: dict[str, tuple[str, ...]] = BOOKI
     if missing:
         raise MissingColumnsError(f"export lacks required columns: {', '.join(missing)}")
     kept = [c for c in df.columns if c in keep and c not in found.values()]
-    return df.select(*kept, *[F.col(src).alias(target) for target, src in found.items()])
+    return df.select(*map(named, kept), *[named(src).alias(target) for target, src in found.items()])
 
 
 def resolve_columns(columns: list[str], aliases: dict[str, tuple[str, ...]]) -> tuple[dict[str, str], list[str]]:
@@ -85,4 +90,4 @@ def project_roles(df: DataFrame, roles: dict[str, str | None], required=("name",
     if absent:
         raise MissingColumnsError(f"mapped columns not in the input: {', '.join(absent)}")
     kept = [c for c in keep if c in df.columns]
-    return df.select(*kept, *[(F.col(c) if c else F.lit(None).cast("string")).alias(r) for r, c in roles.items()])
+    return df.select(*map(named, kept), *[(named(c) if c else F.lit(None).cast("string")).alias(r) for r, c in roles.items()])

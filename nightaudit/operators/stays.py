@@ -7,6 +7,8 @@ shuffle.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -47,6 +49,38 @@ def band_bounds(labels: list[str]) -> list[float]:
     return bounds
 
 
+def parse_bands(text: str) -> list[str]:
+    """Band labels as typed, separated by commas, in order of their lower bounds: '<501, 501-600, >600'."""
+    bands = []
+    for part in text.split(","):
+        found = re.fullmatch(r"\s*(?:([<>])\s*(\d+(?:\.\d+)?)|(\d+(?:\.\d+)?)\s*-\s*(\d+(?:\.\d+)?))\s*", part)
+        if not found:
+            raise ValueError(f"not a rate band: {part!r}")
+        sign, bound, low, high = found.groups()
+        if low and float(low) >= float(high):
+            raise ValueError(f"a band's lower bound must lie below its upper one: {part!r}")
+        bands.append((float("-inf") if sign == "<" else float(bound or low), f"{sign} {bound}" if sign else f"{low}-{high}"))
+    return [label for _, label in sorted(bands)]
+
+
+def within_bands(rate: Column, building: Column, bands: dict[str, list[str]]) -> Column:
+    """Whether the rate lies in some band of its building; a closed first or last band ends there."""
+    inside = F.lit(False)
+    for name, labels in bands.items():
+        one = (building == name) & rate.isNotNull()
+        first, last = (labels[0].replace(" ", ""), labels[-1].replace(" ", "")) if labels else ("", "")
+        if not labels:
+            continue
+        if "-" in first:
+            one = one & (rate >= float(first.split("-")[0]))
+        if "-" in last:
+            one = one & (rate <= float(last.split("-")[1]))
+        elif last.startswith("<"):
+            one = one & (rate <= float(last[1:]))
+        inside = inside | one
+    return inside
+
+
 def band_number(rate: Column, building: Column, bands: dict[str, list[str]] = DEFAULT_BANDS) -> Column:
     """1-based, right-closed band of ``rate`` within its building's bands; null if none."""
     per_building = None
@@ -54,7 +88,7 @@ def band_number(rate: Column, building: Column, bands: dict[str, list[str]] = DE
         expr = F.lit(len(labels))
         for i, bound in reversed(list(enumerate(band_bounds(labels)))):
             expr = F.when(rate <= bound, F.lit(i + 1)).otherwise(expr)
-        expr = F.when(rate.isNotNull(), expr)
+        expr = F.when(within_bands(rate, building, {name: labels}), expr)
         per_building = (F.when(building == name, expr) if per_building is None
                         else per_building.when(building == name, expr))
     return per_building
@@ -160,7 +194,7 @@ def rate_band_matrix(nights: DataFrame, bands: dict[str, list[str]] = DEFAULT_BA
     # A night has a band exactly when its building has bands and its rate is known.  The
     # filter is stated on those columns rather than on band_no: a filter on the derived band
     # would be pushed down into the scan and re-evaluate the rate parsing there.
-    counted = (nights.filter(F.col("building").isin(*bands) & F.col("rate").isNotNull())
+    counted = (nights.filter(within_bands(F.col("rate"), F.col("building"), bands))
                .select("property_id", "building", "stay_date", no.alias("band_no"), "rooms")
                .groupBy("property_id", "building", "stay_date", "band_no")
                .agg(F.sum("rooms").cast("bigint").alias("rooms")))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from nightaudit.functions import channel_date, compact_date, digits_only, strip_id_suffix, trim_ws
 from nightaudit.operators import matching
-from nightaudit.operators.columns import CHANNEL_ORDER_ALIASES, resolve_columns
+from nightaudit.operators.columns import CHANNEL_ORDER_ALIASES, resolve_columns, named
 from nightaudit.sources.tables import MissingColumnsError
 from nightaudit.plans import duckdb_parts as sql
 from nightaudit.plans.common import finish_run, start_run, write_and_read
@@ -183,4 +183,4 @@ def resolve_order_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     found, missing = resolve_columns(orders.columns, CHANNEL_ORDER_ALIASES)
     if missing:
         raise MissingColumnsError(f"channel export lacks: {', '.join(missing)}")
-    return orders.select("row_id", "property_id", *[F.col(src).alias(role) for role, src in found.items()])
+    return orders.select("row_id", "property_id", *[named(src).alias(role) for role, src in found.items()])

@@ -6,6 +6,9 @@ night matrix are aggregates over them, partially computed before every shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +16,7 @@ from nightaudit.operators import stays
 from nightaudit.plans import duckdb_parts as sql
 from nightaudit.operators.lookup import room_dimension
 from nightaudit.plans.common import finish_run, start_run, write_and_read
+from nightaudit.sources import versioned
 from nightaudit.sources.tables import BOOKING_COLUMNS, read_table, require_columns, require_rows
 
 DASHBOARD_LIST = "dashboard"
@@ -186,16 +190,35 @@ def approx_rate_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.col("_q0").alias("median_rate"), F.col("_q1").alias("p90_rate"))
 
 
-def dashboard_reports(typed: DataFrame, night_rows: DataFrame) -> dict[str, DataFrame]:
+@dataclass(frozen=True)
+class Choice:
+    """What a dashboard shows.  An empty selection leaves its reports empty; None selects everything."""
+
+    arrival_statuses: tuple[str, ...] = stays.ARRIVAL_STATUSES
+    departure_statuses: tuple[str, ...] = stays.DEPARTURE_STATUSES
+    markets: tuple[str, ...] | None = None
+    first_day: str | None = None
+    last_day: str | None = None
+    bands: Mapping[str, list[str]] = field(default_factory=lambda: stays.DEFAULT_BANDS)
+
+    def days(self, rows: DataFrame, day: str) -> DataFrame:
+        if self.first_day is not None:
+            rows = rows.filter(F.col(day) >= F.lit(self.first_day).cast("date"))
+        if self.last_day is not None:
+            rows = rows.filter(F.col(day) <= F.lit(self.last_day).cast("date"))
+        return rows
+
+
+def dashboard_reports(typed: DataFrame, night_rows: DataFrame, choice: Choice = Choice()) -> dict[str, DataFrame]:
     """The four result sets in one long schema: report, property, building, day, band, rooms."""
     no_band = [F.lit(None).cast("int").alias("band_no"), F.lit(None).cast("string").alias("band")]
-    arrivals = stays.daily_arrivals(typed).select(
+    arrivals = stays.daily_arrivals(choice.days(typed, "arrival"), choice.arrival_statuses).select(
         F.lit("arrivals").alias("report"), "property_id", "building", F.col("arrival_date").alias("day"),
         *no_band, "rooms")
-    departures = stays.daily_departures(typed).select(
+    departures = stays.daily_departures(choice.days(typed, "departure"), choice.departure_statuses).select(
         F.lit("departures").alias("report"), "property_id", "building", F.col("departure_date").alias("day"),
         *no_band, "rooms")
-    matrix = stays.rate_band_matrix(night_rows)
+    matrix = stays.rate_band_matrix(choice.days(night_rows, "stay_date"), choice.bands, choice.markets)
     banded = matrix.select(F.lit("matrix").alias("report"), "property_id", "building",
                            F.col("stay_date").alias("day"), "band_no", "band", "rooms")
     totals = stays.matrix_daily_totals(matrix).select(
@@ -204,11 +227,11 @@ def dashboard_reports(typed: DataFrame, night_rows: DataFrame) -> dict[str, Data
     return {"arrivals": arrivals, "departures": departures, "matrix": banded, "matrix_total": totals}
 
 
-def run_dashboard(spark: SparkSession, data_dir: str) -> tuple[str, DataFrame]:
+def run_dashboard(spark: SparkSession, data_dir: str, choice: Choice = Choice()) -> tuple[str, DataFrame]:
     """Job: typed bookings and stay nights are written first and the reports read them back,
     so the export is parsed once.  The four result sets are then written in one job, each
     into its own folder (``reports/report=<name>``) holding exactly its rows, the date an
-    ordinary column."""
+    ordinary column.  A set without rows gets its folder too."""
     export = read_table(spark, data_dir, "reservation_export")
     require_columns(export, BOOKING_COLUMNS, "booking export")
     require_rows(export, "booking export")
@@ -217,17 +240,36 @@ def run_dashboard(spark: SparkSession, data_dir: str) -> tuple[str, DataFrame]:
     typed = write_and_read(spark, stays.typed_bookings(export, room_dimension(catalog, DASHBOARD_LIST)),
                            f"{run}/typed_bookings", partition_by=["property_id"],
                            range_keys=["property_id", "row_id"])
-    night_rows = write_and_read(spark, stays.expand_stay_nights(typed), f"{run}/stay_nights",
+    night_rows = write_and_read(spark, stays.expand_stay_nights(typed, first_night=choice.first_day, last_night=choice.last_day), f"{run}/stay_nights",
                                 partition_by=["property_id"], range_keys=["property_id", "row_id", "stay_date"])
-    sets = dashboard_reports(typed, night_rows)
+    sets = dashboard_reports(typed, night_rows, choice)
     every = sets[REPORT_NAMES[0]]
     for name in REPORT_NAMES[1:]:
         every = every.unionByName(sets[name])
     written = write_and_read(spark, every, f"{run}/reports", partition_by=["report"],
                              range_keys=["report", "property_id", "building", "day"])
+    empty = spark.createDataFrame([], written.drop("report").schema).coalesce(1)
+    for name in REPORT_NAMES:
+        folder = f"{run}/reports/report={name}"
+        if not versioned.exists(spark, folder):
+            versioned.write_table(empty, folder)
     return run, written
 
 
+# The choices of the monthly group-business dashboard.
+GROUP_BUSINESS = Choice(
+    arrival_statuses=("R", "I"), departure_statuses=("O",), markets=("MGM1", "MGM2", "MTC", "GTO"),
+    first_day="2025-10-01", last_day="2025-10-31",
+    bands={"A": stays.parse_bands("401-480, 481-500, 501-550"), "B": stays.parse_bands("<501, 501-600, 601-699")})
+
+
+def dashboard_by_choice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Job: the dashboard of one month's group business, in rate bands typed by its users."""
+    run, written = run_dashboard(spark, data_dir, GROUP_BUSINESS)
+    finish_run(spark, run)
+    return written
+
+
 def occupancy_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Job: the whole dashboard, written as a result bundle; returns the four reports together."""
     run, written = run_dashboard(spark, data_dir)

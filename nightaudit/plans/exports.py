@@ -43,33 +43,55 @@ def bind_export_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_reservation_exports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every booking line once, with its first and last export time and number of copies."""
-    return exports.merge_lines(exports.as_merged(read_table(spark, data_dir, "reservation_export")))
+    """Job: merge the export into the table of booking lines kept for it; every line once, with its
+    first and last export time and number of copies.
+
+    The table is named after the export's content, so a restarted merge finds what it has already
+    merged, and a changed export never adds to an older one's copies.
+    """
+    rows = read_table(spark, data_dir, "reservation_export")
+    size, digest = rows.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)"))).first()
+    return upsert_export_batch(spark, rows, "whole", f"merged_exports/{size}-{digest or 0}")
+
+
+def read_merged(spark: SparkSession, version: str) -> DataFrame:
+    """The merged lines of one version: each property's from the run that last changed it."""
+    parts = spark.read.parquet(f"{version}/parts").select(F.col("property_id").alias("_property"), "folder")
+    merged = None
+    for (folder,) in parts.select("folder").distinct().collect():
+        lines = spark.read.parquet(folder).select(*exports.MERGED_COLUMNS)
+        current = parts.filter(F.col("folder") == folder)
+        lines = lines.join(current, F.col("property_id").eqNullSafe(F.col("_property")), "left_semi")
+        merged = lines if merged is None else merged.unionByName(lines)
+    return merged
 
 
 def upsert_export_batch(spark: SparkSession, batch: DataFrame, batch_id: str, job: str = "merged_exports") -> DataFrame:
-    """Merge one new export batch into the merged-lines table and write the result as a new version.
+    """Merge one new export batch into the merged-lines table and return the table as it now is.
 
-    The version records which batches it holds, so a batch merged before (say, by a run
-    that is restarted after it finished) is skipped, and a run stopped half-way left no
-    complete version behind: a restarted merge gives the same table.
+    Only properties that occur in the batch are merged and written; the new version points to earlier
+    runs for all others.  A version records which batches it holds, so a batch merged before (say, by a
+    run that is restarted after it finished) is skipped, and a run stopped half-way left no complete
+    version behind: a restarted merge gives the same table.
     """
-    root = output_root(spark)
-    current = versioned.latest_run(spark, root, job)
-    merged, seen = None, spark.createDataFrame([], "batch_id string")
+    current = versioned.latest_run(spark, output_root(spark), job)
+    seen, rows = spark.createDataFrame([], "batch_id string"), exports.as_merged(batch)
+    run = start_run(spark, job)
+    touched = batch.select("property_id").distinct()
+    parts = touched.withColumn("folder", F.lit(f"{run}/lines"))
     if current is not None:
-        merged = spark.read.parquet(f"{current}/lines").select(*exports.MERGED_COLUMNS)
         seen = spark.read.parquet(f"{current}/batches")
         if not seen.filter(F.col("batch_id") == batch_id).isEmpty():
-            return merged
-    rows = exports.as_merged(batch)
-    combined = exports.merge_lines(rows if merged is None else merged.unionByName(rows))
-    run = start_run(spark, job)
-    out = write_and_read(spark, combined, f"{run}/lines")
-    write_and_read(spark, seen.unionByName(spark.createDataFrame([(batch_id,)], "batch_id string")),
-                   f"{run}/batches")
+            return read_merged(spark, current)
+        same = F.col("property_id").eqNullSafe(F.col("_touched"))
+        other = touched.withColumnRenamed("property_id", "_touched")
+        rows = read_merged(spark, current).join(other, same, "left_semi").unionByName(rows)
+        parts = spark.read.parquet(f"{current}/parts").join(other, same, "left_anti").unionByName(parts)
+    write_and_read(spark, exports.merge_lines(rows), f"{run}/lines", partition_by=["property_id"])
+    write_and_read(spark, parts.coalesce(1), f"{run}/parts")
+    write_and_read(spark, seen.unionByName(spark.createDataFrame([(batch_id,)], "batch_id string")).coalesce(1), f"{run}/batches")
     finish_run(spark, run)
-    return out
+    return read_merged(spark, run)
 
 
 def parse_export_numbers(spark: SparkSession, data_dir: str) -> DataFrame:

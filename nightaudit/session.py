@@ -36,7 +36,9 @@ def shared_dir(spark: SparkSession) -> str:
     folder.  Only a local-mode session with no setting at all gets a private
     folder of its own, as in unit tests.
     """
-    found = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    found = spark.conf.get("spark.checkpoint.dir", None)
+    if not found and (own := spark.sparkContext.getCheckpointDir()):
+        found = own.rstrip("/").rpartition("/")[0]  # Spark adds a folder that is new in every session
     if not found:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir must name a folder shared by the cluster")

@@ -42,7 +42,8 @@ def column_letters(index: int) -> str:
 
 
 def _text(node) -> str:
-    return "".join(t.text or "" for t in node.iter(f"{{{_MAIN}}}t"))
+    """Text of a string item: its own or that of its runs, without the phonetic guide."""
+    return "".join(t.text or "" for path in ("m:t", "m:r/m:t") for t in node.iterfind(path, NS))
 
 
 def _date_styles(z: zipfile.ZipFile) -> set[int]:
@@ -116,13 +117,27 @@ def _cell(ref: str, value) -> str:
         return f'<c r="{ref}" t="b"><v>{int(value)}</v></c>'
     if isinstance(value, (int, float)):
         return f'<c r="{ref}"><v>{value!r}</v></c>'
-    text = _ILLEGAL.sub(lambda m: f"_x{ord(m.group(0)):04X}_", str(value))
+    text = _ESCAPED.sub(lambda m: "_x005F" + m.group(0), str(value))  # text that only looks like an escape
+    text = _ILLEGAL.sub(lambda m: f"_x{ord(m.group(0)):04X}_", text)
     return f'<c r="{ref}" t="inlineStr"><is><t xml:space="preserve">{escape(text)}</t></is></c>'
 
 
+def sheet_names(wanted: list[str]) -> list[str]:
+    """Names as the format allows: 31 characters, none of []:*?/\\, and no two alike but for case."""
+    names: list[str] = []
+    for name in wanted:
+        plain = re.sub(r"[\[\]:*?/\\]", "_", name)
+        candidate, n = plain[:31], 1
+        while candidate.lower() in {other.lower() for other in names}:
+            n += 1
+            candidate = f"{plain[:31 - len(f' ({n})')]} ({n})"
+        names.append(candidate)
+    return names
+
+
 def build_workbook(sheets: list[tuple[str, dict[int, list]]]) -> bytes:
     """A workbook of named sheets; each sheet maps 0-based row numbers to lists of cell values."""
-    names = [re.sub(r"[\[\]:*?/\\]", "_", name)[:31] for name, _ in sheets]
+    names = sheet_names([name for name, _ in sheets])
     buf = io.BytesIO()
     with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as z:
         overrides = "".join(

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import hashlib
-import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -57,13 +56,15 @@ def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: list[str]
     """Write one micro-batch's rows as a new folder, tagged with a sequence number.
 
     A batch run again after a restart writes another folder with the same content, and
-    never touches the first; readers resolve versions by sequence.
+    never touches the first; readers resolve versions by sequence.  The number is made of the
+    batch id and the attempt, so the order does not depend on any clock.
     """
+    attempt = sum(1 for i, _ in _folders(df.sparkSession, root, "batch=") if i == batch_id)
     path = f"{root}/batch={batch_id:012d}-{uuid.uuid4().hex[:8]}"
-    out = df.withColumn(SEQ, F.lit(time.time_ns()).cast("bigint"))
+    out = df.withColumn(SEQ, F.lit((batch_id << 16) + attempt).cast("bigint"))
     writer = out.write.mode("errorifexists")
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
+        writer = out.hint("rebalance", *partition_by).write.mode("errorifexists").partitionBy(*partition_by)
     writer.parquet(path)
     return path
 
