@@ -17,28 +17,44 @@ from nightaudit.llm.words import WordHashes, windows
 _TABLE = "size int, part int, chunk int, hashes binary, counts binary"
 
 
-def _grams(texts: pa.ChunkedArray, order: int) -> tuple[np.ndarray, list[np.ndarray]]:
+def _bits(parts: int) -> int:
+    """Bits kept of a hash: forty within each part, so false matches stay as rare however large the input."""
+    return min(64, 40 + (parts - 1).bit_length())
+
+
+def _packed(numbers: np.ndarray) -> bytes:
+    """Whole numbers with all first bytes first, then all second ones; shuffles compress that well."""
+    return np.ascontiguousarray(numbers.astype(np.uint64).view(np.uint8).reshape(-1, 8).T).tobytes()
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.uint64).ravel()
+
+
+def _grams(texts: pa.ChunkedArray, order: int, bits: int) -> tuple[np.ndarray, list[np.ndarray]]:
     """Words in each text, and the hashes of all n-grams of each size, text by text."""
     hashes, lengths, grams = WordHashes(), [], [[np.zeros(0, np.uint64)] for _ in range(order)]
     for text in texts.to_pylist():
         own = hashes.of(text.lower().split() if text else [])
         lengths.append(len(own))
         for size in range(1, order + 1):
-            grams[size - 1].append(windows(own, size))
+            grams[size - 1].append(windows(own, size) >> np.uint64(64 - bits))
     return np.array(lengths, np.int64), [np.concatenate(g) for g in grams]
 
 
 def _count(order: int, parts: int):
+    bits = _bits(parts)
+
     def run(table: pa.Table) -> pa.Table:
         rows = []
         chunk = table.column("chunk")[0].as_py()
-        for size, grams in enumerate(_grams(table.column("text"), order)[1], 1):
+        for size, grams in enumerate(_grams(table.column("text"), order, bits)[1], 1):
             hashes, counts = np.unique(grams, return_counts=True)
             # Sorted hashes are cut into parts by their leading bits.
-            bounds = np.searchsorted(hashes, np.array([(k << 64) // parts for k in range(1, parts)], np.uint64))
+            bounds = np.searchsorted(hashes, np.array([(k << bits) // parts for k in range(1, parts)], np.uint64))
             for part, (own, n) in enumerate(zip(np.split(hashes, bounds), np.split(counts, bounds))):
                 if len(own):
-                    rows.append((size, part, chunk, own.tobytes(), n.astype(np.uint32).tobytes()))
+                    rows.append((size, part, chunk, _packed(np.diff(own, prepend=np.uint64(0))), _packed(n)))
         return pa.Table.from_arrays([pa.array([r[k] for r in rows], t) for k, t in enumerate([pa.int32()] * 3 + [pa.binary()] * 2)],
                                     ["size", "part", "chunk", "hashes", "counts"])
     return run
@@ -46,23 +62,23 @@ def _count(order: int, parts: int):
 
 def _total(table: pa.Table) -> pa.Table:
     """Counts over all chunks, in the order in which each chunk listed its n-grams."""
-    hashes = [np.frombuffer(b, np.uint64) for b in table.column("hashes").to_pylist()]
-    counts = np.concatenate([np.frombuffer(b, np.uint32) for b in table.column("counts").to_pylist()])
+    hashes = [np.cumsum(_unpacked(b), dtype=np.uint64) for b in table.column("hashes").to_pylist()]
+    counts = np.concatenate([_unpacked(b) for b in table.column("counts").to_pylist()])
     _, which = np.unique(np.concatenate(hashes), return_inverse=True)
     totals = np.bincount(which, weights=counts)[which].astype(np.int64)
     split = np.split(totals, np.cumsum([len(h) for h in hashes])[:-1])
     return pa.table({"chunk": table.column("chunk"), "size": table.column("size"), "part": table.column("part"),
-                     "totals": pa.array([np.minimum(t, 0xFFFFFFFF).astype(np.uint32).tobytes() for t in split], pa.binary())})
+                     "totals": pa.array([_packed(t) for t in split], pa.binary())})
 
 
-def _score(order: int, discount: float, min_count: int):
+def _score(order: int, bits: int, discount: float, min_count: int):
     """Scores without the collection's number of words, which each word scored by itself is yet to be divided by."""
     def run(texts: pa.Table, totals: pa.Table) -> pa.Table:
-        lengths, grams = _grams(texts.column("text"), order)
+        lengths, grams = _grams(texts.column("text"), order, bits)
         listed = sorted(zip(*(totals.column(c).to_pylist() for c in ("size", "part", "totals"))), key=lambda row: row[:2])
         counts = []
         for size, own in enumerate(grams, 1):
-            known = np.frombuffer(b"".join(t for s, _, t in listed if s == size), np.uint32)
+            known = np.concatenate([np.zeros(0, np.uint64), *(_unpacked(t) for s, _, t in listed if s == size)])
             counts.append(known[np.unique(own, return_inverse=True)[1]].astype(np.float64) if len(own) else np.zeros(0))
         ends = np.cumsum(lengths)
         place = np.arange(lengths.sum()) - np.repeat(ends - lengths, lengths)
@@ -103,12 +119,12 @@ def score_documents(docs: DataFrame, order: int = 3, discount: float = 0.4, min_
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
     size = texts.agg(F.sum(F.length("text"))).first()[0] or 0
-    chunks, parts = max(64, size // chunk_bytes), max(32, size // part_bytes)
+    chunks, parts = max(40, size // chunk_bytes), max(32, size // part_bytes)
     dealt = texts.withColumn("chunk", F.expr(f"cast(pmod(xxhash64(doc_id, text), {chunks}) as int)"))
     totals = (dealt.groupBy("chunk").applyInArrow(_count(order, parts), _TABLE)
               .groupBy("size", "part").applyInArrow(_total, "chunk int, size int, part int, totals binary"))
     scored = (dealt.groupBy("chunk").cogroup(totals.groupBy("chunk"))
-              .applyInArrow(_score(order, discount, min_count), "doc_id long, n_words long, sum double, alone long").checkpoint())
+              .applyInArrow(_score(order, _bits(parts), discount, min_count), "doc_id long, n_words long, sum double, alone long").checkpoint())
     words = scored.agg(F.sum("n_words")).first()[0] or 1
     score = F.col("sum") - F.col("alone") * F.log10(F.lit(max(words, 1)))
     return scored.select("doc_id", "n_words", score.alias("log10_score"), F.when(F.col("n_words") > 0, score / F.col("n_words")).alias("mean_log10"))
