@@ -11,6 +11,7 @@ import re
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -136,8 +137,10 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = 30, spacing: int = 6
     def run(batches):
         hashes = WordHashes()
         for batch in batches:
-            texts = [text if places is None else _cut(text.encode(), places, hashes, spacing, min_words, WINDOW).decode()
-                     for text, places in zip(batch.column("text").to_pylist(), batch.column("_places").to_pylist())]
-            yield pa.RecordBatch.from_arrays([pa.array(texts, pa.string()) if c == "text" else batch.column(c) for c in names], names)
+            hit = pc.is_valid(batch.column("_places"))
+            found = zip(batch.column("text").filter(hit).to_pylist(), batch.column("_places").filter(hit).to_pylist())
+            cut = [_cut(text.encode(), places, hashes, spacing, min_words, WINDOW).decode() for text, places in found]
+            texts = pc.replace_with_mask(batch.column("text"), hit, pa.array(cut, batch.schema.field("text").type))
+            yield pa.RecordBatch.from_arrays([texts if c == "text" else batch.column(c) for c in names], names)
 
     return joined.select(*[F.col(f"`{c}`") for c in names], "_places").mapInArrow(run, docs.schema)
