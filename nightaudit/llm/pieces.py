@@ -14,11 +14,13 @@ import re
 import string
 import struct
 from array import array
+from collections.abc import Iterator
 from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SPACE = "\u2581"
@@ -231,18 +233,37 @@ def _lists(arrays: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values.astype(np.int32)))
 
 
+def _slices(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, since pieces take several times the memory of their texts."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
+def _share(spark: SparkSession, model: bytes) -> Broadcast:
+    return spark.sparkContext.broadcast({"file": model})
+
+
+def _loaded(shared: Broadcast) -> PieceModel:
+    """The shared model, made once in each Python worker, so that later tasks find its words remembered."""
+    held = shared.value
+    if "model" not in held:
+        held["model"] = PieceModel(held["file"])
+    return held["model"]
+
+
 def encode_texts(docs: DataFrame, model: bytes, ends: bool = True) -> DataFrame:
     """``doc_id`` with ``ids`` (piece ids) and, if wanted, ``ends`` (where each piece ends in the text's bytes).
 
     ``model`` is the content of a model file.  A null text counts as empty and has no pieces.
     Every row gives one row, repeated and null ids included; other columns are left out.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = _share(docs.sparkSession, model)
 
     def run(batches):
-        pieces = PieceModel(shared.value)
-        for batch in batches:
-            encode = pieces.encode if ends else lambda text: (pieces.encode_ids(text),)
+        pieces = _loaded(shared)
+        encode = pieces.encode if ends else lambda text: (pieces.encode_ids(text),)
+        for batch in _slices(batches):
             encoded = [encode(text or "") for text in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *(_lists([e[k] for e in encoded]) for k in range(1 + ends))],
                                              ["doc_id", "ids", "ends"][:2 + ends])
@@ -253,19 +274,15 @@ def encode_texts(docs: DataFrame, model: bytes, ends: bool = True) -> DataFrame:
 
 def decode_ids(encoded: DataFrame, model: bytes) -> DataFrame:
     """Add ``decoded``: the text that the column ``ids`` stands for (null ids: empty)."""
-    shared = encoded.sparkSession.sparkContext.broadcast(model)
+    shared = _share(encoded.sparkSession, model)
     schema = f"{', '.join(f'`{f.name}` {f.dataType.simpleString()}' for f in encoded.schema if f.name != 'decoded')}, decoded string"
     kept = [c for c in encoded.columns if c != "decoded"]
 
     def run(batches):
-        pieces = PieceModel(shared.value)
-        for batch in batches:
-            column = batch.column("ids")
-            values = column.values.to_pylist() if column.null_count == 0 else None
-            bounds = column.offsets.to_pylist() if values is not None else None
-            lists = ([values[a:b] for a, b in zip(bounds, bounds[1:])] if values is not None else column.to_pylist())
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), pa.array([pieces.decode(ids or []) for ids in lists], pa.string())],
-                                             [*kept, "decoded"])
+        pieces = _loaded(shared)
+        for batch in _slices(batches):
+            decoded = [pieces.decode(ids.values.to_numpy().tolist() if ids.is_valid else []) for ids in batch.column("ids")]
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), pa.array(decoded, pa.string())], [*kept, "decoded"])
 
     return encoded.select(*kept).mapInArrow(run, schema)
 
