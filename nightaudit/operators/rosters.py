@@ -91,25 +91,41 @@ def matched_pair_counts(std: DataFrame) -> DataFrame:
             .agg(F.sum(F.col("n1") * F.col("n2")).cast("bigint").alias("pairs")))
 
 
-def compare(std: DataFrame) -> DataFrame:
-    """Full outer join of the two lists on (roster, name): one row per pair, or per unpaired line."""
-    def side(n: int) -> DataFrame:
-        return std.filter(F.col("side") == n).select(*KEYS, *[F.col(f).alias(f"{f}_{n}") for f in FIELDS],
-                                                     F.lit(True).alias(f"_on{n}"))
+def _side(std: DataFrame, n: int) -> DataFrame:
+    return std.filter(F.col("side") == n).select(*KEYS, *[F.col(f).alias(f"{f}_{n}") for f in FIELDS])
+
 
-    joined = side(1).join(side(2), KEYS, "full_outer")
-    on1, on2 = F.col("_on1").isNotNull(), F.col("_on2").isNotNull()
-    label = F.when(on1 & on2, F.lit("both")).when(on1, F.lit("left_only")).otherwise(F.lit("right_only"))
+def name_pairs(std: DataFrame) -> DataFrame:
+    """One row per pair of a left and a right line that share (roster, name), and whether all fields agree."""
     agree = F.lit(True)
     for f in FIELDS:
         agree = agree & _same(f"{f}_1", f"{f}_2")
-    return joined.select(*KEYS, label.alias("side"), *[f"{f}_{n}" for n in (1, 2) for f in FIELDS],
-                         (on1 & on2 & agree).alias("matched"))
+    return _side(std, 1).join(_side(std, 2), KEYS).select(
+        *KEYS, F.lit("both").alias("side"), *[f"{f}_{n}" for n in (1, 2) for f in FIELDS], agree.alias("matched"))
+
+
+def unpaired(std: DataFrame, n: int) -> DataFrame:
+    """Lines of side ``n`` whose name the other list of their roster lacks, in the columns of ``name_pairs``."""
+    other = 3 - n
+    alone = _side(std, n).join(std.filter(F.col("side") == other).select(*KEYS), KEYS, "left_anti")
+    absent = {f"{f}_{other}": F.lit(None).cast(std.schema[f].dataType) for f in FIELDS}
+    return alone.withColumns(absent).select(
+        *KEYS, F.lit("left_only" if n == 1 else "right_only").alias("side"),
+        *[f"{f}_{k}" for k in (1, 2) for f in FIELDS], F.lit(False).alias("matched"))
+
+
+def compare(std: DataFrame) -> DataFrame:
+    """Both lists compared on (roster, name): one row per pair, or per unpaired line.
+
+    The three parts are inner and anti joins, which adaptive execution can split where a name
+    is frequent; it cannot split a full outer join.
+    """
+    return name_pairs(std).unionByName(unpaired(std, 1)).unionByName(unpaired(std, 2))
 
 
 def field_diff(std: DataFrame) -> DataFrame:
     """Four rows per pair of lines sharing a name: each field's values as text and whether they differ."""
-    pairs = compare(std).filter(F.col("side") == "both")
+    pairs = name_pairs(std)
 
     def text(f: str, n: int) -> Column:
         c = F.col(f"{f}_{n}")

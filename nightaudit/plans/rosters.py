@@ -84,17 +84,13 @@ def roster_field_mismatch_counts(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def compare_guest_rosters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Job: standardise once, then write the matched, left-only and right-only sets and per-roster counts."""
+    """Job: standardise once, then write the pairs, the matched ones, both lists' unpaired lines, and per-roster counts."""
     run = start_run(spark, "roster_comparison")
     std = write_and_read(spark, _standardized(spark, data_dir), f"{run}/standardized")
-    compared = rosters.compare(std)
-    parts = {}
-    for name, cond in (("matched", F.col("matched")), ("mismatched", (F.col("side") == "both") & ~F.col("matched")),
-                       ("left_only", F.col("side") == "left_only"), ("right_only", F.col("side") == "right_only")):
-        parts[name] = write_and_read(spark, compared.filter(cond), f"{run}/{name}")
+    pairs = write_and_read(spark, rosters.name_pairs(std), f"{run}/pairs")
+    write_and_read(spark, pairs.filter("matched"), f"{run}/matched")
+    left = write_and_read(spark, rosters.unpaired(std, 1), f"{run}/left_only")
+    right = write_and_read(spark, rosters.unpaired(std, 2), f"{run}/right_only")
     write_and_read(spark, rosters.roster_counts(std), f"{run}/counts")
     finish_run(spark, run)
-    out = parts["matched"]
-    for name in ("mismatched", "left_only", "right_only"):
-        out = out.unionByName(parts[name])
-    return out
+    return pairs.unionByName(left).unionByName(right)

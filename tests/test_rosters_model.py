@@ -9,6 +9,7 @@ import os
 import pandas as pd
 import pytest
 
+from nightaudit.operators import rosters as operators
 from nightaudit.plans import rosters
 from tests import models
 from tests.compare import assert_same_rows
@@ -120,3 +121,8 @@ def test_field_mismatch_counts(spark, sf001, standardized):
                 c[0] += 1
                 c[1] += int(a[5 + i] != b[5 + i])
     assert_same_rows(rosters.roster_field_mismatch_counts(spark, sf001), [(k[0], k[1], *v) for k, v in counts.items()])
+
+
+def test_comparison_needs_no_full_outer_join(spark, sf0001):
+    compared = operators.compare(rosters.standardize_roster_lines(spark, sf0001))
+    assert "FullOuter" not in compared._jdf.queryExecution().executedPlan().toString()
