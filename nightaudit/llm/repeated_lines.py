@@ -1,8 +1,8 @@
 """Remove passages that repeat across a whole collection, keeping the first of each.
 
-Texts are read as lines.  A long line is cut further at words chosen by their hash, so that a
-passage is cut alike wherever it stands, inside a paragraph too.  Every three consecutive lines
-form a window; windows are compared across all documents by hash.
+Texts are read as lines.  A long line is cut further at the word of smallest hash in every run of
+eight, so that a passage is cut alike wherever it stands, inside a paragraph too, and never seldom.
+Every three consecutive lines or parts form a window; windows are compared across all documents by hash.
 """
 
 from __future__ import annotations
@@ -22,10 +22,26 @@ _WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 _PACK = 1_000_000
 
 
-def split_lines(text: bytes, hashes: WordHashes, spacing: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _smallest(own: np.ndarray, line: np.ndarray, run: int) -> np.ndarray:
+    """Whether each word has the smallest hash of some ``run`` consecutive words of its line."""
+    count = len(own) - run + 1
+    if count <= 0:
+        return np.zeros(len(own), bool)
+    least = own[:count].copy()
+    for k in range(1, run):
+        np.minimum(least, own[k:k + count], out=least)
+    least[line[:count] != line[run - 1:]] = 0
+    most = np.zeros(len(own), np.uint64)
+    for k in range(run):
+        np.maximum(most[k:k + count], least, out=most[k:k + count])
+    return most == own
+
+
+def split_lines(text: bytes, hashes: WordHashes, run: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hash and first word of every line or part of one, and the first words of the text's own lines.
 
-    A line is also cut after each word whose hash is divisible by ``spacing``.
+    A line is also cut before the word of smallest hash in every ``run`` words, so no part is longer than that.
+    Only the ``run - 1`` words on either side of a word decide whether it is one.
     """
     words, breaks = [], []
     for line in text.lower().split(b"\n"):
@@ -37,15 +53,15 @@ def split_lines(text: bytes, hashes: WordHashes, spacing: int) -> tuple[np.ndarr
         return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
     own = hashes.of(words)
     breaks = np.array(breaks)
-    cut = np.zeros(len(own) + 1, bool)
-    cut[1:] = own % np.uint64(spacing) == 0
+    line = np.repeat(np.arange(len(breaks)), np.diff(breaks, append=len(own)))
+    cut = _smallest(own, line, run)
     cut[breaks] = True
-    starts = np.flatnonzero(cut[:-1])
+    starts = np.flatnonzero(cut)
     place = np.arange(len(own)) - np.repeat(starts, np.diff(starts, append=len(own)))
     return mix(np.add.reduceat(mix(own + place.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)), starts)), starts, breaks
 
 
-def _deal(spacing: int, parts: int):
+def _deal(run_words: int, parts: int):
     """Windows packed by part: their hashes, documents and places."""
     def pack(ids, found):
         hashes = np.concatenate(found)
@@ -63,7 +79,7 @@ def _deal(spacing: int, parts: int):
         hashes, ids, found, held = WordHashes(), [], [], 0
         for batch in batches:
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-                own = windows(split_lines(text, hashes, spacing)[0], WINDOW) if text else ()
+                own = windows(split_lines(text, hashes, run_words)[0], WINDOW) if text else ()
                 if len(own):
                     ids.append(doc_id)
                     found.append(own)
@@ -93,9 +109,9 @@ def _later(table: pa.Table) -> pa.Table:
     return pa.table({"doc_id": ids[later][starts], "places": pa.ListArray.from_arrays(offsets, pa.array(places[later]))})
 
 
-def _cut(text: bytes, places, hashes: WordHashes, spacing: int, min_words: int, min_lines: int) -> bytes:
+def _cut(text: bytes, places, hashes: WordHashes, run_words: int, min_words: int, min_lines: int) -> bytes:
     """The text without its covered runs of lines, if they are long enough to be passages."""
-    _, starts, breaks = split_lines(text, hashes, spacing)
+    _, starts, breaks = split_lines(text, hashes, run_words)
     spans = [m.span() for m in _WORD.finditer(text)]
     covered = np.zeros(len(starts) + 2, np.int8)
     for k in range(WINDOW):
@@ -111,23 +127,27 @@ def _cut(text: bytes, places, hashes: WordHashes, spacing: int, min_words: int,
     return b"".join([*kept, text[at:]])
 
 
-def remove_repeated_lines(docs: DataFrame, min_words: int = 30, spacing: int = 6, part_windows: int = 1_500_000) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, min_words: int = 20, run_words: int = 8, part_windows: int = 1_500_000) -> DataFrame:
     """Cut later occurrences of repeated passages out of the documents' texts.
 
     Repeated windows of three lines that touch or overlap are merged.  A merged run is cut out if
     it has ``min_words`` words or spans three of the text's own lines; shorter ones are phrases
     that any two texts may share.  The first occurrence, by doc_id and then place, stays.
 
+    Inside a paragraph, up to ``2 * run_words - 2`` words at the start of a passage and one more at its
+    end can be cut differently and stay.  A passage of 50 words thus always has three parts and 21 words
+    in common with its first occurrence, and is always found.
+
     Words are compared without regard to the case of A-Z or to white space.  Texts of fewer than three
     lines have no window and stay whole, as do null texts and rows without a doc_id, which count as no
     occurrence either; repeated rows are one document.  All rows and columns are kept.
     """
     texts = docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long").alias("doc_id"),
                                                                        F.col("text").cast("binary").alias("text"))
-    # A window has 2 x spacing to 3 x spacing words, and each word starts a line once in ``spacing``.
+    # Two words in ``run_words + 1`` start a part, and each part a window.
     bytes_ = texts.agg(F.sum(F.length("text"))).first()[0] or 0
-    parts = max(64, bytes_ // (6 * spacing * part_windows))
-    later = (texts.mapInArrow(_deal(spacing, parts), "part int, hashes binary, ids binary, places binary")
+    parts = max(64, bytes_ // (3 * (run_words + 1) * part_windows))
+    later = (texts.mapInArrow(_deal(run_words, parts), "part int, hashes binary, ids binary, places binary")
              .groupBy("part").applyInArrow(_later, "doc_id long, places array<int>")
              .groupBy("doc_id").agg(F.flatten(F.collect_list("places")).alias("_places"))
              .withColumnRenamed("doc_id", "_id"))
@@ -139,7 +159,7 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = 30, spacing: int = 6
         for batch in batches:
             hit = pc.is_valid(batch.column("_places"))
             found = zip(batch.column("text").filter(hit).to_pylist(), batch.column("_places").filter(hit).to_pylist())
-            cut = [_cut(text.encode(), places, hashes, spacing, min_words, WINDOW).decode() for text, places in found]
+            cut = [_cut(text.encode(), places, hashes, run_words, min_words, WINDOW).decode() for text, places in found]
             texts = pc.replace_with_mask(batch.column("text"), hit, pa.array(cut, batch.schema.field("text").type))
             yield pa.RecordBatch.from_arrays([texts if c == "text" else batch.column(c) for c in names], names)
 

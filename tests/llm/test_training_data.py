@@ -133,6 +133,13 @@ def test_later_passages_go_and_the_first_stays(spark):
     assert repeated_lines.remove_repeated_lines(docs.limit(0)).count() == 0
 
 
+def test_every_passage_of_fifty_words_is_found_inside_paragraphs(spark):
+    texts = [f"{made_up(1000 * side + k, 30 + k % 7)} {made_up(9000 + k, 50)} {made_up(5000 * side + k, 30)}" for side in (3, 4) for k in range(150)]
+    got = {r.doc_id: len(r.text.split()) for r in repeated_lines.remove_repeated_lines(table(spark, texts)).collect()}
+    cut = [len(text.split()) - got[k] for k, text in enumerate(texts)]
+    assert not any(cut[:150]) and all(21 <= n <= 50 for n in cut[150:])
+
+
 def test_backoff_scores_match_counting(spark):
     texts = [*ODD, *(made_up(k, 60 + k) for k in range(12)), "the cat sat", "The cat sat down"]
     words = [(text or "").encode().lower().split() for text in texts]
