@@ -1,7 +1,7 @@
 """The main text of web pages, without what their site repeats around it.
 
-Every element's subtree is hashed and counted over the pages of its host.  Subtrees that recur on
-many pages are the site's template and are deleted.  Menus, adverts and the like that are too rare
+Every element's subtree is hashed and counted over the different pages of its host.  Subtrees that
+recur on many are the site's template and are deleted.  Menus, adverts and the like that are too rare
 to be counted are recognised by their elements, roles and class names.
 """
 
@@ -38,10 +38,11 @@ ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"},
 
 
 class _Element:
-    __slots__ = ("tag", "around", "main", "begin", "digest")
+    __slots__ = ("tag", "around", "main", "begin", "digest", "encloses_main")
 
     def __init__(self, tag, around, main, begin):
         self.tag, self.around, self.main, self.begin, self.digest = tag, around, main, begin, None
+        self.encloses_main = False
 
 
 def _is_around(tag: str, attributes: str, in_main: bool) -> bool:
@@ -57,7 +58,7 @@ def read_page(source: str) -> tuple[list[tuple[str, bool, list[int]]], set[int]]
     """A page's text blocks in order, and the digests of its subtrees.
 
     Each block comes with whether it can be main text and with the digests of the subtrees around
-    it.  What an author repeats inside an article is no template, so subtrees within one have none.
+    it.  What an author repeats inside an article is no template, so subtrees within or around one have none.
     """
     opened: list[_Element] = []
     blocks: list[tuple[str, list[_Element]]] = []
@@ -71,12 +72,17 @@ def read_page(source: str) -> tuple[list[tuple[str, bool, list[int]]], set[int]]
         if text:
             blocks.append((text, list(opened)))
             log.append(text)
+            if opened and opened[-1].main and not opened[-1].around:
+                opened[-1].encloses_main = True
 
     def close(count: int):
         flush()
         for _ in range(count):
             element = opened.pop()
-            if not element.main and element.tag not in ("html", "body") and len(log) > element.begin + 1:
+            if element.encloses_main:
+                if opened:
+                    opened[-1].encloses_main = True
+            elif not element.main and element.tag not in ("html", "body") and len(log) > element.begin + 1:
                 element.digest = xxhash.xxh3_64_intdigest("\0".join(log[element.begin:])) - (1 << 63)
                 digests.add(element.digest)
 
@@ -112,19 +118,27 @@ def read_page(source: str) -> tuple[list[tuple[str, bool, list[int]]], set[int]]
              [e.digest for e in holders if e.digest is not None]) for text, holders in blocks], digests
 
 
-def _subtrees(sources: pd.Series) -> pd.Series:
-    return sources.map(lambda source: sorted(read_page(source or "")[1]))
+def _subtrees(sources: pd.Series) -> pd.DataFrame:
+    """A digest of each page's possible main text, by which copies are known, and those of its subtrees."""
+    found = []
+    for source in sources:
+        blocks, digests = read_page(source or "")
+        own = "\0".join(text for text, main, _ in blocks if main)
+        found.append((xxhash.xxh3_64_intdigest(own) - (1 << 63), sorted(digests)))
+    return pd.DataFrame(found, columns=["content", "subtrees"])
 
 
 def _blocks(sources: pd.Series) -> pd.Series:
-    return sources.map(lambda source: [dict(zip(("text", "main", "subtrees"), block)) for block in read_page(source or "")[0]])
+    """The blocks of each page that can be main text."""
+    return sources.map(lambda source: [{"text": text, "subtrees": around} for text, main, around in read_page(source or "")[0] if main])
 
 
 def main_text(pages: DataFrame, min_pages: int = 5) -> DataFrame:
     """The main text of every page: ``page_id``, ``url`` and ``text``.
 
     A subtree that occurs on ``min_pages`` or more pages of a host is deleted as template, unless it
-    lies in an article.  Of the rest, text in an article or main element is taken; on a page without
+    lies in an article or encloses one.  Pages of equal content, such as one page under several urls,
+    count once.  Of the rest, text in an article or main element is taken; on a page without
     one, all that is not marked as menu, header, footer, sidebar, advert, form, notice or comments.
     Blocks are joined by an empty line, white space within them is a single space.
 
@@ -132,14 +146,16 @@ def main_text(pages: DataFrame, min_pages: int = 5) -> DataFrame:
     one row, repeated rows and null ids included; other columns are left out.
     """
     source = F.col("html").cast("string")
-    find_subtrees = F.pandas_udf(_subtrees, "array<bigint>")
-    find_blocks = F.pandas_udf(_blocks, "array<struct<text: string, main: boolean, subtrees: array<bigint>>>")
+    find_subtrees = F.pandas_udf(_subtrees, "content bigint, subtrees array<bigint>")
+    find_blocks = F.pandas_udf(_blocks, "array<struct<text: string, subtrees: array<bigint>>>")
     host = F.lower(F.coalesce(F.regexp_extract(F.col("url").cast("string"), r"^\w+://([^/?#]*)", 1), F.lit("")))
     key = F.xxhash64("url", "html")
-    subtrees = pages.select(host.alias("host"), key.alias("key"), F.explode(find_subtrees(source)).alias("subtree"))
-    template = subtrees.groupBy("host", "subtree").count().where(F.col("count") >= min_pages).drop("count")
+    found = pages.select(host.alias("host"), key.alias("key"), find_subtrees(source).alias("found"))
+    subtrees = found.select("host", "key", "found.content", F.explode("found.subtrees").alias("subtree"))
+    template = (subtrees.groupBy("host", "subtree").agg(F.count_distinct("content").alias("count"))
+                .where(F.col("count") >= min_pages).drop("count"))
     deleted = (subtrees.join(template, ["host", "subtree"]).groupBy("key").agg(F.collect_set("subtree").alias("deleted")))
     blocks = pages.select("page_id", "url", key.alias("key"), find_blocks(source).alias("blocks"))
-    left = F.filter("blocks", lambda b: b["main"] & ~F.coalesce(F.arrays_overlap(b["subtrees"], F.col("deleted")), F.lit(False)))
+    left = F.filter("blocks", lambda b: ~F.coalesce(F.arrays_overlap(b["subtrees"], F.col("deleted")), F.lit(False)))
     return (blocks.join(deleted.hint("shuffle_hash"), "key", "left")
             .select("page_id", "url", F.array_join(F.transform(left, lambda b: b["text"]), "\n\n").alias("text")))

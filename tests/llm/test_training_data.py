@@ -226,6 +226,14 @@ def test_pages_lose_their_template_and_keep_the_article(spark):
     assert got[10] == "Title\n\nBody" and got[11] == got[12] == "" and got[13] == "Follow this made-up site\n\nRare" and got[None] == "x"
 
 
+def test_copies_of_a_page_keep_their_text(spark):
+    wrapped = "<body><div id=page><div>Made-up site</div><article><p>One</p><p>Two</p></article></div></body>"
+    plain = "<body><div id=page><p>Three</p><p>Four</p></div></body>"
+    rows = [(k, f"http://{host}.example/{k % 4}", source) for host, source in (("a", wrapped), ("b", plain)) for k in range(8)]
+    got = pages.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).groupBy("text").count().collect()
+    assert {r.text: r["count"] for r in got} == {"One\n\nTwo": 8, "Three\n\nFour": 8}
+
+
 def test_pipeline_stages_keep_the_columns_and_clean_documents(spark, sf0001):
     import corpus_pipeline
 
