@@ -22,7 +22,7 @@ _TOKEN = re.compile(r"""
   | <[a-z/!?][^>]*(?:>|\Z)
   | (?P<text>[^<]+|<)""", re.S | re.I | re.X)
 
-_LABELS = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+_LABELS = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
 
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
@@ -33,6 +33,8 @@ AROUND = set("head nav header footer aside form dialog menu".split())
 AROUND_LABELS = set("ad ads advert adverts advertisement sponsor sponsored promo banner sidebar menu nav navbar navigation breadcrumb "
                     "breadcrumbs footer cookie cookies consent notice popup modal newsletter subscribe share social related "
                     "comment comments contentinfo complementary search alert".split())
+# Inside an article only these are marked by their id; on headings, sections and paragraphs ids are link targets.
+BOXES = {"div", "ul", "ol"}
 # An element in the first column ends when one of its second column begins.
 ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "option": {"option"}}
 
@@ -46,11 +48,20 @@ class _Element:
 
 
 def _is_around(tag: str, attributes: str, in_main: bool) -> bool:
+    """Whether an element is marked as something other than main text.
+
+    Outside an article each word of a label counts (``top-menu``), inside one only whole names do, since
+    an author's own labels hold such words too (``ad-hoc``).  Labels of the whole page mark nothing.
+    """
+    if tag in ("html", "body"):
+        return False
     if tag in AROUND and not (in_main and tag == "header"):
         return True
     if not attributes.strip():
         return False
-    labels = {word for found in _LABELS.finditer(attributes) for word in re.split(r"[^a-z]+", (found[1] or found[2] or found[3] or "").lower())}
+    between = r"\s+" if in_main else r"[^a-z]+"
+    labels = {word for found in _LABELS.finditer(attributes) if not in_main or tag in BOXES or found[1].lower() != "id"
+              for word in re.split(between, (found[2] or found[3] or found[4] or "").lower())}
     return bool(labels & AROUND_LABELS) or bool(_HIDDEN.search(attributes))
 
 

@@ -234,6 +234,12 @@ def test_copies_of_a_page_keep_their_text(spark):
     assert {r.text: r["count"] for r in got} == {"One\n\nTwo": 8, "Three\n\nFour": 8}
 
 
+def test_ordinary_labels_in_an_article_keep_their_text():
+    source = ("<body class='has-sidebar'><div class='top-menu'>Menu</div><article><h2 id='related-work'>A</h2><h2 id=search>B</h2>"
+              "<section id='search-algorithms'><p>C</p></section><p class='ad-hoc'>D</p><div class='wide ad'>Buy</div><div id=comments>Me too</div></article>")
+    assert [text for text, main, _ in pages.read_page(source)[0] if main] == ["A", "B", "C", "D"]
+
+
 def test_pipeline_stages_keep_the_columns_and_clean_documents(spark, sf0001):
     import corpus_pipeline
 
