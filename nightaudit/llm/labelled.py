@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_value: int) -> list[tuple]:
-    """(text, lang, label) of at most ``per_value`` documents for each value of the label, in a fixed order.
+    """(doc_id, text, label) of at most ``per_value`` documents for each value of the label, in a fixed order.
 
     Which documents are taken depends on a hash of their doc_id alone.  Only labels and ids are ranked;
     the texts are then looked up for the chosen ids.
@@ -20,7 +20,6 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_value: i
         chosen = part if chosen is None else chosen.union(part)
     if chosen is None:
         return []
-    lang = F.col("lang") if "lang" in docs.columns else F.lit(None)
-    texts = docs.select(F.col("doc_id").cast("long").alias("id"), F.coalesce("text", F.lit("")).alias("text"), lang.cast("string").alias("lang"))
-    rows = texts.join(F.broadcast(chosen), "id").select(F.xxhash64("id").alias("place"), "id", "text", "lang", "label").collect()
-    return [(r.text, r.lang, r.label) for r in sorted(rows, key=lambda r: (r.place, r.id))]
+    texts = docs.select(F.col("doc_id").cast("long").alias("id"), F.coalesce("text", F.lit("")).alias("text"))
+    rows = texts.join(F.broadcast(chosen), "id").select(F.xxhash64("id").alias("place"), "id", "text", "label").collect()
+    return [(r.id, r.text, r.label) for r in sorted(rows, key=lambda r: (r.place, r.id))]

@@ -43,7 +43,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, per_value: int = 2000, passe
     levels = int(grades.max()) if len(grades) else 1
     known: dict[bytes, tuple[int, int]] = {}
     features = []
-    for text, _, _ in sample:
+    for _, text, _ in sample:
         words = text.encode().split()
         own = np.array([known.get(w) or known.setdefault(w, word_buckets(w)) for w in words], np.int64).ravel()
         buckets, counts = np.unique(own, return_counts=True)

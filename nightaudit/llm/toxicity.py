@@ -3,7 +3,7 @@
 Words are embedded by hashing: a word's vector is the sum of those of its whole form and of its first
 letters, so that unseen forms of a known word are close to it.  Filters over one, two and three words
 slide along the text, and the strongest response of each decides.  The model is trained with numpy on a
-bounded sample; the decision threshold is then set for each language.
+bounded sample; the decision threshold of each language is then set from all other labelled documents.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ BUCKETS, SIZE, FILTERS, WIDTHS = 1 << 16, 8, 8, (1, 2, 3)
 PREFIXES = (4, 5)  # bytes
 _LETTERS = bytes(b if b >= 0x80 or 0x61 <= b <= 0x7A else 0x20 for b in range(256))
 DEFAULT_THRESHOLD = 0.3
+EDGES = np.arange(1, 1000) / 1000  # between the score bins that thresholds are set from
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -141,34 +142,61 @@ class Scorer:
         return float(1 / (1 + np.exp(-(np.maximum(np.concatenate(pooled), 0) @ self.model["output"] + self.model["offset"][0]))))
 
 
+def _best_threshold(toxic: np.ndarray, other: np.ndarray) -> float:
+    """The threshold that tells most documents apart, from how many of each kind have a score in each bin.
+
+    Where the kinds part it lies midway; of several such places the one nearest the common threshold counts.
+    """
+    right = toxic[::-1].cumsum()[::-1][1:] + other.cumsum()[:-1]
+    best = np.flatnonzero(right == right.max())
+    middles = np.array([EDGES[run].mean() for run in np.split(best, np.flatnonzero(np.diff(best) > 1) + 1)])
+    return float(np.clip(middles[np.argmin(np.abs(middles - DEFAULT_THRESHOLD))], 0.05, 0.95))
+
+
+def language_thresholds(docs: DataFrame, labels: DataFrame, model: dict, trained: set[int]) -> dict[str, float]:
+    """A threshold for every language with labelled documents of both kinds, from all but those ``trained`` on.
+
+    All documents are scored where they lie; only their ids, languages and score bins are joined to the labels.
+    """
+    if "lang" not in docs.columns:
+        return {}
+    shared = docs.sparkSession.sparkContext.broadcast((model, trained))
+
+    def run(batches):
+        model, trained = shared.value
+        scorer = Scorer(model)
+        for batch in batches:
+            rows = [(i, lang, int(np.searchsorted(EDGES, scorer.score(text), side="right")))
+                    for i, lang, text in zip(*(batch.column(c).to_pylist() for c in ("id", "lang", "text"))) if i not in trained]
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.string(), pa.int32()))], ["id", "lang", "bin"])
+
+    known = labels.where("doc_id is not null and toxic is not null").select(
+        F.col("doc_id").cast("long").alias("id"), (F.col("toxic").cast("int") > 0).alias("toxic")).distinct()
+    scored = docs.where("doc_id is not null and lang is not null").select(
+        F.col("doc_id").cast("long").alias("id"), F.col("lang").cast("string").alias("lang"), "text").mapInArrow(run, "id long, lang string, bin int")
+    counts: dict[str, np.ndarray] = {}
+    for row in scored.join(known, "id").groupBy("lang", "toxic", "bin").count().collect():
+        counts.setdefault(row["lang"], np.zeros((2, len(EDGES) + 1), np.int64))[int(row["toxic"]), row["bin"]] = row["count"]
+    return {lang: _best_threshold(toxic, other) for lang, (other, toxic) in counts.items() if toxic.any() and other.any()}
+
+
 def fit_toxicity(docs: DataFrame, labels: DataFrame, per_value: int = 2500) -> dict:
     """Train on ``labels`` (doc_id, toxic) and set a threshold for every language.
 
-    At most ``per_value`` toxic and as many other documents are used; every fifth only to set the
-    thresholds, midway between the two kinds where they part, else where most are told apart.
-    Without labelled documents the model scores every text alike, and low.
+    The model learns from at most ``per_value`` toxic and as many other documents, less every fifth.
+    All other labelled documents set the thresholds, midway between the two kinds where they part, else
+    where most are told apart.  Without labelled documents the model scores every text alike, and low.
     """
     sample = labelled_sample(docs, labels, "toxic", per_value)
     toxic = np.array([label > 0 for *_, label in sample], float)
     model, held = TextFilters(), np.arange(len(sample)) % 5 == 4
-    if len(sample) >= 5:
-        model.train([text for (text, _, _), out in zip(sample, held) if not out], toxic[~held])
-    else:
+    if len(sample) < 5:
         model.output[:] = 0
-    fitted = {**vars(model), "thresholds": {}}
-    scorer = Scorer(fitted)
-    by_language: dict[str, list[tuple[float, float]]] = {}
-    for (text, lang, _), label, out in zip(sample, toxic, held):
-        if out and lang is not None:
-            by_language.setdefault(lang, []).append((scorer.score(text), label))
-    for lang, scored in by_language.items():
-        scores, label = np.array(sorted(scored)).T
-        if 0 < label.sum() < len(label):
-            edges = (scores[1:] + scores[:-1]) / 2
-            right = [np.sum((scores > edge) == (label > 0)) for edge in edges]
-            best = edges[np.array(right) == max(right)]
-            fitted["thresholds"][lang] = float(np.clip(best[np.argmin(np.abs(best - DEFAULT_THRESHOLD))], 0.05, 0.95))
-    return fitted
+        return {**vars(model), "thresholds": {}}
+    model.train([text for (_, text, _), out in zip(sample, held) if not out], toxic[~held])
+    trained = {doc_id for (doc_id, *_), out in zip(sample, held) if not out}
+    return {**vars(model), "thresholds": language_thresholds(docs, labels, vars(model), trained)}
 
 
 def score_toxicity(docs: DataFrame, model: dict) -> DataFrame:

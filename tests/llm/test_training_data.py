@@ -226,6 +226,16 @@ def test_pages_lose_their_template_and_keep_the_article(spark):
     assert got[10] == "Title\n\nBody" and got[11] == got[12] == "" and got[13] == "Follow this made-up site\n\nRare" and got[None] == "x"
 
 
+def test_thresholds_come_from_all_labelled_documents(spark):
+    texts = [made_up(k, 20) + " vilewort" * (k % 2) for k in range(600)]  # a made-up insult
+    docs = table(spark, texts).withColumn("lang", F.expr("if(doc_id % 100 < 2, 'rare', 'common')"))
+    labels = docs.selectExpr("doc_id", "cast(doc_id % 2 as int) as toxic")
+    model = toxicity.fit_toxicity(docs, labels, per_value=30)
+    assert set(model["thresholds"]) == {"rare", "common"}
+    scored = toxicity.score_toxicity(docs, model).where("lang = 'rare'").collect()
+    assert len(scored) == 12 and all(r.toxic == (r.doc_id % 2 == 1) for r in scored)
+
+
 def test_copies_of_a_page_keep_their_text(spark):
     wrapped = "<body><div id=page><div>Made-up site</div><article><p>One</p><p>Two</p></article></div></body>"
     plain = "<body><div id=page><p>Three</p><p>Four</p></div></body>"
