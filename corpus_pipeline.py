@@ -34,10 +34,16 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document of smallest id from each group of near-duplicates, and all that have no like."""
-    found = jaccard.similar_documents(docs)
-    dropped = found.where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()
-    return docs.join(dropped.hint("shuffle_hash"), "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
+    """The document of smallest id from each group of near-duplicates, and all that have no like.
+
+    Documents are told apart by id and text together, so ids may repeat or be missing; of equal ones a single row stays.
+    """
+    keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
+    found = jaccard.similar_documents(keyed.select(F.col("_key").alias("doc_id"), "text")).select(F.col("doc_id").alias("_key"), "component_id")
+    first = F.min_by("_key", F.struct(F.col("doc_id").isNull(), "doc_id", "_key")).alias("_key")
+    kept = found.join(keyed.select("_key", "doc_id").distinct(), "_key").groupBy("component_id").agg(first).select("_key")
+    return (keyed.join(kept.hint("shuffle_hash"), "_key", "left_semi").dropDuplicates(["_key"])
+            .select(*[F.col(f"`{c}`") for c in docs.columns]))
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

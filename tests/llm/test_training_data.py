@@ -250,6 +250,16 @@ def test_ordinary_labels_in_an_article_keep_their_text():
     assert [text for text, main, _ in pages.read_page(source)[0] if main] == ["A", "B", "C", "D"]
 
 
+def test_one_row_of_near_duplicates_stays_whatever_the_ids(spark):
+    import corpus_pipeline
+
+    copied, other, alone = made_up(1, 60), made_up(2, 60), made_up(3, 60)
+    rows = [(7, copied), (3, copied), (3, copied), (None, copied + " end"), (5, copied), (5, alone), (None, other), (None, other), (8, None), (9, None)]
+    docs = table(spark, [text for _, text in rows], [doc_id for doc_id, _ in rows])
+    got = [(r.doc_id, r.text) for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()]
+    assert sorted(got, key=str) == sorted([(3, copied), (5, alone), (None, other), (8, None), (9, None)], key=str)
+
+
 def test_pipeline_stages_keep_the_columns_and_clean_documents(spark, sf0001):
     import corpus_pipeline
 
