@@ -11,7 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nightaudit.llm import backoff, credentials, decontaminate, jaccard, near_vectors, pages, pieces, quality, repeated_lines, toxicity
+from nightaudit.llm import (backoff, clusters, copies, credentials, decontaminate, jaccard, near_vectors, pages, pieces, quality,
+                            repeated_lines, resampling, toxicity)
 from nightaudit.session import shared_dir
 from nightaudit.sources.tables import table_path
 
@@ -106,3 +107,20 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page."""
     return pages.main_text(read_table(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def equal_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of equal texts of every document, and the document of each group that stays."""
+    return copies.exact_copies(read_table(spark, data_dir, "documents")).select(
+        "doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def benchmark_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quarter of the documents of at least 20 words, drawn by how much their words resemble the benchmark's."""
+    docs, target = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return resampling.resample(docs, target).select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cluster of every embedding, and how far it lies from the cluster's centroid."""
+    return clusters.centroid_clusters(read_table(spark, data_dir, "embeddings"))
