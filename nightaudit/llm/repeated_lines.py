@@ -7,19 +7,35 @@ Every three consecutive lines or parts form a window; windows are compared acros
 
 from __future__ import annotations
 
-import re
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nightaudit.llm.words import WordHashes, mix, windows
+from nightaudit.llm.spans import Words, find_words, text_slices
+from nightaudit.llm.words import mix, windows
 
 WINDOW = 3
-_WORD = re.compile(rb"[^\x20\x09-\x0D]+")
-_PACK = 1_000_000
+#: White space separates words.
+LETTERS = np.ones(256, bool)
+LETTERS[[9, 10, 11, 12, 13, 32]] = False
+_NEW_LINE = 10
+_BYTES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+_STEP = np.uint64(0xD1342543DE82EF95)
+_SLICE = 1 << 20
+_PACK = 500_000
+
+
+def _hashes(words: Words) -> np.ndarray:
+    """A 64-bit hash of every word, from its bytes and their distance from its end."""
+    sizes = words.ends - words.starts
+    at = np.cumsum(sizes) - sizes
+    place = np.arange(int(sizes.sum())) + np.repeat(words.starts - at, sizes)
+    away = np.repeat(words.ends - 1, sizes) - place
+    powers = np.full(int(sizes.max()), _STEP)
+    powers[0] = 1
+    return mix(np.add.reduceat(_BYTES[words.data[place]] * np.cumprod(powers)[away], at))
 
 
 def _smallest(own: np.ndarray, line: np.ndarray, run: int) -> np.ndarray:
@@ -37,97 +53,116 @@ def _smallest(own: np.ndarray, line: np.ndarray, run: int) -> np.ndarray:
     return most == own
 
 
-def split_lines(text: bytes, hashes: WordHashes, run: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash and first word of every line or part of one, and the first words of the text's own lines.
+def line_starts(words: Words) -> np.ndarray:
+    """Whether each word is the first of a line of its text."""
+    line = np.cumsum(words.data == _NEW_LINE, dtype=np.int32)[words.starts]
+    return (np.diff(line, prepend=-1) != 0) | (np.diff(words.text, prepend=-1) != 0)
+
+
+def find_windows(words: Words, run: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, first word and end of every window of three lines or parts of lines.
 
-    A line is also cut before the word of smallest hash in every ``run`` words, so no part is longer than that.
-    Only the ``run - 1`` words on either side of a word decide whether it is one.
+    A line is also cut before the word of smallest hash in every ``run`` words, so no part is much longer than
+    that.  Only the ``run - 1`` words on either side of a word decide whether it is one.
     """
-    words, breaks = [], []
-    for line in text.lower().split(b"\n"):
-        found = line.split()
-        if found:
-            breaks.append(len(words))
-            words += found
-    if not words:
+    if not len(words.starts):
         return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
-    own = hashes.of(words)
-    breaks = np.array(breaks)
-    line = np.repeat(np.arange(len(breaks)), np.diff(breaks, append=len(own)))
-    cut = _smallest(own, line, run)
-    cut[breaks] = True
-    starts = np.flatnonzero(cut)
-    place = np.arange(len(own)) - np.repeat(starts, np.diff(starts, append=len(own)))
-    return mix(np.add.reduceat(mix(own + place.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)), starts)), starts, breaks
+    own, first = _hashes(words), line_starts(words)
+    starts = np.flatnonzero(first | _smallest(own, np.cumsum(first), run))
+    ends = np.append(starts[1:], len(own))
+    place = np.arange(len(own)) - np.repeat(starts, ends - starts)
+    parts = mix(np.add.reduceat(mix(own + place.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)), starts))
+    found, last = windows(parts, WINDOW), starts[WINDOW - 1:]
+    whole = words.text[starts[:len(found)]] == words.text[last]
+    return found[whole], starts[:len(found)][whole], ends[WINDOW - 1:][whole]
+
+
+_COLUMNS = {"hashes": np.uint64, "ids": np.int64, "versions": np.int32, "firsts": np.int32, "ends": np.int32}
 
 
 def _deal(run_words: int, parts: int):
     """Windows packed by part: their hashes, documents and places."""
-    def pack(ids, found):
-        hashes = np.concatenate(found)
-        sizes = [len(f) for f in found]
-        ids, places = np.repeat(np.array(ids, np.int64), sizes), np.concatenate([np.arange(n, dtype=np.int32) for n in sizes])
-        part = ((hashes >> np.uint64(40)) % np.uint64(parts)).astype(np.int32)
+    def pack(found):
+        columns = [np.concatenate(c) for c in zip(*found)]
+        part = ((columns[0] >> np.uint64(40)) % np.uint64(parts)).astype(np.int32)
         order = np.argsort(part, kind="stable")
-        part = part[order]
+        part, columns = part[order], [c[order] for c in columns]
         bounds = np.flatnonzero(np.diff(part, prepend=-1, append=-1))
-        rows = [(int(part[a]), *(c[order[a:b]].tobytes() for c in (hashes, ids, places))) for a, b in zip(bounds, bounds[1:])]
-        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), [pa.int32()] + [pa.binary()] * 3)],
-                                          ["part", "hashes", "ids", "places"])
+        rows = [(int(part[a]), *(c[a:b].tobytes() for c in columns)) for a, b in zip(bounds, bounds[1:])]
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), [pa.int32()] + [pa.binary()] * len(columns))],
+                                          ["part", *_COLUMNS])
 
     def run(batches):
-        hashes, ids, found, held = WordHashes(), [], [], 0
+        found, held = [], 0
         for batch in batches:
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-                own = windows(split_lines(text, hashes, run_words)[0], WINDOW) if text else ()
-                if len(own):
-                    ids.append(doc_id)
-                    found.append(own)
-                    held += len(own)
+            ids, versions = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("doc_id", "version"))
+            for row, data, offsets in text_slices(batch.column("text"), _SLICE):
+                words = find_words(data, offsets, LETTERS)
+                hashes, first, end = find_windows(words, run_words)
+                if not len(hashes):
+                    continue
+                text = words.text[first]
+                begin = np.searchsorted(words.text, text)
+                found.append((hashes, ids[row + text], versions[row + text], (first - begin).astype(np.int32), (end - begin).astype(np.int32)))
+                held += len(hashes)
                 if held >= _PACK:
-                    yield pack(ids, found)
-                    ids, found, held = [], [], 0
+                    yield pack(found)
+                    found, held = [], 0
         if held:
-            yield pack(ids, found)
+            yield pack(found)
     return run
 
 
 def _later(table: pa.Table) -> pa.Table:
-    """Windows of one part that occurred before, in a document of smaller id or earlier in their own."""
-    hashes, ids, places = (np.frombuffer(b"".join(table.column(c).to_pylist()), t)
-                           for c, t in (("hashes", np.uint64), ("ids", np.int64), ("places", np.int32)))
+    """Windows of one part that occurred before, in an earlier document or earlier in their own."""
+    hashes, ids, versions, firsts, ends = (np.frombuffer(b"".join(table.column(c).to_pylist()), t) for c, t in _COLUMNS.items())
     order = np.argsort(hashes, kind="stable")
     again = hashes[order][1:] == hashes[order][:-1]
     order = order[np.append(again, False) | np.append(False, again)]  # only those that repeat
-    order = order[np.lexsort((places[order], ids[order]))]
+    order = order[np.lexsort((firsts[order], versions[order], ids[order]))]
     _, first, group = np.unique(hashes[order], return_index=True, return_inverse=True)
     first = order[first][group]
-    later = order[(ids[order] != ids[first]) | (places[order] != places[first])]
-    later = later[np.argsort(ids[later], kind="stable")]
-    starts = np.flatnonzero(np.diff(ids[later], prepend=~ids[later][:1]))
+    later = order[(ids[order] != ids[first]) | (versions[order] != versions[first]) | (firsts[order] != firsts[first])]
+    later = later[np.lexsort((versions[later], ids[later]))]
+    starts = np.flatnonzero((np.diff(ids[later], prepend=~ids[later][:1]) != 0) | (np.diff(versions[later], prepend=versions[later][:1]) != 0))
     offsets = pa.array(np.append(starts, len(later)).astype(np.int32))
-    return pa.table({"doc_id": ids[later][starts], "places": pa.ListArray.from_arrays(offsets, pa.array(places[later]))})
-
-
-def _cut(text: bytes, places, hashes: WordHashes, run_words: int, min_words: int, min_lines: int) -> bytes:
-    """The text without its covered runs of lines, if they are long enough to be passages."""
-    _, starts, breaks = split_lines(text, hashes, run_words)
-    spans = [m.span() for m in _WORD.finditer(text)]
-    covered = np.zeros(len(starts) + 2, np.int8)
-    for k in range(WINDOW):
-        covered[np.asarray(places) + k + 1] = 1
-    edges = np.flatnonzero(np.diff(covered))
-    bounds, kept, at = np.append(starts, len(spans)), [], 0
-    line_ends = np.append(breaks[1:], len(spans))
-    for first, last in zip(bounds[edges[::2]], bounds[edges[1::2]]):
-        whole_lines = np.count_nonzero((breaks >= first) & (line_ends <= last))
-        if last - first >= min_words or whole_lines >= min_lines:
-            kept.append(text[at:spans[first][0]])
-            at = spans[last][0] if last < len(spans) else len(text)
-    return b"".join([*kept, text[at:]])
-
-
-def remove_repeated_lines(docs: DataFrame, min_words: int = 20, run_words: int = 8, part_windows: int = 1_500_000) -> DataFrame:
+    places = firsts[later].astype(np.int64) << 32 | ends[later]
+    return pa.table({"id": ids[later][starts], "of": versions[later][starts], "places": pa.ListArray.from_arrays(offsets, pa.array(places))})
+
+
+def _cut(texts: pa.Array, places: pa.Array, min_words: int, min_lines: int) -> pa.Array:
+    """The texts without their covered runs of words, where those are long enough to be passages."""
+    out = []
+    for row, data, offsets in text_slices(texts, _SLICE):
+        words, own = find_words(data, offsets, LETTERS), places.slice(row, len(offsets) - 1)
+        begin = np.searchsorted(words.text, np.arange(words.count))
+        counts, found = pc.list_value_length(own).to_numpy(zero_copy_only=False), own.flatten().to_numpy()
+        shift = np.repeat(begin, counts)
+        cover = np.zeros(len(words.starts) + 1, np.int64)
+        np.add.at(cover, shift + (found >> 32), 1)
+        np.add.at(cover, shift + (found & 0xFFFFFFFF), -1)
+        covered = np.cumsum(cover[:-1]) > 0
+        new_text, lines = np.diff(words.text, prepend=-1, append=-1) != 0, np.append(line_starts(words), True)
+        before = np.append(False, covered)
+        firsts = np.flatnonzero(covered & (~before[:-1] | new_text[:-1]))
+        lasts = np.flatnonzero(before & (~np.append(covered, False) | new_text))
+        starting = np.append(0, np.cumsum(lines))
+        whole_lines = np.maximum(starting[lasts] - starting[firsts] - ~lines[lasts], 0)
+        long = (lasts - firsts >= min_words) | (whole_lines >= min_lines)
+        firsts, lasts = firsts[long], lasts[long]
+        # A cut ends where the next word begins, or with the text.
+        until = np.where(new_text[lasts], offsets[words.text[firsts] + 1], np.append(words.starts, len(data))[lasts])
+        gone = np.zeros(len(data) + 1, np.int64)
+        np.add.at(gone, words.starts[firsts], 1)
+        np.add.at(gone, until, -1)
+        kept = np.cumsum(gone[:-1]) == 0
+        left = np.append(0, np.cumsum(kept))[offsets]
+        out.append(pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(offsets) - 1, [
+            None, pa.py_buffer(left.astype(np.int64)), pa.py_buffer(data[kept])]))
+    return pa.chunked_array(out, pa.large_binary()).combine_chunks().cast(texts.type)
+
+
+def remove_repeated_lines(docs: DataFrame, min_words: int = 20, run_words: int = 8, part_windows: int = 750_000) -> DataFrame:
     """Cut later occurrences of repeated passages out of the documents' texts.
 
     Repeated windows of three lines that touch or overlap are merged.  A merged run is cut out if
@@ -140,27 +175,28 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = 20, run_words: int =
 
     Words are compared without regard to the case of A-Z or to white space.  Texts of fewer than three
     lines have no window and stay whole, as do null texts and rows without a doc_id, which count as no
-    occurrence either; repeated rows are one document.  All rows and columns are kept.
+    occurrence either; repeated rows are one document, and different texts under one doc_id are
+    several.  All rows and columns are kept, whatever the names of the columns.
     """
-    texts = docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long").alias("doc_id"),
-                                                                       F.col("text").cast("binary").alias("text"))
+    version = F.hash("text")
+    texts = docs.where("doc_id is not null and text is not null").select(
+        F.col("doc_id").cast("long").alias("doc_id"), version.alias("version"), "text")
     # Two words in ``run_words + 1`` start a part, and each part a window.
-    bytes_ = texts.agg(F.sum(F.length("text"))).first()[0] or 0
+    bytes_ = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = max(64, bytes_ // (3 * (run_words + 1) * part_windows))
-    later = (texts.mapInArrow(_deal(run_words, parts), "part int, hashes binary, ids binary, places binary")
-             .groupBy("part").applyInArrow(_later, "doc_id long, places array<int>")
-             .groupBy("doc_id").agg(F.flatten(F.collect_list("places")).alias("_places"))
-             .withColumnRenamed("doc_id", "_id"))
-    joined = docs.join(later.hint("shuffle_hash"), F.col("doc_id") == F.col("_id"), "left")
+    later = (texts.mapInArrow(_deal(run_words, parts), "part int, " + ", ".join(f"{c} binary" for c in _COLUMNS))
+             .groupBy("part").applyInArrow(_later, "id long, of int, places array<long>")
+             .groupBy("id", "of").agg(F.flatten(F.collect_list("places")).alias("places")))
     names = docs.columns
+    row = docs.select(F.struct(*[F.col(f"`{c}`") for c in names]).alias("row"), F.col("doc_id").cast("long").alias("own_id"), version.alias("own_version"))
+    joined = row.join(later.hint("shuffle_hash"), (F.col("own_id") == F.col("id")) & (F.col("own_version") == F.col("of")), "left")
 
     def run(batches):
-        hashes = WordHashes()
         for batch in batches:
-            hit = pc.is_valid(batch.column("_places"))
-            found = zip(batch.column("text").filter(hit).to_pylist(), batch.column("_places").filter(hit).to_pylist())
-            cut = [_cut(text.encode(), places, hashes, run_words, min_words, WINDOW).decode() for text, places in found]
-            texts = pc.replace_with_mask(batch.column("text"), hit, pa.array(cut, batch.schema.field("text").type))
-            yield pa.RecordBatch.from_arrays([texts if c == "text" else batch.column(c) for c in names], names)
+            rows, places = batch.column("row"), batch.column("places")
+            columns, hit = dict(zip(names, rows.flatten())), pc.is_valid(places)
+            cut = _cut(columns["text"].filter(hit), places.filter(hit), min_words, WINDOW)
+            columns["text"] = pc.replace_with_mask(columns["text"], hit, cut)
+            yield pa.RecordBatch.from_arrays(list(columns.values()), names)
 
-    return joined.select(*[F.col(f"`{c}`") for c in names], "_places").mapInArrow(run, docs.schema)
+    return joined.select("row", "places").mapInArrow(run, docs.schema)
