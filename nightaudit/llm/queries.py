@@ -57,12 +57,12 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Digests of every document's piece ids and of the text that they decode to."""
+    """Digests of every document's piece ids, of the text that they decode to, and of where each piece ends in the document."""
     model = read_model()
-    encoded = pieces.encode_texts(read_table(spark, data_dir, "documents"), model, ends=False)
+    encoded = pieces.encode_texts(read_table(spark, data_dir, "documents"), model)
     return pieces.decode_ids(encoded, model).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(pieces.ids_text(F.col("ids")), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"))
+        F.sha2("decoded", 256).alias("decoded_sha256"), F.sha2(pieces.ids_text(F.col("ends")), 256).alias("ends_sha256"))
 
 
 def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

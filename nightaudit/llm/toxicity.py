@@ -104,7 +104,7 @@ class TextFilters:
 class Scorer:
     """Scores texts from each distinct word's filter responses, which are computed once and kept."""
 
-    remembered = 200_000
+    remembered = 1 << 16
 
     def __init__(self, model: dict):
         self.model = model
