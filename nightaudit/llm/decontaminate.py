@@ -14,6 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nightaudit.llm.memory import tidy
+
 # Letters, digits and everything beyond ASCII are words; A-Z are read as a-z.
 _FOLD = bytes(b + 32 if 0x41 <= b <= 0x5A else b if b >= 0x80 or 0x30 <= b <= 0x39 or 0x61 <= b <= 0x7A else 0x20 for b in range(256))
 _WORD = re.compile(rb"[^\x20]+")
@@ -182,7 +184,7 @@ def find_items(docs: DataFrame, items: DataFrame, width: int = 10, block_words:
 
         if number:
             docs = docs.checkpoint()
-        docs = docs.withColumn("text", F.col("text").cast("string")).mapInArrow(run, schema)
+        docs = docs.withColumn("text", F.col("text").cast("string")).mapInArrow(tidy(run), schema)
     return docs
 
 

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightaudit.llm.components import connected_components
+from nightaudit.llm.memory import tidy
 from nightaudit.llm.words import WordHashes, shingle_set
 
 PACK = 1_500_000  # shingles packed together by a task before they are dealt out
@@ -278,7 +279,7 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 75, part_s
     large groups are cut into blocks that are searched in full.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
-    sets = texts.mapInArrow(_sets(width), "doc_id long, n_shingles long, node long").checkpoint()
+    sets = texts.mapInArrow(tidy(_sets(width)), "doc_id long, n_shingles long, node long").checkpoint()
     total = sets.agg(F.sum("n_shingles")).first()[0] or 0
     parts = max(64, total // part_shingles)
     owned = sets.where("doc_id is not null and node is not null").groupBy("node").agg(F.min("doc_id").alias("least_id"))
@@ -288,7 +289,7 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 75, part_s
                   .groupBy("node").agg(F.first("size").alias("size"), F.sum("shared").alias("shared"),
                                        F.collect_list("postings").alias("postings"))
                   .where(F.col("shared") * 100 >= F.col("size") * percent).checkpoint())
-    rare = candidates.select("node", "size", "postings").mapInArrow(_rarest(percent), "hash long, node long")
+    rare = candidates.select("node", "size", "postings").mapInArrow(tidy(_rarest(percent)), "hash long, node long")
     first = rare.groupBy("hash").agg(F.min("node").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
     groups = connected_components(rare.join(first, "hash").where("node <> first").select("node", "first").distinct())
     members = candidates.join(groups.withColumnRenamed("component", "group"), "node")

@@ -23,6 +23,8 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nightaudit.llm.memory import tidy
+
 SPACE = "\u2581"
 NORMAL, UNKNOWN, USER_DEFINED, BYTE = 1, 2, 4, 6
 
@@ -84,7 +86,7 @@ class PieceModel:
         self.surfaces = [bytes([int(p.piece[3:-1], 16)]) if p.type == BYTE else p.piece.replace(SPACE, " ").encode() if p.type == NORMAL
                          else model.trainer_spec.unk_surface.encode() if p.type == UNKNOWN else b"" for p in model.pieces]
         self.cut = self._cuts()
-        self.known: dict[str, tuple[bytes, bytes]] = {}
+        self.known: dict[str, bytes] = {}
 
     def _cuts(self) -> re.Pattern:
         """Where texts are cut into parts whose pieces can be remembered.
@@ -173,34 +175,30 @@ class PieceModel:
                 heapq.heappush(queue, (costs[pair], left, pair))
         return [s for s in symbols if s]
 
-    def _pieces(self, part: str) -> tuple[bytes, bytes]:
-        """Ids of a part's pieces, and how many of its characters each takes, as packed numbers.
+    def _pieces(self, part: str) -> bytes:
+        """The id of each of a part's pieces and how many characters it takes, as packed pairs of numbers.
 
         A character without a piece gives one id for each of its bytes; the last of them takes it.
         """
-        ids, lengths = [], []
+        pairs = []
         for symbol in self._merge(part):
             if symbol in self.ids:
-                ids.append(self.ids[symbol])
-                lengths.append(len(symbol))
+                pairs += self.ids[symbol], len(symbol)
             else:
-                data = symbol.encode()
-                ids += [self.bytes[b] for b in data]
-                lengths += [0] * (len(data) - 1) + [1]
-        packed = array("i", ids).tobytes(), array("i", lengths).tobytes()
+                for b in symbol.encode():
+                    pairs += self.bytes[b], 0
+                pairs[-1] = 1
+        packed = array("i", pairs).tobytes()
         if len(part) <= 40:
             if len(self.known) >= self.remembered:
                 self.known.clear()
             self.known[part] = packed
         return packed
 
-    def _parts(self, normalised: str) -> list[tuple[bytes, bytes]]:
+    def _pairs(self, normalised: str) -> np.ndarray:
         known = self.known
-        return [known.get(part) or self._pieces(part) for part in self.cut.findall(normalised)]
-
-    def encode_ids(self, text: str) -> np.ndarray:
-        """Piece ids alone."""
-        return np.frombuffer(b"".join([p[0] for p in self._parts(self.normalise(text)[0])]), np.int32)
+        found = b"".join([known.get(part) or self._pieces(part) for part in self.cut.findall(normalised)])
+        return np.frombuffer(found, np.int32).reshape(-1, 2)
 
     def encode(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """Piece ids, and the offset in the text's UTF-8 bytes at which each piece ends.
@@ -208,9 +206,8 @@ class PieceModel:
         A piece starts where the one before it ends, so the spans cover the text without gaps.
         """
         normalised, ends = self.normalise(text)
-        parts = self._parts(normalised)
-        ids = np.frombuffer(b"".join([p[0] for p in parts]), np.int32)
-        taken = np.cumsum(np.frombuffer(b"".join([p[1] for p in parts]), np.int32))
+        ids, lengths = self._pairs(normalised).T
+        taken = np.cumsum(lengths)
         if ends is None:
             if text.isascii():
                 return ids, np.maximum(taken - self.prefix, 0)
@@ -252,8 +249,8 @@ def _loaded(shared: Broadcast) -> PieceModel:
     return held["model"]
 
 
-def encode_texts(docs: DataFrame, model: bytes, ends: bool = True) -> DataFrame:
-    """``doc_id`` with ``ids`` (piece ids) and, if wanted, ``ends`` (where each piece ends in the text's bytes).
+def encode_texts(docs: DataFrame, model: bytes) -> DataFrame:
+    """``doc_id`` with ``ids`` (piece ids) and ``ends`` (where each piece ends in the text's bytes).
 
     ``model`` is the content of a model file.  A null text counts as empty and has no pieces.
     Every row gives one row, repeated and null ids included; other columns are left out.
@@ -262,14 +259,13 @@ def encode_texts(docs: DataFrame, model: bytes, ends: bool = True) -> DataFrame:
 
     def run(batches):
         pieces = _loaded(shared)
-        encode = pieces.encode if ends else lambda text: (pieces.encode_ids(text),)
         for batch in _slices(batches):
-            encoded = [encode(text or "") for text in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *(_lists([e[k] for e in encoded]) for k in range(1 + ends))],
-                                             ["doc_id", "ids", "ends"][:2 + ends])
+            encoded = [pieces.encode(text or "") for text in batch.column("text").to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *(_lists([e[k] for e in encoded]) for k in range(2))],
+                                             ["doc_id", "ids", "ends"])
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(
-        run, "doc_id long, ids array<int>" + ", ends array<int>" * ends)
+        tidy(run), "doc_id long, ids array<int>, ends array<int>")
 
 
 def decode_ids(encoded: DataFrame, model: bytes) -> DataFrame:
@@ -284,7 +280,7 @@ def decode_ids(encoded: DataFrame, model: bytes) -> DataFrame:
             decoded = [pieces.decode(ids.values.to_numpy().tolist() if ids.is_valid else []) for ids in batch.column("ids")]
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), pa.array(decoded, pa.string())], [*kept, "decoded"])
 
-    return encoded.select(*kept).mapInArrow(run, schema)
+    return encoded.select(*kept).mapInArrow(tidy(run), schema)
 
 
 def ids_text(ids: Column) -> Column:

@@ -13,6 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nightaudit.llm.memory import tidy
 from nightaudit.llm.spans import Words, find_words, text_slices
 from nightaudit.llm.words import mix, windows
 
@@ -184,7 +185,7 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = 20, run_words: int =
     # Two words in ``run_words + 1`` start a part, and each part a window.
     bytes_ = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = max(64, bytes_ // (3 * (run_words + 1) * part_windows))
-    later = (texts.mapInArrow(_deal(run_words, parts), "part int, " + ", ".join(f"{c} binary" for c in _COLUMNS))
+    later = (texts.mapInArrow(tidy(_deal(run_words, parts)), "part int, " + ", ".join(f"{c} binary" for c in _COLUMNS))
              .groupBy("part").applyInArrow(_later, "id long, of int, places array<long>")
              .groupBy("id", "of").agg(F.flatten(F.collect_list("places")).alias("places")))
     names = docs.columns
@@ -199,4 +200,4 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = 20, run_words: int =
             columns["text"] = pc.replace_with_mask(columns["text"], hit, cut)
             yield pa.RecordBatch.from_arrays(list(columns.values()), names)
 
-    return joined.select("row", "places").mapInArrow(run, docs.schema)
+    return joined.select("row", "places").mapInArrow(tidy(run), docs.schema)

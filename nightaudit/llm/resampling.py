@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightaudit.llm.checksums import crc32_of
+from nightaudit.llm.memory import tidy
 from nightaudit.llm.spans import Words, find_words, text_slices
 from nightaudit.operators.ranking import number_rows
 
@@ -54,7 +55,7 @@ def count_features(texts: DataFrame, width: int, buckets: int) -> np.ndarray:
         yield pa.RecordBatch.from_arrays([pa.array(filled), pa.array(counts[filled])], ["bucket", "n"])
 
     counts = np.zeros(buckets, np.int64)
-    for bucket, n in texts.select("text").mapInArrow(run, "bucket long, n long").groupBy("bucket").agg(F.sum("n")).collect():
+    for bucket, n in texts.select("text").mapInArrow(tidy(run), "bucket long, n long").groupBy("bucket").agg(F.sum("n")).collect():
         counts[bucket] = n
     return counts
 
@@ -80,7 +81,7 @@ def sum_gains(docs: DataFrame, gains: np.ndarray, width: int) -> DataFrame:
                     ["doc_id", "n_words", "n_features", "total"])
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        run, "doc_id long, n_words long, n_features long, total long")
+        tidy(run), "doc_id long, n_words long, n_features long, total long")
 
 
 def _noise(seed: int) -> Column:

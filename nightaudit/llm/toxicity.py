@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightaudit.llm.labelled import labelled_sample
+from nightaudit.llm.memory import tidy
 
 BUCKETS, SIZE, FILTERS, WIDTHS = 1 << 16, 8, 8, (1, 2, 3)
 PREFIXES = (4, 5)  # bytes
@@ -174,7 +175,7 @@ def language_thresholds(docs: DataFrame, labels: DataFrame, model: dict, trained
     known = labels.where("doc_id is not null and toxic is not null").select(
         F.col("doc_id").cast("long").alias("id"), (F.col("toxic").cast("int") > 0).alias("toxic")).distinct()
     scored = docs.where("doc_id is not null and lang is not null").select(
-        F.col("doc_id").cast("long").alias("id"), F.col("lang").cast("string").alias("lang"), "text").mapInArrow(run, "id long, lang string, bin int")
+        F.col("doc_id").cast("long").alias("id"), F.col("lang").cast("string").alias("lang"), "text").mapInArrow(tidy(run), "id long, lang string, bin int")
     counts: dict[str, np.ndarray] = {}
     for row in scored.join(known, "id").groupBy("lang", "toxic", "bin").count().collect():
         counts.setdefault(row["lang"], np.zeros((2, len(EDGES) + 1), np.int64))[int(row["toxic"]), row["bin"]] = row["count"]
@@ -220,4 +221,4 @@ def score_toxicity(docs: DataFrame, model: dict) -> DataFrame:
                                              [*names, "toxicity", "toxic"])
 
     schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in kept] + ["toxicity double", "toxic boolean"])
-    return docs.select(*[F.col(f"`{c}`") for c in names]).mapInArrow(run, schema)
+    return docs.select(*[F.col(f"`{c}`") for c in names]).mapInArrow(tidy(run), schema)
