@@ -1,7 +1,7 @@
 """Column expressions shared by every job: cleaning, lenient parsing and formatting."""
 
 from nightaudit.functions.dates import channel_date, compact_date, roster_date, yy_slash_date
-from nightaudit.functions.formatting import fixed2, one_decimal, percent_text, signed_percent_text
+from nightaudit.functions.formatting import fixed2, one_decimal, percent_text, signed_percent_text, signed_text
 from nightaudit.functions.numbers import ascii_digits, number_or_zero, plain_number, truncate_int, truncate_long
 from nightaudit.functions.text import (
     WHITE_SPACE,

@@ -21,10 +21,15 @@ def percent_text(c: Column | str) -> Column:
     return F.concat(fixed2(c), F.lit("%"))
 
 
+def signed_text(c: Column | str) -> Column:
+    """'+12.30' or '-3.00', for points; zero takes '+'."""
+    c = _col(c)
+    return F.concat(F.when(c >= 0, F.lit("+")).otherwise(F.lit("")), fixed2(c))
+
+
 def signed_percent_text(c: Column | str) -> Column:
     """'+2.50%' or '-3.00%'; zero takes '+'."""
-    c = _col(c)
-    return F.concat(F.when(c >= 0, F.lit("+")).otherwise(F.lit("")), fixed2(c), F.lit("%"))
+    return F.concat(signed_text(c), F.lit("%"))
 
 
 def one_decimal(c: Column | str) -> Column:

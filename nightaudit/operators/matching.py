@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from nightaudit.functions import digits_only, strip_id_suffix, trim_ws
+from nightaudit.functions import channel_date, compact_date, digits_only, strip_id_suffix, trim_ws
 from nightaudit.session import shared_dir
 
 # Row ids per rank block: bounds the rows any single window task sorts for one key (a key
@@ -146,6 +146,38 @@ def audit_orders(orders: DataFrame, pms: DataFrame, matches: DataFrame) -> DataF
         F.col("match_round").cast("int").alias("match_round"), "pms_row_id")
 
 
+def join_common_dates(orders: DataFrame, hotel: DataFrame, keys: list[str], order_id: str = "row_id",
+                      orders_per_task: int = 1000) -> DataFrame:
+    """All pairs of an order and a hotel row that are equal in ``keys``.
+
+    Orders of a common key are dealt into parts of about ``orders_per_task``, and the key's hotel rows go to
+    each part, so one busy date keeps several tasks busy instead of one.
+    """
+    parts = F.ceil(F.count(F.lit(1)) / orders_per_task).cast("int")
+    common = orders.groupBy(*keys).agg(parts.alias("_parts")).filter(F.col("_parts") > 1)
+    own = F.pmod(F.xxhash64(order_id), F.coalesce("_parts", F.lit(1))).cast("int")
+    dealt = orders.join(common, keys, "left").withColumn("_part", own).drop("_parts")
+    every = F.explode(F.sequence(F.lit(0), F.coalesce("_parts", F.lit(1)) - 1))
+    return dealt.join(hotel.join(common, keys, "left").withColumn("_part", every).drop("_parts"), [*keys, "_part"]).drop("_part")
+
+
+def suggest_matches(orders: DataFrame, pms: DataFrame, matches: DataFrame, channel: str = "OTA") -> DataFrame:
+    """Orders without any match beside the hotel rows of the channel that no match used, by equal stay dates.
+
+    Rows with an unreadable date take no part.
+    """
+    open_orders = orders.join(matches.select(F.col("order_row_id").alias("row_id")), "row_id", "left_anti").select(
+        "property_id", channel_date("arrival").alias("arrival"), channel_date("departure").alias("departure"), "row_id", "order_id",
+        trim_ws("guest_name").alias("guest_name"))
+    unused = (pms.filter(F.col("channel") == channel).withColumnRenamed("row_id", "pms_row_id")
+              .join(matches.select("pms_row_id"), "pms_row_id", "left_anti"))
+    unused = unused.select("property_id", compact_date("arrival").alias("arrival"), compact_date("departure").alias("departure"),
+                           "pms_row_id", "booking_id", trim_ws("guest_name").alias("pms_guest_name"), "room_no")
+    pairs = join_common_dates(open_orders, unused, ["property_id", "arrival", "departure"])
+    return pairs.select("row_id", "property_id", "order_id", "guest_name", "arrival", "departure", "pms_row_id", "booking_id",
+                        "pms_guest_name", "room_no")
+
+
 def audit_outcome(orders: DataFrame, matches: DataFrame) -> DataFrame:
     """Per channel order: final round, whether its final match has a room, or no match at all."""
     final = matches.filter("is_final").select(F.col("order_row_id").alias("row_id"), "match_round", "has_room")

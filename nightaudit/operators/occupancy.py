@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nightaudit.functions import fixed2, one_decimal, percent_text, signed_percent_text, trim_ws
+from nightaudit.functions import fixed2, one_decimal, percent_text, signed_percent_text, signed_text, trim_ws
+from nightaudit.operators.lookup import sized_broadcast
 
 FIGURES = ("forecast_pct", "actual_pct", "monday_forecast_pct", "avg_rate")
 FIGURE_KEYS = ["property_id", "building", "day"]
@@ -65,6 +66,30 @@ def weekly_totals(in_force: DataFrame) -> DataFrame:
     return sums.withColumn("difference", F.col("total_actual") - F.col("total_forecast"))
 
 
+def weekly_total_texts(totals: DataFrame) -> DataFrame:
+    """The weekly totals as managers read them: percentages, and their difference in points."""
+    return totals.select("property_id", "building", "week_start", percent_text("total_actual").alias("actual_text"),
+                         percent_text("total_forecast").alias("forecast_text"), signed_text("difference").alias("difference_text"))
+
+
+def compare_with_bookings(in_force: DataFrame, nights: DataFrame, properties: DataFrame) -> DataFrame:
+    """The occupancy typed in for each day beside the one that the booked nights give, in percent of the building's rooms.
+
+    Both sides are put under each other and summed once, so a day known to either side gives one row.
+    """
+    typed = in_force.select(*FIGURE_KEYS, F.col("actual_pct").alias("typed_pct"), F.lit(0).alias("rooms"))
+    booked = nights.select("property_id", "building", F.col("stay_date").alias("day"), F.lit(None).cast("decimal(9,2)").alias("typed_pct"), "rooms")
+    days = typed.unionByName(booked).groupBy(*FIGURE_KEYS).agg(F.max("typed_pct").alias("typed_pct"), F.sum("rooms").cast("bigint").alias("rooms"))
+    known = sized_broadcast(properties.select("property_id", F.map_from_arrays(
+        F.array(*[F.lit(b) for b in BUILDINGS]), F.array("rooms_a", "rooms_b")).alias("_rooms_in")))
+    days = days.join(known, "property_id", "left").withColumn("_of", F.nullif(F.element_at("_rooms_in", F.col("building")), F.lit(0)).cast("bigint"))
+    # Hundredths of a percent in whole numbers, so that exact halves round away from zero.
+    hundredths = F.expr("sign(rooms) * ((abs(rooms) * 20000 + _of) div (2 * _of))").cast("decimal(20,0)")
+    booked_pct = (hundredths * F.lit("0.01").cast("decimal(2,2)")).cast("decimal(20,2)")
+    return (days.withColumn("booked_pct", booked_pct)
+            .select(*FIGURE_KEYS, "typed_pct", "rooms", "booked_pct", (F.col("typed_pct") - F.col("booked_pct")).cast("decimal(21,2)").alias("difference")))
+
+
 def variance_texts(in_force: DataFrame) -> DataFrame:
     f, a, m, r = (_zero(c) for c in FIGURES)
     return in_force.select(

@@ -16,6 +16,7 @@ from pyspark.sql.window import Window
 
 from nightaudit.functions import WHITE_SPACE, number_or_zero, strip_white_space, trim_ws, truncate_long
 from nightaudit.operators.lookup import room_dimension, sized_broadcast
+from nightaudit.operators.ranking import number_rows
 
 # Markers of the report layout, as printed in the reports.
 GROUP_MARK = "团体名称:"          # group line, ASCII colon
@@ -24,6 +25,7 @@ MARKET_MARK = "市场码："          # market code, full-width colon
 HEADER_WORDS = ("房号", "姓名", "人数")  # a header row holds all three
 SUBTOTAL_MARK = "小计"
 UNKNOWN_GROUP = "未知团队"
+UNREADABLE_GROUP = "未知团队(解析失败)"  # a group line whose name breaks the line
 NO_MARKET = "无"
 
 # Booking fields and the header naming each.
@@ -53,8 +55,9 @@ def _market_code(line: Column) -> Column:
 def walk_rows(cells: DataFrame) -> DataFrame:
     """Classify every row and carry section, group name, market and header down each file.
 
-    Adds: line, kind, section, group_name, market, header (the section's header cells
-    with white space removed).  State is the state in force after the row.
+    Adds: line, kind, section, group_name, booked_group (the name that bookings get), market,
+    header (the section's header cells with white space removed).  State is the state in force
+    after the row.
     """
     kept = F.filter(F.transform("cells", lambda x: trim_ws(x)), lambda x: x.isNotNull() & (x != ""))
     rows = cells.withColumn("line", F.concat_ws(" ", kept))
@@ -83,6 +86,8 @@ def walk_rows(cells: DataFrame) -> DataFrame:
     rows = rows.select(
         *cells.columns, "line", "_rule", "section",
         F.concat_ws(" ", base, F.collect_list("_rest").over(by_section)).alias("group_name"),
+        F.concat_ws(" ", F.when(base.contains("\n"), F.lit(UNREADABLE_GROUP)).otherwise(base),
+                    F.collect_list("_rest").over(by_section)).alias("booked_group"),
         F.coalesce(F.last("_market", ignorenulls=True).over(by_section), F.lit(NO_MARKET)).alias("market"),
         F.last("_header", ignorenulls=True).over(by_section).alias("header"))
     has_header = F.coalesce(F.size("header"), F.lit(0)) > 0
@@ -107,7 +112,7 @@ def bookings(walked: DataFrame) -> DataFrame:
         complete = complete & F.array_contains(h, F.lit(name))
     return rows.select(
         "file_id", "file_stem", "property_id", "row_no",
-        F.when(has[GROUP_HEADER], _field(h, c, GROUP_HEADER)).otherwise(F.col("group_name")).alias("group_name"),
+        F.when(has[GROUP_HEADER], _field(h, c, GROUP_HEADER)).otherwise(F.col("booked_group")).alias("group_name"),
         F.when(has[MARKET_HEADER], _field(h, c, MARKET_HEADER)).otherwise(F.col("market")).alias("market"),
         *[_field(h, c, header).alias(field) for field, header in FIELD_HEADERS.items()],
         complete.alias("header_complete"))
@@ -171,8 +176,9 @@ SUMMARY_COLUMNS = ["total_rooms", "total_guests", "meeting_groups", "meeting_roo
 def file_summaries(files: DataFrame, enriched: DataFrame, with_status: bool = False) -> DataFrame:
     """Per file (every file of ``files``): valid rooms and guests, meeting and agency figures by building.
 
-    With ``with_status`` the same aggregation also yields the file's booking count and
-    status (as in ``file_status``), so the grid is walked once for both.
+    A file whose bookings lack a needed header column has failed and has no figures.  With
+    ``with_status`` the same aggregation also yields the file's booking count and status (as in
+    ``file_status``), so the grid is walked once for both.
     """
     v = F.col("valid")
     meet, gto = v & (F.col("segment") == "meeting"), v & (F.col("segment") == "gto")
@@ -188,7 +194,8 @@ def file_summaries(files: DataFrame, enriched: DataFrame, with_status: bool = Fa
         _tsum(gto & (b == "OTHER"), "rooms_n").alias("gto_other"),
         F.count(F.lit(1)).alias("bookings"), F.min(F.col("header_complete").cast("int")).alias("_complete"))
     joined = files.join(agg, "file_id", "left")
-    figures = [F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in SUMMARY_COLUMNS]
+    figures = [F.when(F.coalesce("_complete", F.lit(1)) == 1, F.coalesce(F.col(c), F.lit(0))).cast("bigint").alias(c)
+               for c in SUMMARY_COLUMNS]
     if not with_status:
         return joined.select(*FILE_KEYS, *figures)
     n = F.coalesce("bookings", F.lit(0)).cast("bigint")
@@ -244,16 +251,11 @@ def segment_building_summary(enriched: DataFrame) -> DataFrame:
 
 
 def order_reports(cells: DataFrame, order=REPORT_ORDER) -> DataFrame:
-    """Reading order of the files of each property: by report kind, then file id.
-
-    Rows are first reduced to one per file, so the per-property window holds a property's
-    report files (a few per day), never its spreadsheet rows.
-    """
+    """Reading order of the files of each property: by report kind, then file id."""
     files = cells.select(*FILE_KEYS).distinct()
     rank = F.lit(len(order) + 1)
     for i, word in reversed(list(enumerate(order, start=1))):
         rank = F.when(F.col("file_stem").contains(word), F.lit(i)).otherwise(rank)
     ranked = files.withColumn("report_rank", rank.cast("int"))
-    w = Window.partitionBy("property_id").orderBy("report_rank", "file_id")
-    return ranked.select("file_id", "property_id", "file_stem", "report_rank",
-                         F.row_number().over(w).cast("int").alias("file_position"))
+    placed = number_rows(ranked, ["report_rank", "file_id"], within=("property_id",), name="file_position")
+    return placed.select("file_id", "property_id", "file_stem", "report_rank", F.col("file_position").cast("int").alias("file_position"))

@@ -29,6 +29,9 @@ ARRIVAL_STATUSES = ("R",)
 DEPARTURE_STATUSES = ("R", "S", "I", "O")
 IN_HOUSE_STATUSES = ("R", "I")
 
+# Days before a night at which its bookings are counted.
+PACE_DAYS = (90, 60, 30, 14, 7, 0)
+
 NIGHT_COLUMNS = ["row_id", "property_id", "building", "room_type", "status", "market", "rooms", "rate",
                  "stay_date"]
 
@@ -119,32 +122,33 @@ def filter_bookings(bookings: DataFrame, statuses=None, days=None, day_column: s
     return bookings.filter(cond)
 
 
-def typed_bookings(export: DataFrame, rooms_dim: DataFrame) -> DataFrame:
+def typed_bookings(export: DataFrame, rooms_dim: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Raw export rows -> typed bookings of known room types, with building and nights.
 
     Keeps rows whose room_type is exactly in ``rooms_dim``, whose trimmed rooms and rate
     are plain decimal numbers and whose dates read as yy/mm/dd; drops the rest.  The parsed
     values come out of one generator step, so each text is parsed once: the null filters
-    and the night count read its output instead of repeating the parsing.
+    and the night count read its output instead of repeating the parsing.  Columns in ``keep``
+    come along.
     """
     require_columns(export, ["row_id", "property_id", *BOOKING_COLUMNS], "booking export")
     parsed = F.struct(truncate_int(plain_number("rooms")).alias("rooms"), plain_number("rate").alias("rate"),
                       yy_slash_date("arrival").alias("arrival"), yy_slash_date("departure").alias("departure"))
     known = export.join(sized_broadcast(rooms_dim.select("room_type", "building")), "room_type", "inner")
     typed = (known.select("row_id", "property_id", "status", "room_type", "building", "market",
-                          F.inline(F.array(parsed)))
+                          *keep, F.inline(F.array(parsed)))
              .filter(F.col("rooms").isNotNull() & F.col("rate").isNotNull()
                      & F.col("arrival").isNotNull() & F.col("departure").isNotNull()))
     return typed.select("row_id", "property_id", "status", "room_type", "building", "rooms", "arrival", "departure",
-                        F.datediff("departure", "arrival").alias("nights"), "rate", "market")
+                        F.datediff("departure", "arrival").alias("nights"), "rate", "market", *keep)
 
 
 def expand_stay_nights(bookings: DataFrame, statuses=IN_HOUSE_STATUSES,
-                       first_night=None, last_night=None) -> DataFrame:
+                       first_night=None, last_night=None, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per booking and occupied night, for bookings of ``statuses`` with nights > 0.
 
     An optional night window is applied before the expansion, so bookings outside it
-    generate no rows at all.
+    generate no rows at all.  Columns in ``keep`` come along.
     """
     kept = bookings.filter(F.col("status").isin(*statuses) & (F.col("nights") > 0))
     start, end = F.col("arrival"), F.date_sub(F.col("departure"), 1)
@@ -154,7 +158,7 @@ def expand_stay_nights(bookings: DataFrame, statuses=IN_HOUSE_STATUSES,
     if last_night is not None:
         kept = kept.filter(F.col("arrival") <= F.lit(last_night).cast("date"))
         end = F.least(end, F.lit(last_night).cast("date"))
-    return kept.select(*NIGHT_COLUMNS[:-1], F.explode(F.sequence(start, end)).alias("stay_date"))
+    return kept.select(*NIGHT_COLUMNS[:-1], *keep, F.explode(F.sequence(start, end)).alias("stay_date"))
 
 
 def with_rate_band(df: DataFrame, bands: dict[str, list[str]] = DEFAULT_BANDS) -> DataFrame:
@@ -254,6 +258,21 @@ def nightly_room_revenue(nights: DataFrame) -> DataFrame:
             .withColumn("avg_rate", F.when(F.col("rooms") != 0, F.col("revenue") / F.col("rooms"))))
 
 
+def booking_pace(nights: DataFrame, days_before: tuple[int, ...] = PACE_DAYS) -> DataFrame:
+    """Rooms on the books for each night at the start of the day, so many days before it, and in the end.
+
+    ``nights`` carry ``first_exported_at``, when a booking line first appeared.  All days are summed in one
+    aggregation and then listed as rows.
+    """
+    def known(days: int) -> Column:
+        return F.col("first_exported_at") <= F.date_sub("stay_date", days).cast("timestamp_ntz")
+
+    sums = [F.sum(F.when(known(days), F.col("rooms")).otherwise(F.lit(0))).cast("bigint").alias(f"_{days}") for days in days_before]
+    per_night = nights.groupBy("property_id", "building", "stay_date").agg(*sums, F.sum("rooms").cast("bigint").alias("final_rooms"))
+    rows = F.array(*[F.struct(F.lit(days).alias("days_before"), F.col(f"_{days}").alias("rooms")) for days in days_before])
+    return per_night.select("property_id", "building", "stay_date", F.inline(rows), "final_rooms")
+
+
 def occupancy_against_capacity(nights: DataFrame, properties: DataFrame) -> DataFrame:
     """Occupied rooms per night against the building's room count."""
     per_night = (nights.groupBy("property_id", "building", "stay_date")
@@ -268,7 +287,7 @@ def occupancy_against_capacity(nights: DataFrame, properties: DataFrame) -> Data
 
 
 def rate_quantiles(nights: DataFrame, probabilities=(0.5, 0.9)) -> DataFrame:
-    """Room-night weighted rate quantiles per (property, building, month).
+    """Room-night weighted rate quantiles per (property, building, month); negative rooms weigh nothing.
 
     Nights are first summed per distinct rate (a partial aggregate, so a busy property
     is no bottleneck); a running sum over the rates of a group then finds the least
@@ -279,11 +298,11 @@ def rate_quantiles(nights: DataFrame, probabilities=(0.5, 0.9)) -> DataFrame:
 
     per_rate = (nights.withColumn("month", F.trunc("stay_date", "month"))
                 .groupBy("property_id", "building", "month", "rate")
-                .agg(F.sum("rooms").cast("bigint").alias("n")))
+                .agg(F.sum("rooms").cast("bigint").alias("n"), F.sum(F.greatest("rooms", F.lit(0))).cast("bigint").alias("weight")))
     w = Window.partitionBy("property_id", "building", "month")
-    running = per_rate.withColumn("cum", F.sum("n").over(w.orderBy("rate").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow))).withColumn("total", F.sum("n").over(w))
+    running = per_rate.withColumn("cum", F.sum("weight").over(w.orderBy("rate").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow))).withColumn("total", F.sum("weight").over(w))
     picks = [F.min(F.when(F.col("cum") >= F.col("total") * p, F.col("rate"))).alias(f"_q{i}")
              for i, p in enumerate(probabilities)]
     return running.groupBy("property_id", "building", "month").agg(
-        F.first("total").alias("room_nights"), *picks)
+        F.sum("n").cast("bigint").alias("room_nights"), *picks)

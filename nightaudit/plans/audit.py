@@ -69,6 +69,14 @@ SELECT f.order_row_id AS row_id, f.property_id, f.pms_row_id, f.match_round,
        {sql.ymd_date('c.arrival')} = {sql.compact_date('p.arrival')}
          AND {sql.ymd_date('c.departure')} = {sql.compact_date('p.departure')} AS dates_agree
 FROM final f JOIN channel_orders c ON c.row_id = f.order_row_id JOIN pms_orders p ON p.row_id = f.pms_row_id"""
+SUGGEST_ORDER_MATCHES_SQL = f"""{_AUDIT_WITH},
+c AS (SELECT *, {sql.ymd_date('arrival')} AS a, {sql.ymd_date('departure')} AS d FROM channel_orders
+      WHERE row_id NOT IN (SELECT order_row_id FROM m)),
+p AS (SELECT *, {sql.compact_date('arrival')} AS a, {sql.compact_date('departure')} AS d FROM pms_orders
+      WHERE channel = 'OTA' AND row_id NOT IN (SELECT pms_row_id FROM m))
+SELECT c.row_id, c.property_id, c.order_id, {sql.trim('c.guest_name')} AS guest_name, c.a AS arrival, c.d AS departure,
+       p.row_id AS pms_row_id, p.booking_id, {sql.trim('p.guest_name')} AS pms_guest_name, p.room_no
+FROM c JOIN p ON c.property_id = p.property_id AND c.a = p.a AND c.d = p.d"""
 CLEAN_THIRD_PARTY_IDS_SQL = f"""
 SELECT row_id, third_party_id, regexp_replace({sql.trim('third_party_id')}, 'R[0-9]+$', '') AS cleaned_id
 FROM pms_orders"""
@@ -157,6 +165,12 @@ def audit_match_dates(spark: SparkSession, data_dir: str) -> DataFrame:
                          "departure_channel", "departure_hotel", agree.alias("dates_agree"))
 
 
+def suggest_order_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For orders the audit cannot match, the unused hotel bookings with the same stay dates, for staff to settle."""
+    orders, pms = _inputs(spark, data_dir)
+    return matching.suggest_matches(orders, pms, _matches(orders, pms))
+
+
 def match_by_third_party_id(spark: SparkSession, data_dir: str) -> DataFrame:
     orders, pms = _inputs(spark, data_dir)
     pairs = matching.match_one_to_one(matching.order_keys(orders), matching.hotel_keys(pms),

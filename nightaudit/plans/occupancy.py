@@ -47,6 +47,10 @@ def _signed(x: str) -> str:
 
 
 _A, _F, _M, _R = (f"coalesce({c}, 0)" for c in ("actual_pct", "forecast_pct", "monday_forecast_pct", "avg_rate"))
+WEEKLY_TOTAL_TEXTS_SQL = f"""WITH t AS ({WEEKLY_OCCUPANCY_TOTALS_SQL})
+SELECT property_id, building, week_start, {_text2('total_actual')} || '%' AS actual_text, {_text2('total_forecast')} || '%' AS forecast_text,
+       CASE WHEN difference >= 0 THEN '+' ELSE '' END || {_text2('difference')} AS difference_text
+FROM t"""
 FORMAT_VARIANCE_METRICS_SQL = f"""{_IN_FORCE}
 SELECT property_id, building, day, {_text2(_F)} || '%' AS forecast_text, {_text2(_A)} || '%' AS actual_text,
        {_signed(f"({_A} - {_F})")} AS same_day_text, {_text2(_M)} || '%' AS monday_text,
@@ -106,6 +110,10 @@ def format_variance_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return occupancy.variance_texts(_in_force(spark, data_dir))
 
 
+def weekly_total_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return occupancy.weekly_total_texts(weekly_occupancy_totals(spark, data_dir))
+
+
 def forecast_accuracy_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return occupancy.monthly_accuracy(_in_force(spark, data_dir))
 

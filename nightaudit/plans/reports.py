@@ -48,7 +48,8 @@ s AS (SELECT *,
         last_value(header_v IGNORE NULLS) OVER w AS header
       FROM r
       WINDOW w AS (PARTITION BY file_id, section ORDER BY row_no ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
-walked AS (SELECT *, CASE WHEN rests IS NULL THEN base ELSE base || ' ' || rests END AS group_name,
+walked AS (SELECT *, concat_ws(' ', base, rests) AS group_name,
+             concat_ws(' ', CASE WHEN contains(base, chr(10)) THEN '{_R.UNREADABLE_GROUP}' ELSE base END, rests) AS booked_group,
              coalesce(rule, CASE WHEN coalesce(len(header), 0) > 0
                                  THEN CASE WHEN contains(line, '{_R.SUBTOTAL_MARK}') THEN 'subtotal' ELSE 'booking' END
                                  ELSE 'other' END) AS kind
@@ -63,7 +64,7 @@ def _field_sql(name: str) -> str:
 _BOOK = f"""{_WALK},
 book AS (
   SELECT file_id, file_stem, property_id, row_no,
-         CASE WHEN list_contains(header, '{_R.GROUP_HEADER}') THEN {_field_sql(_R.GROUP_HEADER)} ELSE group_name END
+         CASE WHEN list_contains(header, '{_R.GROUP_HEADER}') THEN {_field_sql(_R.GROUP_HEADER)} ELSE booked_group END
            AS group_name,
          CASE WHEN list_contains(header, '{_R.MARKET_HEADER}') THEN {_field_sql(_R.MARKET_HEADER)} ELSE market END
            AS market,
@@ -106,8 +107,8 @@ agg AS (
   FROM e GROUP BY file_id),
 summary AS (
   SELECT files.file_id, files.file_stem, files.property_id,
-    {", ".join(f"coalesce(agg.{c}, 0) AS {c}" for c in _R.SUMMARY_COLUMNS)}
-  FROM files LEFT JOIN agg ON agg.file_id = files.file_id)"""
+    {", ".join(f"CASE WHEN status.status <> 'failed' THEN coalesce(agg.{c}, 0) END AS {c}" for c in _R.SUMMARY_COLUMNS)}
+  FROM files JOIN status ON status.file_id = files.file_id LEFT JOIN agg ON agg.file_id = files.file_id)"""
 
 CLASSIFY_REPORT_ROWS_SQL = f"""{_WALK}
 SELECT file_id, row_no, line, kind FROM walked"""
@@ -119,8 +120,9 @@ SELECT file_id, file_stem, property_id, row_no, group_name, market, room_no, gue
 FROM book"""
 REPORT_FILE_STATUS_SQL = f"""{_BOOK}
 SELECT * FROM status"""
-REPORT_TOTALS_SQL = f"""{_SUMMARY}
-SELECT file_id, total_rooms, total_guests FROM summary"""
+REPORT_TOTALS_SQL = f"""{_BOOK}
+SELECT files.file_id, {_tsum('valid')} AS total_rooms, {_tsum('valid', 'guests_n')} AS total_guests
+FROM files LEFT JOIN e ON e.file_id = files.file_id GROUP BY files.file_id"""
 SUMMARIZE_GROUP_REPORTS_SQL = f"""{_SUMMARY}
 SELECT * FROM summary"""
 SEGMENT_BUILDING_SUMMARY_SQL = f"""{_BOOK}
