@@ -7,12 +7,14 @@ cannot be decoded becomes a row carrying its error instead of failing the task.
 
 from __future__ import annotations
 
-import os
+import csv
+import io
 import posixpath
+import re
 import sys
 import uuid
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,28 +32,71 @@ GRID_SCHEMA = "file_id string, file_stem string, row_no bigint, cells array<stri
 WRITTEN_SCHEMA = "file_name string, path string, sheets int, rows bigint"
 
 
-def _decode(batches):
-    for pdf in batches:
-        out = []
-        for path, content in zip(pdf["path"], pdf["content"]):
-            stem = posixpath.splitext(posixpath.basename(path))[0]
-            try:
-                rows = xlsx.read_first_sheet(bytes(content))
-            except Exception as exc:  # a broken upload is reported, not fatal
-                out.append((path, stem, None, None, f"{type(exc).__name__}: {exc}"))
-                continue
-            out.extend((path, stem, i, cells, None) for i, cells in enumerate(rows))
-        yield pd.DataFrame(out, columns=["file_id", "file_stem", "row_no", "cells", "error"])
+# Rows handed on at once, so that memory does not grow with a sheet.
+SLICE_ROWS = 2000
+
+
+def _slice(path: str, rows: list[tuple[int | None, list | None]], error: str | None = None) -> pa.RecordBatch:
+    stem = posixpath.splitext(posixpath.basename(path))[0]
+    numbers, cells = zip(*rows)
+    same = [[value] * len(rows) for value in (path, stem, error)]
+    return pa.RecordBatch.from_arrays(
+        [pa.array(same[0], pa.string()), pa.array(same[1], pa.string()), pa.array(numbers, pa.int64()),
+         pa.array(cells, pa.list_(pa.string())), pa.array(same[2], pa.string())],
+        ["file_id", "file_stem", "row_no", "cells", "error"])
+
+
+def _csv_rows(data: bytes):
+    """Records of a CSV file in UTF-8 or, as spreadsheets save Chinese text, GB 18030."""
+    try:
+        text = data.decode("utf-8-sig")
+    except UnicodeDecodeError:
+        text = data.decode("gb18030")
+    csv.field_size_limit(1 << 30)
+    return enumerate(csv.reader(io.StringIO(text, newline=""), strict=True))
+
+
+def _decoder(read_rows):
+    def decode(batches):
+        for batch in batches:
+            for path, content in zip(batch.column("path"), batch.column("content")):
+                path, rows, found = path.as_py(), [], False
+                try:
+                    for row in read_rows(content.as_py()):
+                        rows.append(row)
+                        if len(rows) == SLICE_ROWS:
+                            yield _slice(path, rows)
+                            rows, found = [], True
+                except Exception as exc:  # a broken upload is reported, not fatal
+                    yield _slice(path, [(None, None)], f"{type(exc).__name__}: {exc}")
+                    continue
+                if rows or not found:
+                    yield _slice(path, rows or [(None, None)])
+    return decode
+
+
+def _scan(spark: SparkSession, path: str, pattern: str, read_rows) -> DataFrame:
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", pattern)
+             .option("recursiveFileLookup", "true").load(path))
+    return files.select("path", "content").mapInArrow(_decoder(read_rows), GRID_SCHEMA)
 
 
 def scan_workbook_grid(spark: SparkSession, path: str, pattern: str = "*.xlsx") -> DataFrame:
     """First sheet of every workbook under ``path`` as ordered text cells, one row per sheet row.
 
-    A file that fails to decode gives one row with null row_no and its ``error``.
+    An empty sheet gives one row with null row_no.  A file that cannot be read to its end gives one with
+    null row_no and its ``error``, beside any rows read before.
     """
-    files = (spark.read.format("binaryFile").option("pathGlobFilter", pattern)
-             .option("recursiveFileLookup", "true").load(path))
-    return files.select("path", "content").mapInPandas(_decode, GRID_SCHEMA)
+    return _scan(spark, path, pattern, xlsx.iter_first_sheet)
+
+
+def scan_csv_grid(spark: SparkSession, path: str, pattern: str = "*.csv") -> DataFrame:
+    """Records of every CSV file under ``path``, in the columns of ``scan_workbook_grid``.
+
+    Each file may have its own header and number of columns, so all are read at once; quoted values may hold
+    commas, quotes and line breaks.
+    """
+    return _scan(spark, path, pattern, _csv_rows)
 
 
 def bind_header(grid: DataFrame, schema: T.StructType, text_columns=()) -> DataFrame:
@@ -73,27 +118,40 @@ def bind_header(grid: DataFrame, schema: T.StructType, text_columns=()) -> DataF
     return rows.select("file_id", "row_no", *fields)
 
 
-def _writer(out_dir: str):
-    def write(pdf: pd.DataFrame) -> pd.DataFrame:
+def _writer(uri: str, out_dir: str):
+    def write(batches):
         import pyarrow.fs as pafs
 
-        name = str(pdf["file_name"].iloc[0])
-        sheets = []
-        for (_, sheet), part in pdf.sort_values(["sheet_no", "row_no"]).groupby(["sheet_no", "sheet"], sort=True):
-            sheets.append((sheet, {int(r): list(c) if c is not None else [] for r, c in zip(part["row_no"], part["cells"])}))
-        data = xlsx.build_workbook(sheets)
-        uri = out_dir if "://" in out_dir else "file://" + os.path.abspath(out_dir)
         fs, base = pafs.FileSystem.from_uri(uri)
-        target = f"{base}/{name}"
-        fs.create_dir(posixpath.dirname(target), recursive=True)
-        # Each attempt writes its own file and moves it into place, so a retried or
-        # speculative attempt never leaves a half-written workbook behind.
-        attempt = f"{target}.{uuid.uuid4().hex}.part"
-        with fs.open_output_stream(attempt) as stream:
-            stream.write(data)
-        fs.move(attempt, target)
-        return pd.DataFrame([(name, f"{out_dir}/{name}", len(sheets), len(pdf))],
-                            columns=["file_name", "path", "sheets", "rows"])
+        name = writer = None
+
+        def finish() -> pa.RecordBatch:
+            writer.close()
+            stream.close()
+            fs.move(attempt, f"{base}/{name}")
+            return pa.RecordBatch.from_pylist(
+                [{"file_name": name, "path": f"{out_dir}/{name}", "sheets": len(writer.names), "rows": rows}],
+                pa.schema([("file_name", pa.string()), ("path", pa.string()), ("sheets", pa.int32()), ("rows", pa.int64())]))
+
+        for batch in batches:
+            for file_name, sheet_no, sheet, row_no, cells in zip(*(batch.column(k).to_pylist() for k in range(5))):
+                if file_name != name:
+                    if writer:
+                        yield finish()
+                    name, current, rows = file_name, None, 0
+                    fs.create_dir(posixpath.dirname(f"{base}/{name}"), recursive=True)
+                    # Each attempt writes its own file and moves it into place, so a retried or
+                    # speculative attempt never leaves a half-written workbook behind.
+                    attempt = f"{base}/{name}.{uuid.uuid4().hex}.part"
+                    stream = fs.open_output_stream(attempt)
+                    writer = xlsx.WorkbookWriter(stream)
+                if (sheet_no, sheet) != current:
+                    current = sheet_no, sheet
+                    writer.start_sheet(sheet)
+                writer.write_row(row_no, cells or [])
+                rows += 1
+        if writer:
+            yield finish()
 
     return write
 
@@ -101,12 +159,17 @@ def _writer(out_dir: str):
 def write_workbooks(sheet_rows: DataFrame, out_dir: str) -> DataFrame:
     """Write one workbook per ``file_name`` from (file_name, sheet_no, sheet, row_no, cells) rows.
 
-    Each workbook is built by one task; returns one row per file written.  ``out_dir`` must
-    be reachable from every executor (a shared file system or object store URI).
+    Rows are sorted by file and place, and each workbook is written as they pass, so a task holds no sheet.
+    Returns one row per file written.  ``out_dir`` is resolved as Spark resolves paths, and must be reachable
+    from every executor (a shared file system or object store).
     """
+    spark = sheet_rows.sparkSession
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(out_dir)
+    uri = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(path).toString()
     rows = sheet_rows.select("file_name", F.col("sheet_no").cast("int"), "sheet", F.col("row_no").cast("bigint"),
                              F.col("cells").cast("array<string>"))
-    return rows.groupBy("file_name").applyInPandas(_writer(out_dir), WRITTEN_SCHEMA)
+    dealt = rows.repartition("file_name").sortWithinPartitions("file_name", "sheet_no", "sheet", "row_no")
+    return dealt.mapInArrow(_writer(re.sub("^file:/+", "file:///", uri), out_dir), WRITTEN_SCHEMA)
 
 
 def table_sheet_rows(df: DataFrame, file_name, sheet: str, sheet_no: int, order_by: list[str],

@@ -11,6 +11,8 @@ import datetime
 import io
 import re
 import zipfile
+from collections.abc import Iterable, Iterator
+from typing import BinaryIO
 from xml.etree import ElementTree as ET
 from xml.sax.saxutils import escape
 
@@ -21,7 +23,8 @@ NS = {"m": _MAIN, "r": _REL, "p": _PKG}
 # Built-in number formats that show dates or times.
 DATE_FORMAT_IDS = set(range(14, 23)) | {45, 46, 47}
 EXCEL_EPOCH = datetime.datetime(1899, 12, 30)
-_ILLEGAL = re.compile("[\x00-\x08\x0b\x0c\x0e-\x1f]")
+# Characters that XML cannot hold, or that its readers change (a carriage return).
+_ILLEGAL = re.compile("[\x00-\x08\x0b-\x1f\ufffe\uffff]")
 _ESCAPED = re.compile(r"_x([0-9A-Fa-f]{4})_")
 
 
@@ -75,38 +78,56 @@ def _first_sheet_path(z: zipfile.ZipFile) -> str:
     return target.lstrip("/") if target.startswith("/") else f"xl/{target}"
 
 
-def read_first_sheet(data: bytes) -> list[list[str | None]]:
-    """Rows of the first sheet as text cells, row i at index i; absent rows are empty lists."""
+def _row_cells(row, shared: list[str], dated: set[int]) -> list[str | None]:
+    cells: dict[int, str | None] = {}
+    for k, c in enumerate(row.iterfind("m:c", NS)):
+        col = column_index(c.get("r")) if c.get("r") else k
+        kind, v = c.get("t", "n"), c.find("m:v", NS)
+        if kind == "inlineStr":
+            value = _text(c.find("m:is", NS))
+        elif v is None or v.text is None:
+            value = None
+        elif kind == "s":
+            value = shared[int(v.text)]
+        elif kind == "b":
+            value = "TRUE" if v.text == "1" else "FALSE"
+        elif kind == "n" and int(c.get("s", "0")) in dated:
+            value = _serial_text(v.text)
+        else:
+            value = v.text
+        if value is not None:
+            value = _ESCAPED.sub(lambda m: chr(int(m.group(1), 16)), value)
+        cells[col] = value
+    return [cells.get(i) for i in range(max(cells) + 1 if cells else 0)]
+
+
+def iter_first_sheet(data: bytes) -> Iterator[tuple[int, list[str | None]]]:
+    """Number and text cells of the first sheet's rows, one at a time; rows that the sheet leaves out are left out.
+
+    Only the sheet's table of shared texts is held, never its rows.
+    """
     with zipfile.ZipFile(io.BytesIO(data)) as z:
         shared = []
         if "xl/sharedStrings.xml" in z.namelist():
-            shared = [_text(si) for si in ET.fromstring(z.read("xl/sharedStrings.xml")).iterfind("m:si", NS)]
-        dated = _date_styles(z)
-        sheet = ET.fromstring(z.read(_first_sheet_path(z)))
-    rows: dict[int, list[str | None]] = {}
-    for position, row in enumerate(sheet.iterfind("m:sheetData/m:row", NS)):
-        r = int(row.get("r", position + 1)) - 1
-        cells: dict[int, str | None] = {}
-        for k, c in enumerate(row.iterfind("m:c", NS)):
-            col = column_index(c.get("r")) if c.get("r") else k
-            kind, v = c.get("t", "n"), c.find("m:v", NS)
-            if kind == "inlineStr":
-                value = _text(c.find("m:is", NS))
-            elif v is None or v.text is None:
-                value = None
-            elif kind == "s":
-                value = shared[int(v.text)]
-            elif kind == "b":
-                value = "TRUE" if v.text == "1" else "FALSE"
-            elif kind == "n" and int(c.get("s", "0")) in dated:
-                value = _serial_text(v.text)
-            else:
-                value = v.text
-            if value is not None:
-                value = _ESCAPED.sub(lambda m: chr(int(m.group(1), 16)), value)
-            cells[col] = value
-        width = max(cells) + 1 if cells else 0
-        rows[r] = [cells.get(i) for i in range(width)]
+            with z.open("xl/sharedStrings.xml") as part:
+                for _, node in ET.iterparse(part):
+                    if node.tag == f"{{{_MAIN}}}si":
+                        shared.append(_text(node))
+                        node.clear()
+        dated, number, rows = _date_styles(z), -1, None
+        with z.open(_first_sheet_path(z)) as part:
+            for event, node in ET.iterparse(part, events=("start", "end")):
+                if event == "start" and node.tag == f"{{{_MAIN}}}sheetData":
+                    rows = node
+                elif event == "end" and node.tag == f"{{{_MAIN}}}row":
+                    number = int(node.get("r", number + 2)) - 1
+                    yield number, _row_cells(node, shared, dated)
+                    rows.clear()
+
+
+def read_first_sheet(data: bytes) -> list[list[str | None]]:
+    """Rows of the first sheet as text cells, row i at index i; absent rows are empty lists."""
+    rows = dict(iter_first_sheet(data))
     return [rows.get(i, []) for i in range(max(rows) + 1 if rows else 0)]
 
 
@@ -135,40 +156,58 @@ def sheet_names(wanted: list[str]) -> list[str]:
     return names
 
 
+class WorkbookWriter:
+    """Writes a workbook to a stream sheet by sheet and row by row, and holds none of them."""
+
+    def __init__(self, stream: BinaryIO):
+        self.zip, self.names, self.part = zipfile.ZipFile(stream, "w", zipfile.ZIP_DEFLATED), [], None
+
+    def start_sheet(self, name: str) -> None:
+        self._end_sheet()
+        self.names.append(name)
+        self.part = self.zip.open(f"xl/worksheets/sheet{len(self.names)}.xml", "w", force_zip64=True)
+        self.part.write(f'<?xml version="1.0" encoding="UTF-8" standalone="yes"?><worksheet xmlns="{_MAIN}"><sheetData>'.encode())
+
+    def _end_sheet(self) -> None:
+        if self.part:
+            self.part.write(b"</sheetData></worksheet>")
+            self.part.close()
+            self.part = None
+
+    def write_row(self, number: int, cells: Iterable) -> None:
+        """The row with 0-based ``number``; rows of a sheet come in order."""
+        body = "".join(_cell(f"{column_letters(j)}{number + 1}", v) for j, v in enumerate(cells))
+        self.part.write(f'<row r="{number + 1}">{body}</row>'.encode())
+
+    def close(self) -> None:
+        self._end_sheet()
+        count = range(1, len(self.names) + 1)
+        overrides = "".join(f'<Override PartName="/xl/worksheets/sheet{i}.xml" '
+                            f'ContentType="application/vnd.openxmlformats-officedocument.spreadsheetml.worksheet+xml"/>' for i in count)
+        head = '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
+        self.zip.writestr("[Content_Types].xml", head +
+                          '<Types xmlns="http://schemas.openxmlformats.org/package/2006/content-types">'
+                          '<Default Extension="rels" ContentType="application/vnd.openxmlformats-package.relationships+xml"/>'
+                          '<Default Extension="xml" ContentType="application/xml"/>'
+                          '<Override PartName="/xl/workbook.xml" '
+                          'ContentType="application/vnd.openxmlformats-officedocument.spreadsheetml.sheet.main+xml"/>'
+                          f"{overrides}</Types>")
+        self.zip.writestr("_rels/.rels", f'{head}<Relationships xmlns="{_PKG}"><Relationship Id="rId1" '
+                          f'Type="{_REL}/officeDocument" Target="xl/workbook.xml"/></Relationships>')
+        entries = "".join(f'<sheet name="{escape(n)}" sheetId="{i}" r:id="rId{i}"/>' for i, n in enumerate(sheet_names(self.names), 1))
+        self.zip.writestr("xl/workbook.xml", f'{head}<workbook xmlns="{_MAIN}" xmlns:r="{_REL}"><sheets>{entries}</sheets></workbook>')
+        rels = "".join(f'<Relationship Id="rId{i}" Type="{_REL}/worksheet" Target="worksheets/sheet{i}.xml"/>' for i in count)
+        self.zip.writestr("xl/_rels/workbook.xml.rels", f'{head}<Relationships xmlns="{_PKG}">{rels}</Relationships>')
+        self.zip.close()
+
+
 def build_workbook(sheets: list[tuple[str, dict[int, list]]]) -> bytes:
     """A workbook of named sheets; each sheet maps 0-based row numbers to lists of cell values."""
-    names = sheet_names([name for name, _ in sheets])
     buf = io.BytesIO()
-    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as z:
-        overrides = "".join(
-            f'<Override PartName="/xl/worksheets/sheet{i}.xml" '
-            f'ContentType="application/vnd.openxmlformats-officedocument.spreadsheetml.worksheet+xml"/>'
-            for i in range(1, len(sheets) + 1))
-        z.writestr("[Content_Types].xml",
-                   '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
-                   '<Types xmlns="http://schemas.openxmlformats.org/package/2006/content-types">'
-                   '<Default Extension="rels" ContentType="application/vnd.openxmlformats-package.relationships+xml"/>'
-                   '<Default Extension="xml" ContentType="application/xml"/>'
-                   '<Override PartName="/xl/workbook.xml" '
-                   'ContentType="application/vnd.openxmlformats-officedocument.spreadsheetml.sheet.main+xml"/>'
-                   f"{overrides}</Types>")
-        z.writestr("_rels/.rels",
-                   f'<?xml version="1.0" encoding="UTF-8" standalone="yes"?><Relationships xmlns="{_PKG}">'
-                   f'<Relationship Id="rId1" Type="{_REL}/officeDocument" Target="xl/workbook.xml"/></Relationships>')
-        entries = "".join(f'<sheet name="{escape(n)}" sheetId="{i}" r:id="rId{i}"/>' for i, n in enumerate(names, 1))
-        z.writestr("xl/workbook.xml",
-                   f'<?xml version="1.0" encoding="UTF-8" standalone="yes"?><workbook xmlns="{_MAIN}" '
-                   f'xmlns:r="{_REL}"><sheets>{entries}</sheets></workbook>')
-        rels = "".join(f'<Relationship Id="rId{i}" Type="{_REL}/worksheet" Target="worksheets/sheet{i}.xml"/>'
-                       for i in range(1, len(sheets) + 1))
-        z.writestr("xl/_rels/workbook.xml.rels",
-                   f'<?xml version="1.0" encoding="UTF-8" standalone="yes"?><Relationships xmlns="{_PKG}">'
-                   f"{rels}</Relationships>")
-        for i, (_, rows) in enumerate(sheets, 1):
-            body = "".join(
-                f'<row r="{r + 1}">' + "".join(_cell(f"{column_letters(j)}{r + 1}", v) for j, v in enumerate(cells))
-                + "</row>" for r, cells in sorted(rows.items()))
-            z.writestr(f"xl/worksheets/sheet{i}.xml",
-                       f'<?xml version="1.0" encoding="UTF-8" standalone="yes"?><worksheet xmlns="{_MAIN}">'
-                       f"<sheetData>{body}</sheetData></worksheet>")
+    writer = WorkbookWriter(buf)
+    for name, rows in sheets:
+        writer.start_sheet(name)
+        for number, cells in sorted(rows.items()):
+            writer.write_row(number, cells)
+    writer.close()
     return buf.getvalue()
