@@ -163,8 +163,8 @@ class InvertedIndex:
     def _list(self, k: int) -> np.ndarray:
         return self.owner[self.starts[k]:self.starts[k] + self.lengths[k]]
 
-    def similar(self, shingles: np.ndarray, size: int, wanted: np.ndarray) -> np.ndarray:
-        """Documents, among those marked in ``wanted``, whose similarity reaches the percentage.
+    def similar(self, shingles: np.ndarray, size: int, first: int = 0) -> np.ndarray:
+        """Documents from number ``first`` on whose similarity reaches the percentage.
 
         All but the ``required - 1`` longest lists are merged with a heap, which meets every
         document that can still have enough in common; the long lists are then probed for those.
@@ -176,7 +176,7 @@ class InvertedIndex:
             return lists[:0]
         lists = lists[np.argsort(self.lengths[lists], kind="stable")]
         short, long = lists[:len(lists) - required + 1], lists[len(lists) - required + 1:]
-        merged = heapq.merge(*(found.tolist() for k in short if len(found := (own := self._list(k))[wanted[own]])))
+        merged = heapq.merge(*((own := self._list(k))[np.searchsorted(own, first):].tolist() for k in short))
         met = [(document, sum(1 for _ in run)) for document, run in itertools.groupby(merged)]
         if not met:
             return lists[:0]
@@ -190,99 +190,66 @@ class InvertedIndex:
         return documents[100 * common >= self.percent * (size + self.sizes[documents] - common)]
 
 
-def _members(table: pa.Table) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
-    nodes, first = np.unique(table.column("node").to_numpy(), return_index=True)
-    postings = table.column("postings")
-    return nodes, table.column("size").to_numpy()[first], [_postings(postings[int(i)].as_py())["hash"] for i in first]
-
-
 def _link(percent: int):
-    """Link the documents of one group, naming each after the smallest that it is connected to.
+    """Search for each document of one block in another block, or among those after it in its own.
 
-    A document needs no search of its own once every document not yet searched for is connected:
-    a missing link would join documents that are connected already.
+    Gives each document of the two blocks the number of rows that it is linked with here, and the
+    smallest document that it is connected to here.
     """
     def run(table: pa.Table) -> pa.Table:
-        nodes, sizes, sets = _members(table)
-        index = InvertedIndex(sets, sizes, percent)
-        label, open_ = np.arange(len(nodes)), np.ones(len(nodes), bool)
-        while True:
-            waiting = np.bincount(label[open_], minlength=len(nodes))
-            outside = open_ & (label != waiting.argmax())
-            if not outside.any():
-                break
-            query = int(np.argmax(outside if waiting.max() > 1 else open_))
-            open_[query] = False
-            found = index.similar(sets[query], sizes[query], label != label[query])
-            joined = np.unique(label[np.append(found, query)])
-            label[np.isin(label, joined)] = joined[0]
-        return pa.table({"node": nodes, "root": nodes[label]})
-    return run
-
-
-def _link_across(percent: int):
-    """Links between documents searched for and those of one block of a large group."""
-    def run(queries: pa.Table, block: pa.Table) -> pa.Table:
-        pairs = []
-        if len(queries) and len(block):
-            nodes, sizes, sets = _members(block)
-            index = InvertedIndex(sets, sizes, percent)
-            for node, size, own in zip(*_members(queries)):
-                for found in index.similar(own, size, nodes != node):
-                    pairs.append((int(node), int(nodes[found])))
-        return pa.table({"node": pa.array([a for a, _ in pairs], pa.int64()), "root": pa.array([b for _, b in pairs], pa.int64())})
+        nodes, first = np.unique(table.column("node").to_numpy(), return_index=True)
+        sizes, copies, blocks = (table.column(c).to_numpy()[first] for c in ("size", "copies", "block"))
+        postings = table.column("postings")
+        sets = [_postings(postings[int(i)].as_py())["hash"] for i in first]
+        low, high = (table.column(c)[0].as_py() for c in ("low", "high"))
+        searched = np.flatnonzero(blocks == high)
+        label, links = np.arange(len(nodes)), np.zeros(len(nodes), np.int64)
+        if len(searched):
+            index = InvertedIndex([sets[i] for i in searched], sizes[searched], percent)
+            for query in np.flatnonzero(blocks == low):
+                found = searched[index.similar(sets[query], sizes[query], query + 1 if low == high else 0)]
+                links[query] += copies[found].sum()
+                links[found] += copies[query]
+                joined = np.unique(label[np.append(found, query)])
+                if len(joined) > 1:
+                    label[np.isin(label, joined)] = joined[0]
+        return pa.table({"node": nodes, "root": nodes[label], "links": links})
     return run
 
 
 def _linked(members: DataFrame, percent: int, block_postings: int) -> DataFrame:
-    """Components of similar documents within every group: ``node`` and ``component``.
+    """Similar documents within every group: ``node``, its ``component`` and the rows it is linked with, ``links``.
 
-    A group of more than ``block_postings`` shingles is cut into blocks.  A few of its documents
-    join every block, which connects most of the group; whatever then lies outside the group's
-    largest part is searched for in every block.
+    A group of more than ``block_postings`` shingles is cut into blocks, and every two blocks meet in one task.
     """
-    loads = members.groupBy("group").agg(F.sum("shared").alias("load"), F.count("*").alias("documents"))
-    loads = loads.select("group", "documents", F.ceil(F.col("load") / block_postings).cast("int").alias("blocks")).where("documents > 1")
+    loads = members.groupBy("group").agg(F.ceil(F.sum("shared") / block_postings).cast("int").alias("blocks"))
     placed = members.join(loads, "group").withColumn("block", F.expr("pmod(xxhash64(node), blocks)").cast("int"))
-    pilot = F.expr("blocks > 1 and pmod(xxhash64(node, 1), greatest(1, documents div 16)) = 0")
-    everywhere = F.expr("sequence(0, blocks - 1)")
-    schema = "node long, root long"
-    inner = (placed.withColumn("block", F.explode(F.when(pilot, everywhere).otherwise(F.array("block"))))
-             .select("group", "block", "node", "size", "postings").groupBy("group", "block").applyInArrow(_link(percent), schema)).checkpoint()
-    split = loads.where("blocks > 1").select("group")
-    if split.isEmpty():
-        return inner.withColumnRenamed("root", "component")
-    parts = connected_components(inner)
-    placed = placed.where("blocks > 1").join(parts, "node")
-    largest = (placed.groupBy("group", "component").count().groupBy("group")
-               .agg(F.max_by("component", F.struct("count", "component")).alias("largest")))
-    rest = placed.join(largest, "group").where("component <> largest")
-    slices = rest.groupBy("group").agg(F.ceil(F.sum("shared") / block_postings).cast("int").alias("slices"))
-    columns = ["group", "block", "slice", "node", "size", "postings"]
-    queries = (rest.join(slices, "group").withColumn("slice", F.expr("pmod(xxhash64(node), slices)").cast("int"))
-               .withColumn("block", F.explode(everywhere)).select(columns).toDF(*columns))
-    blocks = placed.join(slices, "group").withColumn("slice", F.explode(F.expr("sequence(0, slices - 1)"))).select(columns).toDF(*columns)
-    keys = columns[:3]
-    across = queries.groupBy(*keys).cogroup(blocks.groupBy(*keys)).applyInArrow(_link_across(percent), schema)
-    return connected_components(inner.union(across))
+    meetings = F.expr("transform(sequence(0, blocks - 1), other -> struct(least(block, other) as low, greatest(block, other) as high))")
+    found = (placed.select("group", "block", "node", "size", "copies", "postings", F.inline(meetings))
+             .groupBy("group", "low", "high").applyInArrow(_link(percent), "node long, root long, links long")).checkpoint()
+    if loads.where("blocks > 1").isEmpty():
+        return found.withColumnRenamed("root", "component")
+    return found.groupBy("node").agg(F.sum("links").alias("links")).join(connected_components(found.select("node", "root")), "node")
 
 
 def similar_documents(docs: DataFrame, width: int = 5, percent: int = 75, part_shingles: int = 2_000_000,
                       block_postings: int = 3_000_000) -> DataFrame:
     """Group documents connected by links of at least ``percent`` % shingle similarity.
 
-    Returns for each row ``doc_id``, ``n_shingles`` (distinct shingles of ``width`` words) and
-    ``component_id``, the smallest doc_id that links lead to, the document's own included.  A text
-    of fewer words is a single shingle.  Texts that are null or hold no word have no shingles and
-    link with nothing.  Rows without a doc_id get a null component.  Repeated rows and equal texts
-    fall in one component.  Extra columns are ignored; a missing link is never due to a limit, as
-    large groups are cut into blocks that are searched in full.
+    Returns for each row ``doc_id``, ``n_shingles`` (distinct shingles of ``width`` words),
+    ``component_id``, the smallest doc_id that links lead to, the document's own included, and
+    ``n_links``, the number of other rows linked with it directly.  A text of fewer words is a
+    single shingle.  Texts that are null or hold no word have no shingles and link with nothing.
+    Rows without a doc_id get a null component, no links, and count as nobody's link.  Repeated rows
+    and equal texts are linked.  Extra columns are ignored; a missing link is never due to a limit,
+    as large groups are cut into blocks that are searched in full.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
     sets = texts.mapInArrow(tidy(_sets(width)), "doc_id long, n_shingles long, node long").checkpoint()
     total = sets.agg(F.sum("n_shingles")).first()[0] or 0
     parts = max(64, total // part_shingles)
-    owned = sets.where("doc_id is not null and node is not null").groupBy("node").agg(F.min("doc_id").alias("least_id"))
+    owned = sets.where("doc_id is not null and node is not null").groupBy("node").agg(
+        F.min("doc_id").alias("least_id"), F.count("*").alias("copies"))
     packed = texts.where("doc_id is not null").select("text").mapInArrow(
         _deal(width, parts), "part int, nodes binary, sizes binary, counts binary, hashes binary")
     candidates = (packed.groupBy("part").applyInArrow(_shared, "node long, size long, shared long, postings binary")
@@ -292,10 +259,14 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 75, part_s
     rare = candidates.select("node", "size", "postings").mapInArrow(tidy(_rarest(percent)), "hash long, node long")
     first = rare.groupBy("hash").agg(F.min("node").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
     groups = connected_components(rare.join(first, "hash").where("node <> first").select("node", "first").distinct())
-    members = candidates.join(groups.withColumnRenamed("component", "group"), "node")
-    named = _linked(members, percent, block_postings).join(owned, "node")
+    grouped = groups.withColumnRenamed("component", "group").join(owned.select("node", "copies"), "node")
+    named = _linked(candidates.join(grouped, "node"), percent, block_postings).join(owned.select("node", "least_id"), "node")
     least = named.groupBy("component").agg(F.min("least_id").alias("component_id"))
-    named = named.join(least, "component").select("node", "component_id")
-    found = owned.join(named, "node", "left").select("node", F.coalesce("component_id", "least_id").alias("component_id"))
+    named = named.join(least, "component").select("node", "component_id", "links")
+    found = owned.join(named, "node", "left").select(
+        "node", F.coalesce("component_id", "least_id").alias("component_id"),
+        (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
+    known = F.col("doc_id").isNotNull()
     return (sets.join(found, "node", "left")
-            .select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id")))
+            .select("doc_id", "n_shingles", F.when(known, F.coalesce("component_id", "doc_id")).alias("component_id"),
+                    F.when(known, F.coalesce("n_links", F.lit(0))).otherwise(0).alias("n_links")))

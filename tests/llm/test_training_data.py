@@ -72,11 +72,16 @@ def test_similar_documents_match_all_pairs(spark, block):
     docs = table(spark, texts)
     got = jaccard.similar_documents(docs.union(docs.where("doc_id = 20")), block_postings=block).collect()
     assert len(got) == len(texts) + 1
-    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == dict(
-        enumerate(zip(map(len, sets), smallest_reachable(len(sets), links))))
+    n_links = [0] * len(sets)
+    for a, b in links:  # document 20 is there twice
+        n_links[a] += 1 + (b == 20)
+        n_links[b] += 1 + (a == 20)
+    n_links[20] += 1
+    assert {r.doc_id: (r.n_shingles, r.component_id, r.n_links) for r in got} == dict(
+        enumerate(zip(map(len, sets), smallest_reachable(len(sets), links), n_links)))
     assert jaccard.similar_documents(docs.limit(0)).count() == 0
     lonely = jaccard.similar_documents(table(spark, ["a b", "a b"], [None, 4])).collect()
-    assert {(r.doc_id, r.component_id) for r in lonely} == {(None, None), (4, 4)}
+    assert {(r.doc_id, r.component_id, r.n_links) for r in lonely} == {(None, None, 0), (4, 4, 0)}
 
 
 def test_near_vectors_match_all_pairs(spark):
