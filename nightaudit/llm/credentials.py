@@ -57,12 +57,13 @@ def find_spans(text: str, reach: int) -> list[tuple[str, int, int]]:
     if logins or endpoints or access:
         certain = Intervals((start, end) for _, start, end in found)
         partners = Intervals([*logins, *endpoints, *map(tuple, access)])
+        addresses = Intervals(endpoints)
         opaque = []
         if partners.spans:
             for m in OPAQUE.finditer(text):
                 start, end = m.span()
                 if _random_looking(m[0]) and not certain.near(start, end, -1) and partners.near(start, end, reach):
-                    if not Intervals(endpoints).near(start, end, -1):
+                    if not addresses.near(start, end, -1):
                         opaque.append((start, end))
         secrets = Intervals([*opaque, *((start, end) for kind, start, end in found if kind != "access")])
         found += [("opaque", *span) for span in opaque]

@@ -15,7 +15,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_value: i
     known = labels.where(F.col("doc_id").isNotNull() & F.col(label).isNotNull()).select(
         F.col("doc_id").cast("long").alias("id"), F.col(label).cast("int").alias("label")).distinct()
     chosen = None
-    for value in sorted(row[0] for row in known.select("label").distinct().limit(100).collect()):
+    for value in sorted(row[0] for row in known.select("label").distinct().collect()):
         part = known.where(F.col("label") == value).orderBy(F.xxhash64("id"), "id").limit(per_value)
         chosen = part if chosen is None else chosen.union(part)
     if chosen is None:
