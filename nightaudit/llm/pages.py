@@ -8,7 +8,9 @@ to be counted are recognised by their elements, roles and class names.
 from __future__ import annotations
 
 import html
+import itertools
 import re
+from collections import Counter
 
 import pandas as pd
 import xxhash
@@ -40,11 +42,11 @@ ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"},
 
 
 class _Element:
-    __slots__ = ("tag", "around", "main", "begin", "digest", "encloses_main")
+    __slots__ = ("tag", "around", "main", "content", "begin", "encloses_main")
 
     def __init__(self, tag, around, main, begin):
-        self.tag, self.around, self.main, self.begin, self.digest = tag, around, main, begin, None
-        self.encloses_main = False
+        self.tag, self.around, self.main, self.begin = tag, around, main, begin
+        self.content, self.encloses_main = [], False
 
 
 def _is_around(tag: str, attributes: str, in_main: bool) -> bool:
@@ -65,37 +67,42 @@ def _is_around(tag: str, attributes: str, in_main: bool) -> bool:
     return bool(labels & AROUND_LABELS) or bool(_HIDDEN.search(attributes))
 
 
-def read_page(source: str) -> tuple[list[tuple[str, bool, list[int]]], set[int]]:
-    """A page's text blocks in order, and the digests of its subtrees.
+def read_page(source: str) -> tuple[list[str], list[bool], list[tuple[int, int, int]]]:
+    """A page's text blocks in order, whether each can be main text, and the page's subtrees.
 
-    Each block comes with whether it can be main text and with the digests of the subtrees around
-    it.  What an author repeats inside an article is no template, so subtrees within or around one have none.
+    A subtree is its digest and the numbers of its first block and of the one after its last.  What an author
+    repeats inside an article is no template, so subtrees within or around one are left out.  An element's digest is
+    made of those of its children, so the time taken grows with the page's length alone, however deep it is.
     """
     opened: list[_Element] = []
-    blocks: list[tuple[str, list[_Element]]] = []
-    log: list[str] = []
+    depth: Counter[str] = Counter()
+    texts: list[str] = []
+    inside: list[tuple[bool, bool]] = []
     pending: list[str] = []
-    digests: set[int] = set()
+    subtrees: list[tuple[int, int, int]] = []
 
     def flush():
         text = " ".join(html.unescape("".join(pending)).split())
         pending.clear()
         if text:
-            blocks.append((text, list(opened)))
-            log.append(text)
-            if opened and opened[-1].main and not opened[-1].around:
-                opened[-1].encloses_main = True
+            around, main = (opened[-1].around, opened[-1].main) if opened else (False, False)
+            texts.append(text)
+            inside.append((main, around))
+            if opened:
+                opened[-1].content.append(text)
+                opened[-1].encloses_main |= main and not around
 
     def close(count: int):
         flush()
         for _ in range(count):
             element = opened.pop()
-            if element.encloses_main:
-                if opened:
-                    opened[-1].encloses_main = True
-            elif not element.main and element.tag not in ("html", "body") and len(log) > element.begin + 1:
-                element.digest = xxhash.xxh3_64_intdigest("\0".join(log[element.begin:])) - (1 << 63)
-                digests.add(element.digest)
+            depth[element.tag] -= 1
+            digest = xxhash.xxh3_64_intdigest("\0".join([f"<{element.tag}>", *element.content]))
+            if opened:
+                opened[-1].content.append(f"<{digest}>")
+                opened[-1].encloses_main |= element.encloses_main
+            if element.content and not element.encloses_main and not element.main and element.tag not in ("html", "body"):
+                subtrees.append((digest - (1 << 63), element.begin, len(texts)))
 
     for token in _TOKEN.finditer(source):
         if token["text"]:
@@ -111,37 +118,44 @@ def read_page(source: str) -> tuple[list[tuple[str, bool, list[int]]], set[int]]
         flush()
         if tag in VOID:
             continue
-        names = [e.tag for e in opened]
         if token["end"]:
-            if tag in names:
-                close(names[::-1].index(tag) + 1)
+            if depth[tag]:
+                close(next(n for n, element in enumerate(reversed(opened), 1) if element.tag == tag))
             continue
-        if names and (names[-1] == "p" or tag in ENDED_BY.get(names[-1], ())):
+        if opened and (opened[-1].tag == "p" or tag in ENDED_BY.get(opened[-1].tag, ())):
             close(1)
         outer = opened[-1] if opened else None
         main = tag in MAIN or bool(outer and outer.main)
         around = bool(outer and outer.around) or _is_around(tag, token["attributes"], main)
-        opened.append(_Element(tag, around, main, len(log)))
-        log.append(f"<{tag}>")
+        opened.append(_Element(tag, around, main, len(texts)))
+        depth[tag] += 1
     close(len(opened))
-    has_main = any(holders and holders[-1].main and not holders[-1].around for _, holders in blocks)
-    return [(text, not (holders and holders[-1].around) and (not has_main or bool(holders and holders[-1].main)),
-             [e.digest for e in holders if e.digest is not None]) for text, holders in blocks], digests
+    has_main = any(main and not around for main, around in inside)
+    return texts, [not around and (main or not has_main) for main, around in inside], subtrees
 
 
-def _subtrees(sources: pd.Series) -> pd.DataFrame:
-    """A digest of each page's possible main text, by which copies are known, and those of its subtrees."""
+def _parse(sources: pd.Series) -> pd.DataFrame:
+    """Each page's blocks, null where they can't be main text, its subtrees, and a digest by which copies are known."""
     found = []
     for source in sources:
-        blocks, digests = read_page(source or "")
-        own = "\0".join(text for text, main, _ in blocks if main)
-        found.append((xxhash.xxh3_64_intdigest(own) - (1 << 63), sorted(digests)))
-    return pd.DataFrame(found, columns=["content", "subtrees"])
-
-
-def _blocks(sources: pd.Series) -> pd.Series:
-    """The blocks of each page that can be main text."""
-    return sources.map(lambda source: [{"text": text, "subtrees": around} for text, main, around in read_page(source or "")[0] if main])
+        texts, main, subtrees = read_page(source or "")
+        blocks = [text if kept else None for text, kept in zip(texts, main)]
+        own = "\0".join(text for text in blocks if text)
+        found.append((xxhash.xxh3_64_intdigest(own) - (1 << 63), blocks,
+                      [{"digest": digest, "begin": begin, "end": end} for digest, begin, end in subtrees]))
+    return pd.DataFrame(found, columns=["content", "blocks", "subtrees"])
+
+
+def _join(pages: pd.Series, deleted: pd.Series) -> pd.Series:
+    """The text of each page's blocks outside its deleted subtrees."""
+    texts = []
+    for blocks, ranges in zip(pages, deleted):
+        change = [0] * (len(blocks) + 1)
+        for subtree in ranges if ranges is not None else ():
+            change[subtree["begin"]] += 1
+            change[subtree["end"]] -= 1
+        texts.append("\n\n".join(text for text, around in zip(blocks, itertools.accumulate(change)) if text and not around))
+    return pd.Series(texts, dtype=object)
 
 
 def main_text(pages: DataFrame, min_pages: int = 5) -> DataFrame:
@@ -156,17 +170,14 @@ def main_text(pages: DataFrame, min_pages: int = 5) -> DataFrame:
     Null or empty pages give an empty text.  Pages without a url count as one host.  Each row gives
     one row, repeated rows and null ids included; other columns are left out.
     """
-    source = F.col("html").cast("string")
-    find_subtrees = F.pandas_udf(_subtrees, "content bigint, subtrees array<bigint>")
-    find_blocks = F.pandas_udf(_blocks, "array<struct<text: string, subtrees: array<bigint>>>")
+    parse = F.pandas_udf(_parse, "content bigint, blocks array<string>, subtrees array<struct<digest: bigint, begin: int, end: int>>")
+    join = F.pandas_udf(_join, "string")
     host = F.lower(F.coalesce(F.regexp_extract(F.col("url").cast("string"), r"^\w+://([^/?#]*)", 1), F.lit("")))
-    key = F.xxhash64("url", "html")
-    found = pages.select(host.alias("host"), key.alias("key"), find_subtrees(source).alias("found"))
-    subtrees = found.select("host", "key", "found.content", F.explode("found.subtrees").alias("subtree"))
-    template = (subtrees.groupBy("host", "subtree").agg(F.count_distinct("content").alias("count"))
+    parsed = pages.select("page_id", "url", host.alias("host"), F.xxhash64("url", "html").alias("key"),
+                          parse(F.col("html").cast("string")).alias("page")).checkpoint()
+    subtrees = parsed.select("host", "key", "page.content", F.inline("page.subtrees"))
+    template = (subtrees.groupBy("host", "digest").agg(F.count_distinct("content").alias("count"))
                 .where(F.col("count") >= min_pages).drop("count"))
-    deleted = (subtrees.join(template, ["host", "subtree"]).groupBy("key").agg(F.collect_set("subtree").alias("deleted")))
-    blocks = pages.select("page_id", "url", key.alias("key"), find_blocks(source).alias("blocks"))
-    left = F.filter("blocks", lambda b: ~F.coalesce(F.arrays_overlap(b["subtrees"], F.col("deleted")), F.lit(False)))
-    return (blocks.join(deleted.hint("shuffle_hash"), "key", "left")
-            .select("page_id", "url", F.array_join(F.transform(left, lambda b: b["text"]), "\n\n").alias("text")))
+    deleted = subtrees.join(template, ["host", "digest"]).groupBy("key").agg(F.collect_set(F.struct("begin", "end")).alias("deleted"))
+    return (parsed.select("page_id", "url", "key", "page.blocks").join(deleted.hint("shuffle_hash"), "key", "left")
+            .select("page_id", "url", join("blocks", "deleted").alias("text")))

@@ -7,6 +7,7 @@ import math
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -252,7 +253,7 @@ def test_copies_of_a_page_keep_their_text(spark):
 def test_ordinary_labels_in_an_article_keep_their_text():
     source = ("<body class='has-sidebar'><div class='top-menu'>Menu</div><article><h2 id='related-work'>A</h2><h2 id=search>B</h2>"
               "<section id='search-algorithms'><p>C</p></section><p class='ad-hoc'>D</p><div class='wide ad'>Buy</div><div id=comments>Me too</div></article>")
-    assert [text for text, main, _ in pages.read_page(source)[0] if main] == ["A", "B", "C", "D"]
+    assert [text for text, main in zip(*pages.read_page(source)[:2]) if main] == ["A", "B", "C", "D"]
 
 
 def test_one_row_of_near_duplicates_stays_whatever_the_ids(spark):
@@ -275,3 +276,22 @@ def test_pipeline_stages_keep_the_columns_and_clean_documents(spark, sf0001):
     assert 0.5 * before.count() < docs.count() < before.count()
     assert corpus_pipeline.STAGES[-1][1](spark, docs, sf0001).where("size(ids) > 0").count() == docs.where("length(text) > 0").count()
     assert corpus_pipeline.run(spark, sf0001).count() == docs.count()
+
+
+def test_deep_pages_take_time_by_their_length(spark):
+    deep = "<body>" + "<div>a" * 150_000
+    began = time.monotonic()
+    texts, main, subtrees = pages.read_page(deep)
+    assert len(texts) == len(subtrees) == 150_000 and all(main)
+    assert time.monotonic() - began < 20
+    rows = [(k, f"http://made.up/{k}", f"<body><p>Own {k}</p>" + "<div>b" * 2_000) for k in range(6)]
+    got = pages.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in got} == {k: f"Own {k}" for k in range(6)}
+
+
+def test_pages_with_odd_rows(spark):
+    schema = "page_id long, url string, html string, host string, key string, blocks string"
+    rows = [(1, None, None, "x", "y", "z"), (1, None, None, "x", "y", "z"), (None, "no url", "<p>A &amp; B", None, None, None), (2, "", "", "", "", "")]
+    found = pages.main_text(spark.createDataFrame(rows, schema))
+    assert sorted((r.page_id or 0, r.text) for r in found.collect()) == [(0, "A & B"), (1, ""), (1, ""), (2, "")]
+    assert pages.main_text(spark.createDataFrame([], schema)).collect() == []
