@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from nightaudit.operators.columns import normalize_headers
 from nightaudit.plans.common import finish_run, start_run, write_and_read
 from nightaudit.session import output_root
 from nightaudit.sources import versioned
-from nightaudit.sources.tables import read_table
+from nightaudit.sources.tables import read_table, table_path
 
 # Reference SQL (DuckDB) of the export queries.
 MERGE_RESERVATION_EXPORTS_SQL = """
@@ -43,54 +45,76 @@ def bind_export_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_reservation_exports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Job: merge the export into the table of booking lines kept for it; every line once, with its
+    """Job: keep a table of the booking lines of the exports in ``data_dir``: every line once, with its
     first and last export time and number of copies.
 
-    The table is named after the export's content, so a restarted merge finds what it has already
-    merged, and a changed export never adds to an older one's copies.
+    Each run merges only what was exported since the last one, and writes only the properties concerned.  A restarted
+    run finds nothing new.  A property whose earlier rows were changed or removed is merged afresh.
     """
-    rows = read_table(spark, data_dir, "reservation_export")
-    size, digest = rows.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)"))).first()
-    return upsert_export_batch(spark, rows, "whole", f"merged_exports/{size}-{digest or 0}")
+    source = hashlib.sha256(table_path(data_dir, "reservation_export").encode()).hexdigest()[:16]
+    return merge_new_exports(spark, read_table(spark, data_dir, "reservation_export"), f"merged_exports/{source}")
+
+
+def merge_new_exports(spark: SparkSession, rows: DataFrame, job: str) -> DataFrame:
+    """Bring the merged-lines table of ``job`` up to the booking rows as they now are, and return it."""
+    current, run = versioned.latest_run(spark, output_root(spark), job), start_run(spark, job)
+    known = spark.read.parquet(f"{current}/properties") if current else spark.createDataFrame(
+        [], "property_id bigint, through timestamp_ntz, n bigint, digest decimal(38,0)")
+    found = write_and_read(spark, exports.find_changes(rows, known).coalesce(1), f"{run}/properties")
+    changed = found.filter("changed")
+    if current and changed.isEmpty() and found.count() == known.count():
+        return read_merged(spark, current)
+    new = _of(rows, changed.select("property_id", "since"), "inner").filter("since is null or exported_at > since")
+    _write_version(spark, run, current, exports.as_merged(new), changed, changed.filter("since is not null"), found)
+    return read_merged(spark, run)
+
+
+def _of(rows: DataFrame, properties: DataFrame, how: str = "left_semi") -> DataFrame:
+    """Rows of the given properties, a missing property included."""
+    other = properties.withColumnRenamed("property_id", "_property")
+    return rows.join(other, F.col("property_id").eqNullSafe(F.col("_property")), how)
+
+
+def _write_version(spark: SparkSession, run: str, current: str | None, new: DataFrame, touched: DataFrame,
+                   continued: DataFrame, held: DataFrame | None = None) -> None:
+    """Write the lines of the ``touched`` properties as a new version that points to earlier runs for all others.
+
+    The lines so far of the ``continued`` ones are merged with the new ones.  ``held`` names the properties that the
+    table keeps, by default all.
+    """
+    part = F.coalesce(F.col("property_id").cast("string"), F.lit("none"))
+    parts = touched.select("property_id", F.concat(F.lit(f"{run}/lines/part="), part).alias("folder"))
+    if current:
+        new = _of(read_merged(spark, current), continued.select("property_id")).unionByName(new)
+        others = _of(spark.read.parquet(f"{current}/parts"), touched.select("property_id"), "left_anti")
+        parts = (others if held is None else _of(others, held.select("property_id"))).unionByName(parts)
+    write_and_read(spark, exports.merge_lines(new).withColumn("part", part), f"{run}/lines", partition_by=["part"])
+    write_and_read(spark, parts.coalesce(1), f"{run}/parts")
+    finish_run(spark, run)
 
 
 def read_merged(spark: SparkSession, version: str) -> DataFrame:
-    """The merged lines of one version: each property's from the run that last changed it."""
-    parts = spark.read.parquet(f"{version}/parts").select(F.col("property_id").alias("_property"), "folder")
-    merged = None
-    for (folder,) in parts.select("folder").distinct().collect():
-        lines = spark.read.parquet(folder).select(*exports.MERGED_COLUMNS)
-        current = parts.filter(F.col("folder") == folder)
-        lines = lines.join(current, F.col("property_id").eqNullSafe(F.col("_property")), "left_semi")
-        merged = lines if merged is None else merged.unionByName(lines)
-    return merged
+    """The merged lines of one version: each property's from the run that last changed it, all in one scan."""
+    folders = [row.folder for row in spark.read.parquet(f"{version}/parts").select("folder").collect()]
+    if not folders:
+        return spark.createDataFrame([], exports.MERGED_SCHEMA)
+    return spark.read.schema(exports.MERGED_SCHEMA).parquet(*folders)
 
 
 def upsert_export_batch(spark: SparkSession, batch: DataFrame, batch_id: str, job: str = "merged_exports") -> DataFrame:
     """Merge one new export batch into the merged-lines table and return the table as it now is.
 
-    Only properties that occur in the batch are merged and written; the new version points to earlier
-    runs for all others.  A version records which batches it holds, so a batch merged before (say, by a
-    run that is restarted after it finished) is skipped, and a run stopped half-way left no complete
-    version behind: a restarted merge gives the same table.
+    Only properties that occur in the batch are merged and written.  A version records which batches it holds, so a
+    batch merged before (say, by a run that is restarted after it finished) is skipped, and a run stopped half-way left
+    no complete version behind: a restarted merge gives the same table.
     """
-    current = versioned.latest_run(spark, output_root(spark), job)
-    seen, rows = spark.createDataFrame([], "batch_id string"), exports.as_merged(batch)
-    run = start_run(spark, job)
-    touched = batch.select("property_id").distinct()
-    parts = touched.withColumn("folder", F.lit(f"{run}/lines"))
-    if current is not None:
-        seen = spark.read.parquet(f"{current}/batches")
-        if not seen.filter(F.col("batch_id") == batch_id).isEmpty():
-            return read_merged(spark, current)
-        same = F.col("property_id").eqNullSafe(F.col("_touched"))
-        other = touched.withColumnRenamed("property_id", "_touched")
-        rows = read_merged(spark, current).join(other, same, "left_semi").unionByName(rows)
-        parts = spark.read.parquet(f"{current}/parts").join(other, same, "left_anti").unionByName(parts)
-    write_and_read(spark, exports.merge_lines(rows), f"{run}/lines", partition_by=["property_id"])
-    write_and_read(spark, parts.coalesce(1), f"{run}/parts")
+    current, run = versioned.latest_run(spark, output_root(spark), job), start_run(spark, job)
+    seen = spark.read.parquet(f"{current}/batches") if current else spark.createDataFrame([], "batch_id string")
+    if not seen.filter(F.col("batch_id") == batch_id).isEmpty():
+        return read_merged(spark, current)
     write_and_read(spark, seen.unionByName(spark.createDataFrame([(batch_id,)], "batch_id string")).coalesce(1), f"{run}/batches")
-    finish_run(spark, run)
+    touched = batch.select("property_id").distinct()
+    _write_version(spark, run, current, exports.as_merged(batch), touched, touched)
     return read_merged(spark, run)
 
 

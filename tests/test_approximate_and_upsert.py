@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import statistics
+
 from pyspark.sql import functions as F
 
+from nightaudit.operators.exports import as_merged, merge_lines
 from nightaudit.plans import dashboard, exports, guests
 from nightaudit.plans import duckdb_parts as sql
+from nightaudit.session import output_root
+from nightaudit.sources import versioned
 from tests.compare import assert_same_rows, rows_of
 from tests.conftest import duck_over
 
@@ -53,3 +58,24 @@ def test_merge_in_batches_with_a_repeat(spark, sf0001):
     finally:
         spark.conf.set("spark.nightaudit.output.dir",
                        spark.conf.get("spark.nightaudit.output.dir").removesuffix("/merge-test"))
+
+
+def test_a_grown_export_adds_only_what_is_new(spark, sf0001):
+    rows = spark.read.parquet(f"{sf0001}/reservation_export.parquet")
+    middle = statistics.median_low(r[0] for r in rows.filter("property_id = 1001").select("exported_at").collect())
+    job, late = "grown-export", (F.col("property_id") == 1001) & (F.col("exported_at") > F.lit(middle))
+
+    def merge(now):
+        got = exports.merge_new_exports(spark, now, job)
+        assert_same_rows(got, list(rows_of(merge_lines(as_merged(now))).elements()))
+        latest = versioned.latest_run(spark, output_root(spark), job)
+        return latest, {r.property_id for r in spark.read.parquet(f"{latest}/parts").collect() if latest.rpartition("/")[2] in r.folder}
+
+    first, _ = merge(rows.filter(~late))
+    second, written = merge(rows)
+    assert second != first and written == {1001}
+    assert merge(rows)[0] == second                                   # nothing new
+    changed = rows.withColumn("rate", F.when((F.col("property_id") == 1002), F.lit("1")).otherwise(F.col("rate")))
+    assert merge(changed)[1] == {1002}                                # earlier rows differ: merged afresh
+    assert merge(changed.filter("property_id <> 1003"))[1] == set()   # a property that is gone leaves the table
+    assert exports.merge_new_exports(spark, rows.limit(0), job).isEmpty()
