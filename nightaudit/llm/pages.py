@@ -134,16 +134,25 @@ def read_page(source: str) -> tuple[list[str], list[bool], list[tuple[int, int,
     return texts, [not around and (main or not has_main) for main, around in inside], subtrees
 
 
-def _parse(sources: pd.Series) -> pd.DataFrame:
-    """Each page's blocks, null where they can't be main text, its subtrees, and a digest by which copies are known."""
+def _main_blocks(source: str | None) -> tuple[list[str | None], list[tuple[int, int, int]]]:
+    """A page's blocks, null where they can't be main text, and its subtrees."""
+    texts, main, subtrees = read_page(source or "")
+    return [text if kept else None for text, kept in zip(texts, main)], subtrees
+
+
+def _subtrees(sources: pd.Series) -> pd.DataFrame:
+    """A digest of each page's possible main text, by which copies are known, and its subtrees."""
     found = []
     for source in sources:
-        texts, main, subtrees = read_page(source or "")
-        blocks = [text if kept else None for text, kept in zip(texts, main)]
+        blocks, subtrees = _main_blocks(source)
         own = "\0".join(text for text in blocks if text)
-        found.append((xxhash.xxh3_64_intdigest(own) - (1 << 63), blocks,
+        found.append((xxhash.xxh3_64_intdigest(own) - (1 << 63),
                       [{"digest": digest, "begin": begin, "end": end} for digest, begin, end in subtrees]))
-    return pd.DataFrame(found, columns=["content", "blocks", "subtrees"])
+    return pd.DataFrame(found, columns=["content", "subtrees"])
+
+
+def _blocks(sources: pd.Series) -> pd.Series:
+    return sources.map(lambda source: _main_blocks(source)[0])
 
 
 def _join(pages: pd.Series, deleted: pd.Series) -> pd.Series:
@@ -170,14 +179,15 @@ def main_text(pages: DataFrame, min_pages: int = 5) -> DataFrame:
     Null or empty pages give an empty text.  Pages without a url count as one host.  Each row gives
     one row, repeated rows and null ids included; other columns are left out.
     """
-    parse = F.pandas_udf(_parse, "content bigint, blocks array<string>, subtrees array<struct<digest: bigint, begin: int, end: int>>")
-    join = F.pandas_udf(_join, "string")
+    source, key = F.col("html").cast("string"), F.xxhash64("url", "html").alias("key")
+    find_subtrees = F.pandas_udf(_subtrees, "content bigint, subtrees array<struct<digest: bigint, begin: int, end: int>>")
+    find_blocks, join = F.pandas_udf(_blocks, "array<string>"), F.pandas_udf(_join, "string")
     host = F.lower(F.coalesce(F.regexp_extract(F.col("url").cast("string"), r"^\w+://([^/?#]*)", 1), F.lit("")))
-    parsed = pages.select("page_id", "url", host.alias("host"), F.xxhash64("url", "html").alias("key"),
-                          parse(F.col("html").cast("string")).alias("page")).checkpoint()
-    subtrees = parsed.select("host", "key", "page.content", F.inline("page.subtrees"))
-    template = (subtrees.groupBy("host", "digest").agg(F.count_distinct("content").alias("count"))
-                .where(F.col("count") >= min_pages).drop("count"))
-    deleted = subtrees.join(template, ["host", "digest"]).groupBy("key").agg(F.collect_set(F.struct("begin", "end")).alias("deleted"))
-    return (parsed.select("page_id", "url", "key", "page.blocks").join(deleted.hint("shuffle_hash"), "key", "left")
+    # Only digests are kept for the two uses below; the texts are read again at the end, which takes less room.
+    found = pages.select(F.xxhash64(host).alias("host"), key, find_subtrees(source).alias("page")).checkpoint()
+    subtrees = (found.select("host", "key", "page.content", F.inline("page.subtrees"))
+                .select(F.xxhash64("host", "digest").alias("subtree"), "content", "key", "begin", "end"))
+    template = subtrees.groupBy("subtree").agg(F.count_distinct("content").alias("count")).where(F.col("count") >= min_pages).drop("count")
+    deleted = subtrees.join(template, "subtree").groupBy("key").agg(F.collect_set(F.struct("begin", "end")).alias("deleted"))
+    return (pages.select("page_id", "url", key, find_blocks(source).alias("blocks")).join(deleted.hint("shuffle_hash"), "key", "left")
             .select("page_id", "url", join("blocks", "deleted").alias("text")))
