@@ -31,15 +31,6 @@ def channel_dates(orders: DataFrame) -> DataFrame:
     return _readable(orders, parsed, "arrival_channel", "departure_channel")
 
 
-def compare_dates(hotel: DataFrame, chan: DataFrame) -> DataFrame:
-    """One left join serving both checks: kind 'not_found' or 'mismatch', or null when dates agree."""
-    joined = hotel.join(chan, ["property_id", "booking_id"], "left")
-    kind = (F.when(F.col("arrival_channel").isNull(), F.lit("not_found"))
-            .when((F.col("arrival_pms") != F.col("arrival_channel"))
-                  | (F.col("departure_pms") != F.col("departure_channel")), F.lit("mismatch")))
-    return joined.withColumn("kind", kind)
-
-
 def orders_not_found(hotel: DataFrame, chan: DataFrame) -> DataFrame:
     return hotel.join(chan.select("property_id", "booking_id"), ["property_id", "booking_id"], "left_anti")
 
