@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightaudit.functions import channel_date, compact_date, digits_only, strip_id_suffix, trim_ws
-from nightaudit.operators import matching
+from nightaudit.operators import linking, matching
 from nightaudit.operators.columns import CHANNEL_ORDER_ALIASES, resolve_columns, named
 from nightaudit.sources.tables import MissingColumnsError
 from nightaudit.plans import duckdb_parts as sql
@@ -171,6 +171,12 @@ def suggest_order_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return matching.suggest_matches(orders, pms, _matches(orders, pms))
 
 
+def link_order_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All hotel rooms and channel lines of one booking together, which the one-to-one audit leaves apart."""
+    orders, pms = _inputs(spark, data_dir)
+    return linking.link_records(pms, orders)
+
+
 def match_by_third_party_id(spark: SparkSession, data_dir: str) -> DataFrame:
     orders, pms = _inputs(spark, data_dir)
     pairs = matching.match_one_to_one(matching.order_keys(orders), matching.hotel_keys(pms),
