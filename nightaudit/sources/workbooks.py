@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import csv
 import io
+import itertools
 import posixpath
 import re
 import sys
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from nightaudit.functions import trim_ws
+from nightaudit.functions.text import WHITE_SPACE_CHARS
 from nightaudit.sources import xlsx
 
 # The task functions below and the codec travel with the tasks by value, so executors need
@@ -36,14 +38,15 @@ WRITTEN_SCHEMA = "file_name string, path string, sheets int, rows bigint"
 SLICE_ROWS = 2000
 
 
-def _slice(path: str, rows: list[tuple[int | None, list | None]], error: str | None = None) -> pa.RecordBatch:
+def _slice(path: str, rows: list[tuple[int | None, list | None]], header: list | None, error: str | None = None) -> pa.RecordBatch:
     stem = posixpath.splitext(posixpath.basename(path))[0]
     numbers, cells = zip(*rows)
     same = [[value] * len(rows) for value in (path, stem, error)]
+    first = pa.array([0] * len(rows), pa.int64())
     return pa.RecordBatch.from_arrays(
         [pa.array(same[0], pa.string()), pa.array(same[1], pa.string()), pa.array(numbers, pa.int64()),
-         pa.array(cells, pa.list_(pa.string())), pa.array(same[2], pa.string())],
-        ["file_id", "file_stem", "row_no", "cells", "error"])
+         pa.array(cells, pa.list_(pa.string())), pa.array(same[2], pa.string()), pa.array([header], pa.list_(pa.string())).take(first)],
+        ["file_id", "file_stem", "row_no", "cells", "error", "header"])
 
 
 def _csv_rows(data: bytes):
@@ -56,38 +59,48 @@ def _csv_rows(data: bytes):
     return enumerate(csv.reader(io.StringIO(text, newline=""), strict=True))
 
 
-def _decoder(read_rows):
+def _decoder(read_rows, with_header: bool):
+    columns = ["file_id", "file_stem", "row_no", "cells", "error"] + ["header"] * with_header
+
+    def slices(path, content):
+        rows, found, header = [], False, None
+        try:
+            for row in read_rows(content):
+                if with_header and row[0] == 0:
+                    header = [name and name.strip(WHITE_SPACE_CHARS) for name in row[1]]
+                rows.append(row)
+                if len(rows) == SLICE_ROWS:
+                    yield _slice(path, rows, header)
+                    rows, found = [], True
+        except Exception as exc:  # a broken upload is reported, not fatal
+            yield _slice(path, [(None, None)], header, f"{type(exc).__name__}: {exc}")
+            return
+        if rows or not found:
+            yield _slice(path, rows or [(None, None)], header)
+
     def decode(batches):
         for batch in batches:
             for path, content in zip(batch.column("path"), batch.column("content")):
-                path, rows, found = path.as_py(), [], False
-                try:
-                    for row in read_rows(content.as_py()):
-                        rows.append(row)
-                        if len(rows) == SLICE_ROWS:
-                            yield _slice(path, rows)
-                            rows, found = [], True
-                except Exception as exc:  # a broken upload is reported, not fatal
-                    yield _slice(path, [(None, None)], f"{type(exc).__name__}: {exc}")
-                    continue
-                if rows or not found:
-                    yield _slice(path, rows or [(None, None)])
+                for part in slices(path.as_py(), content.as_py()):
+                    yield part.select(columns)
     return decode
 
 
-def _scan(spark: SparkSession, path: str, pattern: str, read_rows) -> DataFrame:
+def _scan(spark: SparkSession, path: str, pattern: str, read_rows, with_header: bool = False) -> DataFrame:
     files = (spark.read.format("binaryFile").option("pathGlobFilter", pattern)
              .option("recursiveFileLookup", "true").load(path))
-    return files.select("path", "content").mapInArrow(_decoder(read_rows), GRID_SCHEMA)
+    return files.select("path", "content").mapInArrow(
+        _decoder(read_rows, with_header), GRID_SCHEMA + ", header array<string>" * with_header)
 
 
-def scan_workbook_grid(spark: SparkSession, path: str, pattern: str = "*.xlsx") -> DataFrame:
+def scan_workbook_grid(spark: SparkSession, path: str, pattern: str = "*.xlsx", with_header: bool = False) -> DataFrame:
     """First sheet of every workbook under ``path`` as ordered text cells, one row per sheet row.
 
     An empty sheet gives one row with null row_no.  A file that cannot be read to its end gives one with
-    null row_no and its ``error``, beside any rows read before.
+    null row_no and its ``error``, beside any rows read before.  ``with_header`` adds the trimmed cells of the
+    file's first row to each of its rows, as ``header``.
     """
-    return _scan(spark, path, pattern, xlsx.iter_first_sheet)
+    return _scan(spark, path, pattern, xlsx.iter_first_sheet, with_header)
 
 
 def scan_csv_grid(spark: SparkSession, path: str, pattern: str = "*.csv") -> DataFrame:
@@ -104,11 +117,16 @@ def bind_header(grid: DataFrame, schema: T.StructType, text_columns=()) -> DataF
 
     Columns in ``text_columns`` are kept as the text read (ids must not turn numeric).
     Blank rows are not records.  A header missing from a file gives nulls; a value that
-    does not cast gives null.
+    does not cast gives null.  A grid scanned ``with_header`` is read once; any other is read twice, to find the
+    headers first.
     """
-    header = grid.filter(F.col("row_no") == 0).select("file_id", F.transform("cells", lambda x: trim_ws(x)).alias("_h"))
     filled = F.exists("cells", lambda x: x.isNotNull() & (x != ""))
-    rows = grid.filter((F.col("row_no") > 0) & filled).join(header, "file_id", "inner")
+    rows = grid.filter((F.col("row_no") > 0) & filled)
+    if "header" in grid.columns:
+        rows = rows.filter("header is not null").withColumnRenamed("header", "_h")
+    else:
+        header = grid.filter(F.col("row_no") == 0).select("file_id", F.transform("cells", lambda x: trim_ws(x)).alias("_h"))
+        rows = rows.join(header, "file_id", "inner")
     fields = []
     for f in schema.fields:
         pos = F.array_position("_h", F.lit(f.name))
@@ -118,6 +136,13 @@ def bind_header(grid: DataFrame, schema: T.StructType, text_columns=()) -> DataF
     return rows.select("file_id", "row_no", *fields)
 
 
+def _cell_lists(column: pa.ListArray) -> list[list]:
+    """The lists of a column of texts, taken out of Arrow all at once."""
+    values, ends = column.flatten().to_numpy(zero_copy_only=False).tolist(), itertools.accumulate(
+        column.value_lengths().fill_null(0).to_pylist(), initial=0)
+    return [values[start:end] for start, end in itertools.pairwise(ends)]
+
+
 def _writer(uri: str, out_dir: str):
     def write(batches):
         import pyarrow.fs as pafs
@@ -134,7 +159,7 @@ def _writer(uri: str, out_dir: str):
                 pa.schema([("file_name", pa.string()), ("path", pa.string()), ("sheets", pa.int32()), ("rows", pa.int64())]))
 
         for batch in batches:
-            for file_name, sheet_no, sheet, row_no, cells in zip(*(batch.column(k).to_pylist() for k in range(5))):
+            for file_name, sheet_no, sheet, row_no, cells in zip(*(batch.column(k).to_pylist() for k in range(4)), _cell_lists(batch.column(4))):
                 if file_name != name:
                     if writer:
                         yield finish()
@@ -148,7 +173,7 @@ def _writer(uri: str, out_dir: str):
                 if (sheet_no, sheet) != current:
                     current = sheet_no, sheet
                     writer.start_sheet(sheet)
-                writer.write_row(row_no, cells or [])
+                writer.write_row(row_no, cells)
                 rows += 1
         if writer:
             yield finish()

@@ -3,8 +3,13 @@
 from __future__ import annotations
 
 import glob
+import io
 import os
+import re
+import zipfile
+from xml.etree import ElementTree
 
+import pytest
 from pyspark.sql import functions as F
 
 from nightaudit.plans import dashboard
@@ -24,6 +29,52 @@ def test_codec_round_trip():
     assert got[4] == []
 
 
+def _sheet(rows: str, start: str = '<worksheet xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"><sheetData>',
+           end: str = "</sheetData></worksheet>") -> bytes:
+    """A workbook whose sheet holds the given XML."""
+    plain, out = zipfile.ZipFile(io.BytesIO(xlsx.build_workbook([("s", {0: ["x"]})]))), io.BytesIO()
+    with zipfile.ZipFile(out, "w") as z:
+        for name in plain.namelist():
+            z.writestr(name, f"{start}{rows}{end}" if name == "xl/worksheets/sheet1.xml" else plain.read(name))
+        z.writestr("xl/sharedStrings.xml", f'<sst xmlns="{xlsx._MAIN}"><si><t>one</t></si><si><r><t>t</t></r><r><t>wo</t></r></si></sst>')
+        z.writestr("xl/styles.xml", f'<styleSheet xmlns="{xlsx._MAIN}"><cellXfs><xf numFmtId="0"/><xf numFmtId="14"/></cellXfs></styleSheet>')
+    return out.getvalue()
+
+
+def test_rows_of_every_form_read_as_the_xml_parser_reads_them():
+    rows = ('<row r="1" spans="1:4"><c r="A1" s="0" t="s"><v>1</v></c><c r="C1" s="1"><v>45000</v></c><c r="D1" t="b"><v>1</v></c></row>'
+            '<row r="3"><c r="B3"><f>A1&lt;2</f><v>7</v></c><c r="C3" t="str"><f>A1</f><v>a</v></c><c r="D3" s="1"/></row><row r="4"/>'
+            '<row r="6"><c r="A6" t="inlineStr"><is><t>a &amp; b</t></is></c><c r="B6" t="inlineStr"><is><t></t></is></c></row>'
+            '<row><c><v>1.5</v></c><c t="s"><v>0</v></c></row>'
+            '<row r="9"><c r="A9" t="inlineStr"><is><r><t>x</t></r><r><t>_x0041_</t></r></is></c></row><row r="10"/>')
+    want = [(0, ["two", None, "2023-03-15", "TRUE"]), (2, [None, "7", "a", None]), (3, []), (5, ["a & b", ""]), (6, ["1.5", "one"]),
+            (8, ["xA"]), (9, [])]
+    assert list(xlsx.iter_first_sheet(_sheet(rows))) == want
+    # A comment that holds the end of a row, and a sheet whose elements have a prefix.
+    assert list(xlsx.iter_first_sheet(_sheet(rows.replace('<row r="6">', '<row r="6"><!-- </row> -->')))) == want
+    prefixed = re.sub(r"<(/?)(?=\w)", r"<\1x:", rows)
+    assert list(xlsx.iter_first_sheet(_sheet(f"{prefixed}</x:sheetData></x:worksheet>", f'<x:worksheet xmlns:x="{xlsx._MAIN}"><x:sheetData>', ""))) == want
+
+
+def test_a_sheet_cut_short_gives_its_rows_and_an_error():
+    rows = xlsx.iter_first_sheet(_sheet('<row r="1"><c r="A1"><v>1</v></c></row><row r="2"><c r="A2">', end=""))
+    assert next(rows) == (0, ["1"])
+    with pytest.raises(ElementTree.ParseError):
+        next(rows)
+
+
+def test_a_grid_with_headers_is_bound_in_one_scan(spark, tmp_path):
+    sheets = {"a": {0: [" id\u3000", "rooms"], 1: ["007", "2"], 2: [None, ""]}, "b": {0: ["rooms", None, "id"], 1: ["x", "y", "8"]},
+              "no_header": {1: ["9", "9"]}, "empty": {}}
+    for name, rows in sheets.items():
+        (tmp_path / f"{name}.xlsx").write_bytes(xlsx.build_workbook([("s", rows)]))
+    schema = spark.createDataFrame([], "id string, rooms int").schema
+    once = bind_header(scan_workbook_grid(spark, str(tmp_path), with_header=True), schema)
+    assert sorted(tuple(r)[1:] for r in once.collect()) == [(1, "007", 2), (1, "8", None)]
+    assert sorted(once.collect()) == sorted(bind_header(scan_workbook_grid(spark, str(tmp_path)), schema).collect())
+    assert once._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 1
+
+
 def test_column_letters():
     for i in (0, 25, 26, 701, 702, 16383):
         assert xlsx.column_index(xlsx.column_letters(i) + "1") == i
