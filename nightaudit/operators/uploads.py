@@ -12,8 +12,11 @@ from nightaudit.operators.lookup import sized_broadcast
 
 
 def owner_of(file_id: str, root: str) -> Column:
-    """The first folder below ``root`` in a file's path, as ``12`` or ``name=12``: the property or list it belongs to."""
-    return F.regexp_extract(below(file_id, root), "^(?:[^/=]*=)?([^/]*)/", 1).try_cast("bigint")
+    """The property or list that a file belongs to: the first folder below ``root`` in its path, as ``12`` or ``name=12``.
+
+    A file in ``root`` itself is named so instead, as ``12.csv``.
+    """
+    return F.regexp_extract(below(file_id, root), "^(?:[^/=]*=)?([^/]*?)(?:/|[.][^/.]*$)", 1).try_cast("bigint")
 
 
 def below(file_id: str, root: str) -> Column:

@@ -1,6 +1,7 @@
 """The order audit, the group statistics and the guest-list comparison from files as users upload them.
 
-Files lie in one folder for each property or guest list (``1001/orders.xlsx``).  They are decoded once into a
+Files lie in one folder for each property or guest list (``1001/orders.xlsx``), or are named by it (``1001.xlsx``);
+the latter is much faster to list where there are very many.  They are decoded once into a
 table of text cells; everything after that is read from there.
 """
 

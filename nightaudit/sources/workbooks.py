@@ -36,6 +36,8 @@ WRITTEN_SCHEMA = "file_name string, path string, sheets int, rows bigint"
 
 # Rows handed on at once, so that memory does not grow with a sheet.
 SLICE_ROWS = 2000
+# Most tasks for one scan, unless the cluster has more cores; very many small files are read some hundreds to a task.
+MAX_SCAN_TASKS = 1000
 
 
 def _slice(path: str, rows: list[tuple[int | None, list | None]], header: list | None, error: str | None = None) -> pa.RecordBatch:
@@ -79,17 +81,28 @@ def _decoder(read_rows, with_header: bool):
             yield _slice(path, rows or [(None, None)], header)
 
     def decode(batches):
+        waiting, rows = [], 0  # the rows of small files are handed on together
         for batch in batches:
             for path, content in zip(batch.column("path"), batch.column("content")):
                 for part in slices(path.as_py(), content.as_py()):
-                    yield part.select(columns)
+                    waiting.append(part.select(columns))
+                    rows += part.num_rows
+                    if rows >= SLICE_ROWS:
+                        yield pa.concat_batches(waiting)
+                        waiting, rows = [], 0
+        if waiting:
+            yield pa.concat_batches(waiting)
     return decode
 
 
 def _scan(spark: SparkSession, path: str, pattern: str, read_rows, with_header: bool = False) -> DataFrame:
     files = (spark.read.format("binaryFile").option("pathGlobFilter", pattern)
              .option("recursiveFileLookup", "true").load(path))
-    return files.select("path", "content").mapInArrow(
+    files = files.select("path", "content")
+    tasks = max(MAX_SCAN_TASKS, spark.sparkContext.defaultParallelism)
+    if files.rdd.getNumPartitions() > tasks:
+        files = files.coalesce(tasks)
+    return files.mapInArrow(
         _decoder(read_rows, with_header), GRID_SCHEMA + ", header array<string>" * with_header)
 
 
@@ -143,12 +156,30 @@ def _cell_lists(column: pa.ListArray) -> list[list]:
     return [values[start:end] for start, end in itertools.pairwise(ends)]
 
 
-def _writer(uri: str, out_dir: str):
+class _CsvFile:
+    """A CSV file, written row by row as a workbook of one sheet is."""
+
+    def __init__(self, stream):
+        self.names, self.text = [], io.TextIOWrapper(stream, "utf-8", newline="")
+        self.rows = csv.writer(self.text, quoting=csv.QUOTE_ALL, lineterminator="\n")
+
+    def start_sheet(self, name: str) -> None:
+        self.names.append(name)
+
+    def write_row(self, number: int, cells: list) -> None:
+        self.rows.writerow(cells)
+
+    def close(self) -> None:
+        self.text.flush()
+        self.text.detach()
+
+
+def _writer(uri: str, out_dir: str, new_file=xlsx.WorkbookWriter):
     def write(batches):
         import pyarrow.fs as pafs
 
         fs, base = pafs.FileSystem.from_uri(uri)
-        name = writer = None
+        name = writer = folder = None
 
         def finish() -> pa.RecordBatch:
             writer.close()
@@ -164,12 +195,13 @@ def _writer(uri: str, out_dir: str):
                     if writer:
                         yield finish()
                     name, current, rows = file_name, None, 0
-                    fs.create_dir(posixpath.dirname(f"{base}/{name}"), recursive=True)
+                    if folder != (folder := posixpath.dirname(f"{base}/{name}")):
+                        fs.create_dir(folder, recursive=True)
                     # Each attempt writes its own file and moves it into place, so a retried or
                     # speculative attempt never leaves a half-written workbook behind.
                     attempt = f"{base}/{name}.{uuid.uuid4().hex}.part"
                     stream = fs.open_output_stream(attempt)
-                    writer = xlsx.WorkbookWriter(stream)
+                    writer = new_file(stream)
                 if (sheet_no, sheet) != current:
                     current = sheet_no, sheet
                     writer.start_sheet(sheet)
@@ -188,13 +220,25 @@ def write_workbooks(sheet_rows: DataFrame, out_dir: str) -> DataFrame:
     Returns one row per file written.  ``out_dir`` is resolved as Spark resolves paths, and must be reachable
     from every executor (a shared file system or object store).
     """
+    return _write_files(sheet_rows, out_dir, xlsx.WorkbookWriter)
+
+
+def write_csv_files(rows: DataFrame, out_dir: str) -> DataFrame:
+    """Write one CSV file per ``file_name`` from (file_name, row_no, cells) rows, as ``write_workbooks`` does.
+
+    Each task writes its files itself, so that very many small ones take little time.
+    """
+    return _write_files(rows.select("file_name", F.lit(1).alias("sheet_no"), F.lit("").alias("sheet"), "row_no", "cells"), out_dir, _CsvFile)
+
+
+def _write_files(sheet_rows: DataFrame, out_dir: str, new_file) -> DataFrame:
     spark = sheet_rows.sparkSession
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(out_dir)
     uri = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(path).toString()
     rows = sheet_rows.select("file_name", F.col("sheet_no").cast("int"), "sheet", F.col("row_no").cast("bigint"),
                              F.col("cells").cast("array<string>"))
     dealt = rows.repartition("file_name").sortWithinPartitions("file_name", "sheet_no", "sheet", "row_no")
-    return dealt.mapInArrow(_writer(re.sub("^file:/+", "file:///", uri), out_dir), WRITTEN_SCHEMA)
+    return dealt.mapInArrow(_writer(re.sub("^file:/+", "file:///", uri), out_dir, new_file), WRITTEN_SCHEMA)
 
 
 def table_sheet_rows(df: DataFrame, file_name, sheet: str, sheet_no: int, order_by: list[str],

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from nightaudit.operators import uploads
 from nightaudit.plans.uploads import audit_uploaded_orders, compare_uploaded_rosters, summarize_uploaded_reports
 from nightaudit.session import output_root
-from nightaudit.sources import versioned, xlsx
+from nightaudit.sources import versioned, workbooks, xlsx
 from nightaudit.sources.tables import MissingColumnsError
-from nightaudit.sources.workbooks import SLICE_ROWS, scan_csv_grid, scan_workbook_grid, write_workbooks
+from nightaudit.sources.workbooks import SLICE_ROWS, scan_csv_grid, scan_workbook_grid, write_csv_files, write_workbooks
 
 
 def save(folder, name, content) -> None:
@@ -87,3 +87,23 @@ def test_texts_survive_and_large_sheets_come_in_slices(spark, tmp_path):
     save(tmp_path, "x.csv", 'a,b\n1,"open')
     broken = scan_csv_grid(spark, str(tmp_path)).collect()
     assert [r.error is not None for r in broken if r.row_no is None] == [True]
+
+
+def test_lists_named_by_their_number_in_one_folder(spark, tmp_path):
+    # Made-up guest lists whose values hold commas, quotes and line breaks.
+    cells = {"left/7.csv": [["姓名", "价"], ["Ann \"A\"\nLee", "5"], ["Bo", None]], "left/12.csv": [["姓名"], [" x,y "]]}
+    rows = [(name, None if k == 0 else k, line) for name, lines in cells.items() for k, line in enumerate(lines)]
+    written = write_csv_files(spark.createDataFrame(rows[::-1], "file_name string, row_no bigint, cells array<string>"), str(tmp_path)).collect()
+    assert sorted((w.file_name, w.rows) for w in written) == [("left/12.csv", 2), ("left/7.csv", 3)]
+    grid = scan_csv_grid(spark, str(tmp_path / "left")).withColumn("owner", uploads.owner_of("file_id", str(tmp_path / "left")))
+    assert sorted((r.owner, r.row_no, r.cells) for r in grid.collect()) == [
+        (7, 0, ["姓名", "价"]), (7, 1, ["Ann \"A\"\nLee", "5"]), (7, 2, ["Bo", ""]), (12, 0, ["姓名"]), (12, 1, [" x,y "])]
+
+
+def test_very_many_small_files_share_tasks(spark, tmp_path, monkeypatch):
+    for k in range(100):
+        (tmp_path / f"{k}.csv").write_text(f"name\n{k}\n")
+    monkeypatch.setattr(workbooks, "MAX_SCAN_TASKS", 1)
+    grid = scan_csv_grid(spark, str(tmp_path))
+    assert grid.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
+    assert sorted(int(r.cells[0]) for r in grid.filter("row_no = 1").collect()) == list(range(100))
