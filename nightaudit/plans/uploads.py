@@ -31,7 +31,8 @@ def _orders(spark: SparkSession, folder: str, aliases: dict, extras: dict, where
     owner = uploads.owner_of("file_id", folder)
     rows = uploads.read_roles(grid, files).withColumn("property_id", owner).withColumn(
         "row_id", F.coalesce(F.col("row_id").try_cast("bigint"), F.col("property_id") * _SHEET_ROWS + F.col("row_no")))
-    return rows, files
+    # The audit reads the orders many times, each time a few columns, so their cells are looked up only once.
+    return write_and_read(spark, rows, f"{where}_rows"), files
 
 
 def audit_uploaded_orders(spark: SparkSession, channel_folder: str, hotel_folder: str) -> DataFrame:

@@ -8,7 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from nightaudit.operators import uploads
-from nightaudit.plans.uploads import audit_uploaded_orders, compare_uploaded_rosters, summarize_uploaded_reports
+from nightaudit.operators.columns import CHANNEL_ORDER_ALIASES
+from nightaudit.plans.common import start_run
+from nightaudit.plans.uploads import CHANNEL_EXTRAS, _orders, audit_uploaded_orders, compare_uploaded_rosters, summarize_uploaded_reports
 from nightaudit.session import output_root
 from nightaudit.sources import versioned, workbooks, xlsx
 from nightaudit.sources.tables import MissingColumnsError
@@ -107,3 +109,11 @@ def test_very_many_small_files_share_tasks(spark, tmp_path, monkeypatch):
     grid = scan_csv_grid(spark, str(tmp_path))
     assert grid.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
     assert sorted(int(r.cells[0]) for r in grid.filter("row_no = 1").collect()) == list(range(100))
+
+
+def test_orders_are_bound_to_their_columns_once(spark, tmp_path):
+    save(tmp_path, "1/a.xlsx", sheet(["订单号", "确认号", "客人姓名", "到达", "离开"], ["007", None, "A", "d1", "d2"]))
+    run = start_run(spark, "bound_once")
+    orders, _ = _orders(spark, str(tmp_path), CHANNEL_ORDER_ALIASES, CHANNEL_EXTRAS, f"{run}/channel")
+    assert [(r.property_id, r.order_id, r.guest_name) for r in orders.collect()] == [(1, "007", "A")]
+    assert "Join" not in orders._jdf.queryExecution().optimizedPlan().toString()
